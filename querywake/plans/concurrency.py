@@ -1,0 +1,22 @@
+"""Running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def run_together(steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit the steps at once, so that the small last stages of one leave no executors idle.
+
+    The steps inherit the caller's job group and tags. Waits for all of them, then returns their results in
+    order or raises the error of the first that failed.
+    """
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inherit(step)) for step in steps]
+    return [step.result() for step in running]
