@@ -48,17 +48,14 @@ class PropensityModel:
     def train(self, examples: DataFrame, folder: str) -> None:
         """Fit the model and store it in ``folder``, replacing an older one."""
         with temporary_table(examples.select(self.label, *self.features, *self._fingerprints())) as stored:
-            regression = self._fit_regression(stored)
-            regression.write().overwrite().save(join_path(folder, "regression"))
-            effects = self._fit_effects(_with_log_odds(stored, regression))
+            self._fit_regression(stored).write().overwrite().save(join_path(folder, "regression"))
+            effects = self._fit_effects(_with_log_odds(stored, folder))
             effects.write.mode("overwrite").parquet(join_path(folder, "effects"))
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add the probability that the model stored in ``folder`` gives each row."""
-        regression = PipelineModel.load(join_path(folder, "regression"))
         effects = rows.sparkSession.read.schema(_EFFECTS).parquet(join_path(folder, "effects"))
-
-        scored = _with_log_odds(rows, regression)
+        scored = _with_log_odds(rows, folder)
         for entity in self.entities:
             known = effects.filter(F.col("entity") == entity).drop("entity")
             scored = lookup(scored.withColumn("fingerprint", F.xxhash64(entity)), known, "fingerprint", "left")
@@ -99,8 +96,10 @@ class PropensityModel:
         )
 
 
-def _with_log_odds(rows: DataFrame, regression: PipelineModel) -> DataFrame:
-    return regression.transform(rows).select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+def _with_log_odds(rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``log_odds`` from the stored regression alone."""
+    predicted = PipelineModel.load(join_path(folder, "regression")).transform(rows)
+    return predicted.select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
 
 
 def _probability() -> Column:

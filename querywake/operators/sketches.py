@@ -87,7 +87,8 @@ def frequent_queries(queries: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("searches"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty log, where combining no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("searches").alias("searches"),
     )

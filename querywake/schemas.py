@@ -143,6 +143,22 @@ INPUT_SCHEMAS = {
 }
 
 
+class SchemaMismatch(ValueError):
+    """A table lacks a declared column or stores it with another type."""
+
+
+def verify_schema(table: str, found: StructType) -> None:
+    """Raise :class:`SchemaMismatch` unless ``found`` has the input table's columns. Extra ones are fine."""
+    faults = []
+    for field in INPUT_SCHEMAS[table]:
+        if field.name not in found.names:
+            faults.append(f"{field.name} is missing")
+        elif (stored := found[field.name].dataType) != field.dataType:
+            faults.append(f"{field.name} is {stored.simpleString()}, not {field.dataType.simpleString()}")
+    if faults:
+        raise SchemaMismatch(f"Table {table}: {'; '.join(faults)}")
+
+
 def id_column(table: str) -> str:
     """The column that identifies a row of a log table."""
     return LOG_SCHEMAS[table].names[0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from querywake.schemas import STRING
+from querywake.schemas import STRING, SchemaMismatch
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.scratch import temporary_folder
 
@@ -55,15 +55,19 @@ def read_csv(
     """Read a CSV file or folder by its header, dropping records whose fields are all empty.
 
     Without a ``schema`` the types are inferred, except for ``text_columns``: a search for ``0042`` must
-    not turn into a number. A missing file, a header that contradicts the schema and a malformed record
+    not turn into a number. A missing file, a missing column and a malformed record
     are errors. Pass ``line_end="\\r\\n"`` for files written on Windows.
     """
     if not FileSystem(spark).exists(path):
         raise FileNotFoundError(f"There is no CSV file at {path}")
+    found = _reader(spark, line_end).option("inferSchema", schema is None).csv(path).schema
     if schema is None:
-        inferred = _reader(spark, line_end).option("inferSchema", True).csv(path).schema
-        schema = StructType([StructField(f.name, STRING) if f.name in text_columns else f for f in inferred])
-    rows = _reader(spark, line_end).schema(schema).csv(path)
+        schema = StructType([StructField(f.name, STRING) if f.name in text_columns else f for f in found])
+    if missing := [name for name in schema.names if name not in found.names]:
+        raise SchemaMismatch(f"The header of {path} lacks {', '.join(missing)}")
+
+    in_file_order = StructType([schema[f.name] if f.name in schema.names else f for f in found])
+    rows = _reader(spark, line_end).schema(in_file_order).csv(path).select(*schema.names)
     filled = [rows[f.name] != "" if f.dataType == STRING else rows[f.name].isNotNull() for f in schema]
     return rows.filter(F.array_contains(F.array(*filled), True))
 

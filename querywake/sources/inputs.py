@@ -7,20 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from querywake.functions.dates import instant
-from querywake.schemas import INPUT_SCHEMAS
+from querywake.schemas import INPUT_SCHEMAS, verify_schema
 from querywake.sources.csv_files import read_csv
 from querywake.sources.filesystem import join_path
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column or stores it with another type."""
-
-
 def _table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The ``{name}`` table.")
 
@@ -86,34 +81,21 @@ def read_tables(
 ) -> Tables:
     """The tables stored in ``folder``, each as a file or folder called ``<table>.<file_format>``.
 
-    Spark fills a column that the files lack with nulls. With ``verify``, opening such a table raises
-    :class:`SchemaMismatch` instead, as does a column of the wrong type.
+    Spark fills a column that Parquet or ORC files lack with nulls. With ``verify``, opening such a table
+    raises ``SchemaMismatch`` instead, as does a column of the wrong type. The text formats store no types,
+    so there a value of the wrong type fails the read itself; in JSON an absent field simply means null.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
 
-    def load(path: str, schema: StructType | None) -> DataFrame:
-        if file_format == "csv":
-            return read_csv(spark, path, schema)
-        return spark.read.load(path, file_format, schema, mode="FAILFAST", timeZone="UTC")
-
     def open_table(name: str) -> DataFrame:
-        path = join_path(folder, f"{name}.{file_format}")
+        path, declared = join_path(folder, f"{name}.{file_format}"), INPUT_SCHEMAS[name]
+        if file_format == "csv":
+            return read_csv(spark, path, declared)
+        if file_format == "json":
+            return spark.read.options(mode="FAILFAST", timeZone="UTC").json(path, declared)[declared.names]
         if verify:
-            # Text formats store no types; there a value of the wrong type fails the read itself.
-            verify_schema(name, load(path, None).schema, check_types=file_format in ("parquet", "orc"))
-        return load(path, INPUT_SCHEMAS[name]).select(*INPUT_SCHEMAS[name].names)
+            verify_schema(name, spark.read.load(path, file_format).schema)
+        return spark.read.load(path, file_format, declared)[declared.names]
 
     return Tables(open_table)
-
-
-def verify_schema(name: str, found: StructType, check_types: bool = True) -> None:
-    """Raise :class:`SchemaMismatch` unless ``found`` has every declared column. Extra ones are fine."""
-    faults = []
-    for field in INPUT_SCHEMAS[name]:
-        if field.name not in found.names:
-            faults.append(f"{field.name} is missing")
-        elif check_types and (stored := found[field.name].dataType) != field.dataType:
-            faults.append(f"{field.name} is {stored.simpleString()}, not {field.dataType.simpleString()}")
-    if faults:
-        raise SchemaMismatch(f"Table {name}: {'; '.join(faults)}")

@@ -2,9 +2,12 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from querywake.schemas import INPUT_SCHEMAS
 
@@ -18,6 +21,13 @@ def run_sql(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def table_of(spark, ddl, rows):
+    """A DataFrame of tuples. Going through Arrow spares the tests from starting Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, in their order, with times in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -39,6 +49,11 @@ def assert_matches_sql(result, folder, sql):
     assert_same_rows(actual, expected)
 
 
+def data_files(folder):
+    """The Parquet files below a folder. Spark names every file anew, so equal lists mean no rewrite."""
+    return sorted(Path(folder).rglob("part-*.parquet"))
+
+
 def executed_plan(result):
     """The physical plan as text, after running it so that adaptive changes show."""
     result.collect()

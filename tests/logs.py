@@ -94,6 +94,52 @@ def write_log(folder, **rows):
     return str(folder)
 
 
+def _hand_query(query_id, session_id, user_id, text, time, latency, **values):
+    values = {"is_reformulation": "parent_query_id" in values, "query_category": "transactional"} | values
+    ids = {"session_id": session_id, "user_id": user_id}
+    return query(query_id, text, submitted_at=at(f"2024-01-{time}"), response_time_ms=latency, **ids, **values)
+
+
+# Four users, of whom 3 never searches and 4 searches before being first seen. Session 10 holds a chain of
+# three whose last link is timed before its parent, and there is one click in each dwell bucket.
+HAND_LOG_AS_OF = at("2024-01-16 12:00")
+HAND_LOG = {
+    "users": [
+        user(1, device_type="desktop", first_seen_at=at("2024-01-01 09:00")),
+        user(2, device_type="mobile", first_seen_at=at("2024-01-07 23:00")),
+        user(3, device_type="tablet", first_seen_at=at("2024-01-03")),
+        user(4, device_type="mobile", first_seen_at=at("2024-01-15")),
+    ],
+    "sessions": [
+        session(10, user_id=1, platform="web"),
+        session(11, user_id=1, platform="web"),
+        session(12, user_id=2, platform="ios"),
+        session(13, user_id=3, platform="android"),
+        session(14, user_id=4, platform="android"),
+    ],
+    "queries": [
+        _hand_query(100, 10, 1, "Red Shoes", "02 10:00:30", 100),
+        _hand_query(101, 10, 1, "red shoes price", "02 10:01:40", 200, query_position=2, parent_query_id=100),
+        _hand_query(
+            102, 10, 1, "red shoes review", "02 10:01", 320, query_position=3, parent_query_id=101, result_count=0
+        ),
+        _hand_query(103, 11, 1, "red shoes", "09 08:00:20", 80),
+        _hand_query(104, 12, 2, "mail", "09 12:00", 120, query_category="navigational"),
+        _hand_query(105, 14, 4, "red shoes", "10 09:00:15", 91),
+    ],
+    "search_results": [
+        result(10 * query_id + rank, query_id, rank=rank) for query_id in (100, 101, 103, 104, 105) for rank in (1, 2, 3)
+    ],
+    "click_events": [
+        click(1, 100, result_id=1001, dwell_time_ms=4_999),
+        click(2, 100, result_id=1002, dwell_time_ms=5_000),
+        click(3, 100, result_id=1003, dwell_time_ms=30_000),
+        click(4, 104, result_id=1041, dwell_time_ms=None, user_id=2),
+        click(5, 105, result_id=1051, dwell_time_ms=120_000, user_id=4),
+        click(6, 105, result_id=1052, dwell_time_ms=600_000, user_id=4),
+    ],
+}
+
 # Deliberately corrupted texts: near misses, other scripts, CSV metacharacters and a very long passage.
 _PASSAGE = "lorem ipsum dolor " * 30
 AWKWARD_TEXTS = (
