@@ -30,8 +30,7 @@ def table_of(spark, ddl, rows):
 
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, in their order, with times in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns), strict=True))
 
 
 def assert_same_rows(actual, expected):
@@ -44,7 +43,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, folder, sql):
     """The names, types and rows of ``result`` are those that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+    actual, expected = _as_arrow(result), run_sql(folder, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
 
@@ -73,6 +72,10 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _same_value(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-12)

@@ -12,12 +12,15 @@ from tests.logs import awkward_log, write_log
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # The tables are tiny, so the JVM runs best on little memory that it reuses.
+    java_options = f"-XX:+UseParallelGC -Xmn512m -Dderby.stream.error.file={scratch / 'derby.log'}"
     session = build_session(
         "querywake-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": java_options,
+            "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

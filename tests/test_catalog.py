@@ -1,5 +1,7 @@
 """Every named query against its SQL definition: on the sample tables, on an awkward log and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from querywake.catalog import named_queries, sql_definitions
@@ -9,11 +11,25 @@ QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """The selected queries, started several at a time: on small tables each of them mostly waits."""
+
+    def run(name, folder):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    folders = {case["tables"]: request.getfixturevalue(f"{case['tables']}_folder") for case in cases}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(c["name"], c["tables"]): pool.submit(run, c["name"], folders[c["tables"]]) for c in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, tables, name):
+def test_query_matches_its_sql(running, request, tables, name):
     folder = request.getfixturevalue(f"{tables}_folder")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, DEFINITIONS[name])
+    assert_matches_sql(running[name, tables].result(), folder, DEFINITIONS[name])
 
 
 def test_every_query_says_what_it_does():
