@@ -6,7 +6,7 @@ log, and ``catalog`` runs any of them by name on a folder of tables.
 """
 
 from querywake.session import build_session
-from querywake.sources.inputs import Tables, read_tables
+from querywake.sources.inputs import Tables, catalog_tables, read_tables
 from querywake.sources.warehouse import Warehouse
 
-__all__ = ["Tables", "Warehouse", "build_session", "read_tables"]
+__all__ = ["Tables", "Warehouse", "build_session", "catalog_tables", "read_tables"]

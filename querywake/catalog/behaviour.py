@@ -30,7 +30,8 @@ def analytics_reports_run(
     spark: SparkSession, source: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store the eight main behaviour reports, and count the rows of each."""
-    return quality.table_counts(store_reports(read_tables(spark, source), output_folder(spark, output), as_of), "report")
+    reports = store_reports(read_tables(spark, source), output_folder(spark, output), as_of)
+    return quality.table_counts(reports, "report")
 
 
 def ctr_by_query(spark: SparkSession, source: str) -> DataFrame:
@@ -56,6 +57,12 @@ def first_click_quality(spark: SparkSession, source: str) -> DataFrame:
     return click_through.first_click_quality(log.queries, log.search_results, log.click_events)
 
 
+def abandonment_by_latency(spark: SparkSession, source: str) -> DataFrame:
+    """How abandonment rises with the time that the engine takes to answer."""
+    log = read_tables(spark, source)
+    return click_through.abandonment_by_latency(log.queries, log.click_events)
+
+
 def dwell_distribution(spark: SparkSession, source: str) -> DataFrame:
     """How clicks spread over dwell times, from bounce to deep read."""
     return with_plain_types(clicks.dwell_distribution(read_tables(spark, source).click_events))
@@ -111,7 +118,14 @@ def session_stats(spark: SparkSession, source: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Sessions by their number of searches, with abandonment and duration."""
-    return with_plain_types(sessions.session_funnel(session_stats(spark, source)))
+    log = read_tables(spark, source)
+    return with_plain_types(sessions.session_funnel(log.sessions, log.queries, log.click_events))
+
+
+def session_outcomes_by_source(spark: SparkSession, source: str) -> DataFrame:
+    """How many sessions search and reach a click, by traffic source and platform."""
+    log = read_tables(spark, source)
+    return sessions.session_outcomes_by_source(log.sessions, log.queries, log.click_events)
 
 
 def user_visits(spark: SparkSession, source: str) -> DataFrame:
@@ -171,6 +185,12 @@ def domain_click_lift(spark: SparkSession, source: str) -> DataFrame:
     return sites.domain_click_lift(log.search_results, log.click_events)
 
 
+def relevance_click_lift(spark: SparkSession, source: str) -> DataFrame:
+    """Whether results with a higher ranking score get more clicks than their positions explain."""
+    log = read_tables(spark, source)
+    return with_plain_types(positions.relevance_click_lift(log.search_results, log.click_events))
+
+
 def top_urls_per_domain(spark: SparkSession, source: str) -> DataFrame:
     """The three most clicked pages of every site."""
     log = read_tables(spark, source)
@@ -200,6 +220,12 @@ def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     return audience.rolling_active_users(read_tables(spark, source).queries)
 
 
+def busiest_users(spark: SparkSession, source: str) -> DataFrame:
+    """The hundred users who search most, to spot scripted and shared traffic."""
+    log = read_tables(spark, source)
+    return audience.busiest_users(log.queries, log.click_events)
+
+
 def kpis_by_segment(spark: SparkSession, source: str) -> DataFrame:
     """The main search rates by country, device and platform, with all subtotals."""
     log = read_tables(spark, source)

@@ -1,5 +1,6 @@
 """Getting data into a warehouse, laying it out, and getting it out again."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from querywake.catalog.defaults import SECOND_BATCH_AT, output_folder, warehouse_at
 from querywake.functions.dates import instant
-from querywake.plans import extracts, feed, load, specs, terms
+from querywake.plans import buckets, extracts, feed, load, specs, terms
 from querywake.sources.filesystem import join_path
 from querywake.sources.inputs import read_tables
 
@@ -60,6 +61,12 @@ def write_queries_by_day(spark: SparkSession, source: str, output: str | None =
     return extracts.query_partitions(warehouse)
 
 
+def bucket_search_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the log bucketed by id in a new catalog database, so that reports shuffle less, and count its rows."""
+    database = f"search_log_{uuid.uuid4().hex}"
+    return load.log_row_counts(buckets.bucket_log(read_tables(spark, source), warehouse_at(spark, output), database))
+
+
 def ctr_extract(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store a narrow, time-ordered copy of the searches that had results."""
     return extracts.store_ctr_extract(read_tables(spark, source).queries, warehouse_at(spark, output))

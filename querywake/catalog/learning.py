@@ -11,6 +11,7 @@ from querywake.models import categories, engagement, forecast, position_effects
 from querywake.models.propensity import PropensityModel
 from querywake.sources.filesystem import join_path
 from querywake.sources.inputs import read_tables
+from querywake.sources.scratch import materialize
 
 
 def fit_position_decay(spark: SparkSession, source: str) -> DataFrame:
@@ -68,6 +69,7 @@ def _train_and_score(
     model: PropensityModel, examples: DataFrame, key: str, output: str | None, train_until: datetime
 ) -> DataFrame:
     folder = join_path(output_folder(examples.sparkSession, output), "models", model.probability)
+    examples = materialize(examples.select(key, "submitted_at", *model.columns))
     model.train(examples.filter(_submitted_before(train_until)), folder)
     scored = model.score(examples.filter(~_submitted_before(train_until)), folder)
     return scored.select(key, model.label, model.probability)

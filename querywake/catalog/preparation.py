@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from querywake.catalog.defaults import warehouse_at
-from querywake.operators import feed, quality, sessions, statements, terms
+from querywake.operators import arrivals, feed, quality, sessions, statements, terms
 from querywake.plans import cleaning
 from querywake.sources.inputs import read_tables
 
@@ -60,6 +60,11 @@ def foreign_key_tests(spark: SparkSession, source: str) -> DataFrame:
     return quality.run_foreign_key_tests(read_tables(spark, source))
 
 
+def arrival_delays(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each day's deliveries are late, and how far back they reach."""
+    return arrivals.arrival_delays(read_tables(spark, source))
+
+
 def term_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each tracked term's popularity score, from its daily interest series."""
     tables = read_tables(spark, source)

@@ -2,20 +2,33 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querywake.catalog import named_queries
 from querywake.functions.dates import as_utc
-from querywake.plans import build, dashboard, feed, flow, incremental, load, marts, nightly, reports, terms
+from querywake.plans.adhoc import run_sql
+from querywake.plans.buckets import bucket_log
+from querywake.plans.build import build_and_test, check_log
+from querywake.plans.dashboard import export_dashboard, export_manifest
+from querywake.plans.feed import append_feed, merge_feed
+from querywake.plans.flow import run_flow
+from querywake.plans.incremental import refresh_daily_summary
+from querywake.plans.load import import_log, load_log
+from querywake.plans.marts import backfill_top_queries, refresh_daily_ctr
+from querywake.plans.nightly import nightly_inventory, run_nightly
+from querywake.plans.reports import store_reports
+from querywake.plans.terms import ingest_top_terms
 from querywake.session import build_session
 from querywake.sources.database import Database
-from querywake.sources.inputs import FILE_FORMATS, Tables, read_tables
+from querywake.sources.inputs import FILE_FORMATS, Tables, catalog_tables, read_tables
 from querywake.sources.warehouse import Warehouse
 from querywake.streaming import (
     click_attribution,
@@ -25,8 +38,7 @@ from querywake.streaming import (
     user_visits,
     zero_result_monitor,
 )
-from querywake.streaming.replay import inbox_folder
-from querywake.streaming.runner import read_inbox
+from querywake.streaming.runner import inbox_folder, read_inbox
 
 # The database password is read from here, to keep it out of process listings.
 PASSWORD_VARIABLE = "QUERYWAKE_DB_PASSWORD"
@@ -45,7 +57,11 @@ _STREAMS = {
 
 _OPTIONS = {
     "--source": {"required": True, "help": "folder that holds the input tables as <table>.<format>"},
-    "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "file format of the input tables"},
+    "--format": {
+        "choices": (*FILE_FORMATS, "catalog"),
+        "default": "parquet",
+        "help": "format of the input tables; with 'catalog' the source is a database in Spark's catalog",
+    },
     "--warehouse": {"required": True, "help": "folder that holds the stored tables"},
     "--output": {"required": True, "help": "folder to write the files to"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the present, in ISO form and UTC (default: now)"},
@@ -53,136 +69,195 @@ _OPTIONS = {
     "--batch-id": {"required": True, "help": "name of this delivery; a retry must use the same"},
     "--url": {"required": True, "help": f"JDBC address; the password is read from ${PASSWORD_VARIABLE}"},
     "--user": {"help": "database user"},
-    "--connections": {"type": int, "default": 8, "help": "parallel connections per table"},
+    "--connections": {"type": int, "default": Database.connections, "help": "parallel connections per table"},
+    "--database": {"required": True, "help": "database in Spark's catalog to register the tables in"},
+    "--buckets": {"type": int, "help": "buckets per table (default: the number of shuffle partitions)"},
     "--interval": {"help": "keep running with this pause, such as '1 minute' (default: stop when caught up)"},
+    "--keep-in": {"help": "keep the tables, files or models that the query stores in this folder"},
     "--save-to": {"help": "write the whole result here as Parquet instead of printing its first rows"},
+    "--explain": {"action": "store_true", "help": "print the plan of the result instead of its rows"},
     "job": {"choices": _STREAMS},
-    "name": {"choices": named_queries(), "metavar": "name", "help": "one of the names that 'list' prints"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of the names that list-queries prints"},
+    "statement": {"help": "a query in Spark SQL"},
 }
+_FROM_SOURCE = ("--source", "--format")
+
+
+@dataclass
+class Call:
+    """One invocation: its arguments, what they refer to, and the exit code so far."""
 
+    arguments: argparse.Namespace
+    session: SparkSession | None = None
+    exit_code: int = 0
 
-class Commands:
-    """The subcommands. Each may return a table to print; its docstring is its help text."""
+    @cached_property
+    def spark(self) -> SparkSession:
+        return self.session or build_session()
 
-    def __init__(self, spark: SparkSession, arguments: argparse.Namespace) -> None:
-        self.spark = spark
-        self.arguments = arguments
-        self.as_of = as_utc(getattr(arguments, "as_of", None) or datetime.now(UTC))
-        self.exit_code = 0
+    @cached_property
+    def as_of(self) -> datetime:
+        return as_utc(self.arguments.as_of or datetime.now(UTC))
 
-    @property
+    @cached_property
     def source(self) -> Tables:
+        if self.arguments.format == "catalog":
+            return catalog_tables(self.spark, self.arguments.source)
         return read_tables(self.spark, self.arguments.source, self.arguments.format, verify=True)
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.arguments.warehouse)
 
-    def run(self) -> DataFrame:
-        """Load the log, build the marts, store the reports and export the dashboard."""
-        return flow.run_flow(self.source, self.warehouse, self.as_of)
-
-    def load(self) -> DataFrame:
-        """Reload the five log tables, enforcing schemas and foreign keys."""
-        return load.load_log(self.source, self.warehouse)
-
-    def import_database(self) -> DataFrame:
-        """Copy the five log tables from a database as one consistent snapshot."""
-        login = {"user": self.arguments.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-        options = {key: value for key, value in login.items() if value}
-        return load.import_log(Database(self.arguments.url, options, self.arguments.connections), self.warehouse)
-
-    def ingest_feed(self) -> DataFrame:
-        """Archive a delivery of raw query events and merge it into the stored queries."""
-        events, batch_id = self.source.query_feed, self.arguments.batch_id
-        feed.append_feed(events, self.warehouse, batch_id)
-        return feed.merge_feed(events, self.warehouse, batch_id).groupBy("merge_action").count()
-
-    def ingest_terms(self) -> None:
-        """Store an outside service's top terms."""
-        terms.ingest_top_terms(self.source.top_terms, self.warehouse)
-
-    def nightly(self) -> DataFrame:
-        """Rebuild staging, upsert the three marts and log the run."""
-        nightly.run_nightly(self.source, self.warehouse, self.as_of.date())
-        return nightly.nightly_inventory(self.warehouse)
-
-    def catch_up(self) -> None:
-        """Recompute the daily summary for the days that have new rows."""
-        dates = incremental.refresh_daily_summary(self.source, self.warehouse, self.arguments.until)
-        print(f"Refreshed {len(dates)} dates:", *dates)
-
-    def backfill(self) -> None:
-        """Fill the top-queries mart for every past run date."""
-        marts.backfill_top_queries(self.source, self.warehouse)
-
-    def refresh_ctr(self) -> None:
-        """Recompute the stored click-through rates per day and text."""
-        marts.refresh_daily_ctr(self.source, self.warehouse)
-
-    def build(self) -> DataFrame:
-        """Build the marts from cleaned inputs and run the data tests; exits with 1 if a model fails one."""
-        outcomes = build.build_and_test(self.source, self.warehouse, self.as_of.date())
-        self.exit_code = 0 if outcomes.filter(F.col("status") == "fail").isEmpty() else 1
-        return outcomes
-
-    def reports(self) -> None:
-        """Store the eight behaviour reports."""
-        reports.store_reports(self.source, self.arguments.output, self.as_of)
-
-    def export(self) -> DataFrame:
-        """Write the seven CSV files of the dashboard."""
-        dashboard.export_dashboard(self.source, self.arguments.output, self.as_of)
-        return dashboard.export_manifest(self.spark, self.arguments.output)
-
-    def stream(self) -> None:
-        """Run a streaming job on the Parquet files that appear in <warehouse>/inbox/<table>."""
-        start, tables = _STREAMS[self.arguments.job]
-        if start is daily_summary.start:
-            start = partial(start, log=self.warehouse.as_source())
-        streams = (read_inbox(self.spark, inbox_folder(self.warehouse, table), table) for table in tables)
-        start(*streams, self.warehouse, interval=self.arguments.interval).awaitTermination()
-
-    def query(self) -> DataFrame | None:
-        """Run a named query on a folder of Parquet tables."""
-        function = named_queries()[self.arguments.name]
-        times = {"as_of": self.as_of, "run_date": self.as_of.date()}
-        accepted = {key: value for key, value in times.items() if key in inspect.signature(function).parameters}
-        result = function(self.spark, self.arguments.source, **accepted)
-        if not self.arguments.save_to:
-            return result
-        result.write.parquet(self.arguments.save_to)
-        return None
 
+Command = Callable[[Call], DataFrame | None]
+_COMMANDS: dict[Command, tuple[str, ...]] = {}
 
-_FROM_SOURCE = ("--source", "--format")
 
-_COMMANDS: dict[Callable[[Commands], DataFrame | None], tuple[str, ...]] = {
-    Commands.run: (*_FROM_SOURCE, "--warehouse", "--as-of"),
-    Commands.load: (*_FROM_SOURCE, "--warehouse"),
-    Commands.import_database: ("--url", "--user", "--connections", "--warehouse"),
-    Commands.ingest_feed: (*_FROM_SOURCE, "--warehouse", "--batch-id"),
-    Commands.ingest_terms: (*_FROM_SOURCE, "--warehouse"),
-    Commands.nightly: (*_FROM_SOURCE, "--warehouse", "--as-of"),
-    Commands.catch_up: (*_FROM_SOURCE, "--warehouse", "--until"),
-    Commands.backfill: (*_FROM_SOURCE, "--warehouse"),
-    Commands.refresh_ctr: (*_FROM_SOURCE, "--warehouse"),
-    Commands.build: (*_FROM_SOURCE, "--warehouse", "--as-of"),
-    Commands.reports: (*_FROM_SOURCE, "--output", "--as-of"),
-    Commands.export: (*_FROM_SOURCE, "--output", "--as-of"),
-    Commands.stream: ("job", "--warehouse", "--interval"),
-    Commands.query: ("name", "--source", "--as-of", "--save-to"),
-}
+def command(*options: str) -> Callable[[Command], Command]:
+    """Make a function a subcommand. It may return a table to print, and its docstring is its help text."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = options
+        return function
+
+    return register
+
+
+@command(*_FROM_SOURCE, "--warehouse", "--as-of")
+def run(call: Call) -> DataFrame:
+    """Load the log, build the marts, store the reports and export the dashboard."""
+    return run_flow(call.source, call.warehouse, call.as_of)
+
+
+@command(*_FROM_SOURCE, "--warehouse")
+def load(call: Call) -> DataFrame:
+    """Reload the five log tables, enforcing schemas and foreign keys."""
+    return load_log(call.source, call.warehouse)
+
+
+@command("--url", "--user", "--connections", "--warehouse")
+def import_database(call: Call) -> DataFrame:
+    """Copy the five log tables from a database as one consistent snapshot."""
+    login = {"user": call.arguments.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    options = {key: value for key, value in login.items() if value}
+    return import_log(Database(call.arguments.url, options, call.arguments.connections), call.warehouse)
+
+
+@command(*_FROM_SOURCE, "--warehouse", "--batch-id")
+def ingest_feed(call: Call) -> DataFrame:
+    """Archive a delivery of raw query events and merge it into the stored queries."""
+    events, batch_id = call.source.query_feed, call.arguments.batch_id
+    append_feed(events, call.warehouse, batch_id)
+    return merge_feed(events, call.warehouse, batch_id).groupBy("merge_action").count()
+
+
+@command(*_FROM_SOURCE, "--warehouse")
+def ingest_terms(call: Call) -> None:
+    """Store an outside service's top terms."""
+    ingest_top_terms(call.source.top_terms, call.warehouse)
+
+
+@command(*_FROM_SOURCE, "--warehouse", "--database", "--buckets")
+def bucket(call: Call) -> None:
+    """Store a copy of the log that reports can join without shuffling it."""
+    bucket_log(call.source, call.warehouse, call.arguments.database, call.arguments.buckets)
+
+
+@command(*_FROM_SOURCE, "--warehouse", "--as-of")
+def nightly(call: Call) -> DataFrame:
+    """Rebuild staging, upsert the three marts and log the run."""
+    run_nightly(call.source, call.warehouse, call.as_of.date())
+    return nightly_inventory(call.warehouse)
+
+
+@command(*_FROM_SOURCE, "--warehouse", "--until")
+def catch_up(call: Call) -> None:
+    """Recompute the daily summary for the days that have new rows."""
+    dates = refresh_daily_summary(call.source, call.warehouse, call.arguments.until)
+    print(f"Refreshed {len(dates)} dates:", *dates)
+
+
+@command(*_FROM_SOURCE, "--warehouse")
+def backfill(call: Call) -> None:
+    """Fill the top-queries mart for every past run date."""
+    backfill_top_queries(call.source, call.warehouse)
+
+
+@command(*_FROM_SOURCE, "--warehouse")
+def refresh_ctr(call: Call) -> None:
+    """Recompute the stored click-through rates per day and text."""
+    refresh_daily_ctr(call.source, call.warehouse)
+
+
+@command(*_FROM_SOURCE)
+def check(call: Call) -> DataFrame:
+    """Run the column and foreign-key tests on the log; exits with 1 if any finds a violation."""
+    findings = check_log(call.source)
+    call.exit_code = 0 if findings.filter(F.col("row_count") > 0).isEmpty() else 1
+    return findings
+
+
+@command(*_FROM_SOURCE, "--warehouse", "--as-of")
+def build(call: Call) -> DataFrame:
+    """Build the marts from cleaned inputs and run the data tests; exits with 1 if a model fails one."""
+    outcomes = build_and_test(call.source, call.warehouse, call.as_of.date())
+    call.exit_code = 0 if outcomes.filter(F.col("status") == "fail").isEmpty() else 1
+    return outcomes
+
+
+@command(*_FROM_SOURCE, "--output", "--as-of")
+def reports(call: Call) -> None:
+    """Store the eight behaviour reports."""
+    store_reports(call.source, call.arguments.output, call.as_of)
+
+
+@command(*_FROM_SOURCE, "--output", "--as-of")
+def export(call: Call) -> DataFrame:
+    """Write the seven CSV files of the dashboard."""
+    export_dashboard(call.source, call.arguments.output, call.as_of)
+    return export_manifest(call.spark, call.arguments.output)
+
+
+@command("job", "--warehouse", "--interval")
+def stream(call: Call) -> None:
+    """Run a streaming job on the Parquet files that appear in <warehouse>/inbox/<table>."""
+    start, tables = _STREAMS[call.arguments.job]
+    if start is daily_summary.start:
+        start = partial(start, log=call.warehouse.as_source())
+    streams = (read_inbox(call.spark, inbox_folder(call.warehouse, table), table) for table in tables)
+    start(*streams, call.warehouse, interval=call.arguments.interval).awaitTermination()
+
+
+@command()
+def list_queries(call: Call) -> None:
+    """List the named queries."""
+    for name, function in named_queries().items():
+        print(f"{name:<30}{function.__doc__.splitlines()[0]}")
+
+
+@command("name", "--source", "--as-of", "--keep-in", "--save-to", "--explain")
+def query(call: Call) -> DataFrame:
+    """Run a named query on a folder of Parquet tables."""
+    function = named_queries()[call.arguments.name]
+    offered = {"as_of": call.as_of, "run_date": call.as_of.date(), "output": call.arguments.keep_in}
+    accepted = {key: value for key, value in offered.items() if key in inspect.signature(function).parameters}
+    return function(call.spark, call.arguments.source, **accepted)
+
+
+@command("statement", "--source", "--save-to", "--explain")
+def sql(call: Call) -> DataFrame:
+    """Run Spark SQL on a folder of Parquet tables, such as a log or a warehouse."""
+    return run_sql(call.spark, call.arguments.source, call.arguments.statement)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="querywake", description="Search-log analytics on PySpark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    subcommands.add_parser("list", help="List the named queries.").set_defaults(command=None)
-    for command, options in _COMMANDS.items():
-        name, text = command.__name__.replace("_", "-"), command.__doc__
+    for function, options in _COMMANDS.items():
+        name, text = function.__name__.replace("_", "-"), function.__doc__
         subcommand = subcommands.add_parser(name, help=text, description=text)
-        subcommand.set_defaults(command=command)
+        subcommand.set_defaults(command=function, save_to=None, explain=False)
         for option in options:
             subcommand.add_argument(option, **_OPTIONS[option])
     return parser
@@ -191,13 +266,19 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
     arguments = build_parser().parse_args(argv)
-    if arguments.command is None:
-        for name, function in named_queries().items():
-            print(f"{name:<30}{function.__doc__.splitlines()[0]}")
-        return 0
-
-    commands = Commands(spark or build_session(), arguments)
-    result = arguments.command(commands)
-    if result is not None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("querywake").setLevel(logging.INFO)
+
+    call = Call(arguments, spark)
+    if (result := arguments.command(call)) is not None:
+        _present(result, arguments)
+    return call.exit_code
+
+
+def _present(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.explain:
+        result.explain("formatted")
+    elif arguments.save_to:
+        result.write.parquet(arguments.save_to)
+    else:
         result.show(_SHOWN_ROWS, truncate=80)
-    return commands.exit_code

@@ -45,12 +45,19 @@ class PropensityModel:
     features: tuple[str, ...]
     entities: tuple[str, ...]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that an example needs."""
+        return (self.label, *self.features, *self.entities)
+
     def train(self, examples: DataFrame, folder: str) -> None:
-        """Fit the model and store it in ``folder``, replacing an older one."""
-        with temporary_table(examples.select(self.label, *self.features, *self._fingerprints())) as stored:
-            self._fit_regression(stored).write().overwrite().save(join_path(folder, "regression"))
-            effects = self._fit_effects(_with_log_odds(stored, folder))
-            effects.write.mode("overwrite").parquet(join_path(folder, "effects"))
+        """Fit the model and store it in ``folder``, replacing an older one.
+
+        ``examples`` is read three times, so it should be a stored table rather than a join.
+        """
+        self._fit_regression(examples).write().overwrite().save(join_path(folder, "regression"))
+        effects = self._fit_effects(_with_log_odds(examples, folder))
+        effects.write.mode("overwrite").parquet(join_path(folder, "effects"))
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add the probability that the model stored in ``folder`` gives each row."""
@@ -62,9 +69,6 @@ class PropensityModel:
             scored = scored.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect")).drop("effect")
         return scored.select(*rows.columns, _probability().alias(self.probability))
 
-    def _fingerprints(self) -> list[Column]:
-        return [F.xxhash64(entity).alias(entity) for entity in self.entities]
-
     def _fit_regression(self, examples: DataFrame) -> PipelineModel:
         # One featureless example of each outcome keeps the fit finite on one-sided or empty training data.
         prior = examples.sparkSession.range(0, 2, numPartitions=1).select((F.col("id") == 1).alias(self.label))
@@ -83,12 +87,10 @@ class PropensityModel:
 
     def _fit_effects(self, scored: DataFrame) -> DataFrame:
         """One penalized Newton step per entity value, on what the regression leaves unexplained."""
-        fingerprints = F.create_map(*(part for name in self.entities for part in (F.lit(name), F.col(name))))
+        fingerprints = F.create_map(*(part for name in self.entities for part in (F.lit(name), F.xxhash64(name))))
         expected = _probability()
-        # Decimal sums do not depend on the order of the rows, so equal training data gives an equal model.
-        residual = (F.col(self.label).cast("double") - expected).cast("decimal(18,9)")
-        variance = (expected * (1 - expected)).cast("decimal(18,9)")
-        effect = F.sum(residual).cast("double") / (F.sum(variance).cast("double") + _ENTITY_PENALTY)
+        residual, variance = F.col(self.label).cast("double") - expected, expected * (1 - expected)
+        effect = _repeatable_sum(residual) / (_repeatable_sum(variance) + _ENTITY_PENALTY)
         return (
             scored.select(self.label, "log_odds", F.explode(fingerprints).alias("entity", "fingerprint"))
             .groupBy("entity", "fingerprint")
@@ -97,11 +99,19 @@ class PropensityModel:
 
 
 def _with_log_odds(rows: DataFrame, folder: str) -> DataFrame:
-    """Add ``log_odds`` from the stored regression alone."""
+    """Add ``log_odds`` from the stored regression alone.
+
+    A model fresh from fitting would not do: it holds on to its session, which cannot always be sent to tasks.
+    """
     predicted = PipelineModel.load(join_path(folder, "regression")).transform(rows)
     return predicted.select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
 
 
+def _repeatable_sum(value: Column) -> Column:
+    """A sum in whole millionths. It does not depend on the order of the rows, so equal data gives an equal model."""
+    return F.sum(F.rint(value * 1e6).cast("long")) / 1e6
+
+
 def _probability() -> Column:
     bounded = F.least(F.greatest("log_odds", F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
     return 1 / (1 + F.exp(-bounded))

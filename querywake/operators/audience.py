@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querywake.functions.arithmetic import percent
-from querywake.functions.dates import utc_date, utc_midnight, utc_week
+from querywake.functions.dates import HOUR, time_slot, utc_date, utc_midnight, utc_week
 from querywake.functions.outcomes import found_nothing, found_results
 from querywake.operators.clicks import with_clicked
 from querywake.operators.generic.joins import lookup
+from querywake.operators.generic.ranking import top_ranked
 from querywake.operators.generic.series import date_span, rolling_distinct
 from querywake.sources.scratch import materialize
 
@@ -54,6 +55,26 @@ def rolling_active_users(queries: DataFrame) -> DataFrame:
     return date_span(counts.filter(F.col("users_1d") > 0), day).join(counts, day, "left").fillna(0)
 
 
+def busiest_users(queries: DataFrame, clicks: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` users with the most searches, with the figures that tell a script or a shared id from a person.
+
+    People search in a few hours of the day, a few times an hour, and click. Other traffic distorts every rate.
+    """
+    per_user = (
+        with_clicked(queries, clicks, "query_id")
+        .groupBy("user_id", time_slot("submitted_at", HOUR))
+        .agg(F.count("*").alias("searches"), F.count_if("clicked").alias("clicked_searches"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("searches").alias("total_queries"),
+            F.count("*").alias("active_hours"),
+            F.max("searches").alias("peak_hourly_queries"),
+            (F.sum("clicked_searches") / F.sum("searches")).alias("ctr"),
+        )
+    )
+    return top_ranked(per_user, "total_queries", "user_id", k, "volume_rank")
+
+
 def kpis_by_segment(users: DataFrame, sessions: DataFrame, queries: DataFrame, clicks: DataFrame) -> DataFrame:
     """Search rates for every combination of country, device and platform, with all subtotals.
 

@@ -1,5 +1,7 @@
 """Judging raw rows. Each operator keeps all rows and adds a ``status``: the first fault, or ``valid``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,19 @@ def judge_required(rows: DataFrame, *columns: str) -> DataFrame:
     return with_status(rows, **{f"missing_{name}": F.col(name).isNull() for name in columns})
 
 
-def judge_parents(rows: DataFrame, **parents: DataFrame) -> DataFrame:
-    """Fault rows whose value in a column is not in that column's parent table, as ``unknown_<column>``."""
-    flags = {column: f"_known_{column}" for column in parents}
-    for column, parent in parents.items():
-        rows = flag_known(rows, parent, column, flags[column])
-    faults = {f"unknown_{column}": ~F.col(flag) for column, flag in flags.items()}
-    return with_status(rows, **faults).drop(*flags.values())
+def dangling_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column`` in ``rows`` that the same column of ``parent`` lacks."""
+    return rows.select(column).distinct().join(parent, column, "left_anti")
+
+
+def judge_references(rows: DataFrame, dangling: Iterable[DataFrame]) -> DataFrame:
+    """Fault the rows that hold one of a column's :func:`dangling_values`, as ``unknown_<column>``."""
+    flags = []
+    for values in dangling:
+        (column,) = values.columns
+        flags.append(f"unknown_{column}")
+        rows = flag_known(rows, values, column, flags[-1])
+    return with_status(rows, **{flag: F.col(flag) for flag in flags}).drop(*flags)
 
 
 def judge_query_feed(feed: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 """Click-through rates of search texts: the share of searches with results that got at least one click."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querywake.functions.arithmetic import percent, ratio
-from querywake.functions.columns import ColumnOrName
+from querywake.functions.columns import ColumnOrName, first_match
 from querywake.functions.dates import in_last_days, micros_between, utc_date
 from querywake.functions.outcomes import found_results
-from querywake.operators.clicks import with_clicked
+from querywake.operators.clicks import distinct_clicks, with_clicked
 from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.statistics import median_of_counts
 from querywake.sources.scratch import materialize
 
+# Where the bands of response time begin, each twice as slow as the one before.
+LATENCY_BANDS_MS = (0, 100, 200, 400, 800, 1600, 3200)
+
 
 def ctr_by_query(queries: DataFrame, clicks: DataFrame, min_queries: int = 2) -> DataFrame:
     """The click-through percentage of each text with at least ``min_queries`` searches, busiest first."""
@@ -41,6 +45,21 @@ def daily_ctr(queries: DataFrame, clicks: DataFrame) -> DataFrame:
     return counts.withColumn("ctr", ratio("clicked_queries", "total_queries", 4))
 
 
+def abandonment_by_latency(queries: DataFrame, clicks: DataFrame, bands: Sequence[int] = LATENCY_BANDS_MS) -> DataFrame:
+    """What slow answers cost: the share of searches with results that got no click, per band of response time.
+
+    ``bands`` are the lower bounds. Searches without a time, or with one below all bounds, have a null band.
+    """
+    band = first_match((bound, F.col("response_time_ms") >= bound) for bound in sorted(bands, reverse=True))
+    abandoned = F.col("total_queries") - F.col("clicked_queries")
+    return (
+        _count_clicked(queries, clicks, band.alias("latency_from_ms"))
+        .withColumns({"abandoned_queries": abandoned, "abandonment_rate": abandoned / F.col("total_queries")})
+        .drop("clicked_queries")
+        .orderBy(F.asc_nulls_last("latency_from_ms"))
+    )
+
+
 def _count_clicked(queries: DataFrame, clicks: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return (
         with_clicked(queries.filter(found_results()), clicks, "query_id")
@@ -55,7 +74,7 @@ def first_clicks(queries: DataFrame, results: DataFrame, clicks: DataFrame) -> D
     Only plausible clicks count: those on one of the query's own results, and not before the query.
     """
     shown = results.filter(F.col("rank") >= 1).select("result_id", "query_id", "rank")
-    on_own_result = lookup(clicks, shown, ["result_id", "query_id"])
+    on_own_result = lookup(distinct_clicks(clicks), shown, ["result_id", "query_id"])
     return (
         lookup(on_own_result, queries.select("query_id", "submitted_at"), "query_id")
         .filter(F.col("clicked_at") >= F.col("submitted_at"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querywake.operators.generic.joins import flag_known, lookup
-from querywake.sources.scratch import materialize, materialize_counting
+from querywake.sources.scratch import materialize, materialize_split
 
 
 @dataclass(frozen=True)
@@ -36,15 +36,15 @@ def climb(links: DataFrame, **values: PathValue) -> DataFrame:
     state = flag_known(state, links.select(F.col("node").alias("ancestor")), "ancestor", "at_top")
     state = state.withColumn("at_top", ~F.col("at_top"))
 
-    finished: list[DataFrame] = []
+    finished = state.limit(0)
     while True:
-        state, counts = materialize_counting(state, arrived=F.col("at_top"), climbing=~F.col("at_top"))
-        # Distances to the top have no gaps: if no node arrived in this pass, none ever will.
-        if not counts["arrived"] or not counts["climbing"]:
-            return _union([*finished, state])
-        everything = _union([*finished, state])
-        finished.append(state.filter("at_top"))
-        state = _skip_ahead(state.filter(~F.col("at_top")), everything, values)
+        by_arrival = materialize_split(state, "at_top")
+        everything = reduce(DataFrame.unionByName, by_arrival.values(), finished)
+        # Either all nodes have arrived or none did in this pass. Distances have no gaps, so then none ever will.
+        if len(by_arrival) < 2:
+            return everything
+        finished = finished.unionByName(by_arrival[True])
+        state = _skip_ahead(by_arrival[False], everything, values)
 
 
 def find_cycles(links: DataFrame) -> DataFrame:
@@ -82,9 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = None
     while True:
         oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        proper = oriented.filter(F.col("a") != F.col("b")).distinct()
-        edges, counts = materialize_counting(proper, edges=F.lit(True))
-        if not counts["edges"]:
+        edges = materialize(oriented.filter(F.col("a") != F.col("b")).distinct())
+        if edges.isEmpty():
             return edges.toDF("node", "component") if labels is None else labels
 
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
@@ -109,7 +108,3 @@ def _skip_ahead(climbing: DataFrame, everything: DataFrame, values: Mapping[str,
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     moved = lookup(rows, roots.toDF(column, "_root"), column, "left")
     return moved.withColumn(column, F.coalesce("_root", column)).drop("_root")
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

@@ -60,3 +60,34 @@ def ctr_by_position_and_category(queries: DataFrame, results: DataFrame, clicks:
         )
         .withColumn("ctr_pct", percent("total_clicks", "times_shown", 2))
     )
+
+
+def click_lift(results: DataFrame, clicks: DataFrame, by: str) -> DataFrame:
+    """Per value of the column ``by``: its results' clicks, relative to what average results earn at their ranks.
+
+    This takes position bias out of a comparison: a lift of 1 is average, wherever the results were shown.
+    """
+    cells = (
+        with_click_count(results, clicks, "result_id")
+        .groupBy(by, "rank")
+        .agg(F.count("*").alias("shown"), F.sum("click_count").alias("clicks"))
+    )
+    rank_rates = cells.groupBy("rank").agg((F.sum("clicks") / F.sum("shown")).alias("rank_rate"))
+    expected = F.sum(F.col("shown") * F.col("rank_rate"))
+    return (
+        lookup(cells, rank_rates, "rank")
+        .groupBy(by)
+        .agg(
+            F.sum("shown").alias("impressions"),
+            F.sum("clicks").alias("total_clicks"),
+            expected.alias("expected_clicks"),
+            safe_divide(F.sum("clicks"), expected).alias("click_lift"),
+            (F.sum(F.col("shown") * F.col("rank")) / F.sum("shown")).alias("avg_rank"),
+        )
+    )
+
+
+def relevance_click_lift(results: DataFrame, clicks: DataFrame) -> DataFrame:
+    """:func:`click_lift` per tenth of the ranker's score. If the score is any good, the lift rises with it."""
+    banded = results.withColumn("score_from", F.floor("relevance_score", 1))
+    return click_lift(banded, clicks, "score_from").orderBy(F.asc_nulls_last("score_from"))

@@ -23,10 +23,12 @@ def reformulation_chains(queries: DataFrame) -> DataFrame:
     """
     above = PathValue(F.array("parent"), lambda lower, upper: F.concat(upper, lower))
     paths = _descendants(queries, above=above).select("query_id", "above")
-    path = F.coalesce(F.array_append("above", F.col("query_id")), F.array("query_id"))
+    is_original = F.col("parent_query_id").isNull()
+    path = F.array_append("above", F.col("query_id"))
     return (
-        queries.join(paths, "query_id", "left")
-        .filter(F.col("parent_query_id").isNull() | F.col("above").isNotNull())
+        queries.filter(~is_original)
+        .join(paths, "query_id")
+        .unionByName(queries.filter(is_original).withColumn("above", F.array()))
         .select(
             "session_id",
             F.size(path).alias("depth"),

@@ -1,11 +1,11 @@
 """How deep sessions go, and how they end."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querywake.functions.arithmetic import percent, ratio, wide_sum
+from querywake.functions.arithmetic import percent, ratio, safe_divide, wide_sum
 from querywake.functions.dates import micros_between
-from querywake.operators.clicks import distinct_clicks, with_click_count
+from querywake.operators.clicks import distinct_clicks, with_click_count, with_clicked
 from querywake.operators.generic.joins import lookup
 
 _MICROS_PER_SECOND = 1_000_000
@@ -18,31 +18,21 @@ def session_depths(queries: DataFrame) -> DataFrame:
 
 def session_stats(sessions: DataFrame, queries: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per session, also one without searches: its searches, clicks, depth and first and last search time."""
-    activity = (
-        with_click_count(queries, clicks, "query_id")
-        .groupBy("session_id")
-        .agg(
-            F.count("*").alias("query_count"),
-            F.sum("click_count").alias("click_count"),
-            F.max("query_position").alias("max_depth"),
-            F.min("submitted_at").alias("first_query_at"),
-            F.max("submitted_at").alias("last_query_at"),
-        )
-    )
-    every_session = sessions.select("session_id").join(activity, "session_id", "left")
-    return every_session.fillna(0, ["query_count", "click_count"])
+    counted = with_click_count(queries, clicks, "query_id")
+    return _with_activity(sessions.select("session_id"), counted, click_count=F.sum("click_count"))
 
 
-def session_funnel(stats: DataFrame) -> DataFrame:
-    """From :func:`session_stats`, per number of searches: sessions, abandonment and mean duration.
+def session_funnel(sessions: DataFrame, queries: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per number of searches in a session: how many such sessions there are, are abandoned, and how long they last.
 
     A session is abandoned if it has no click at all. Where none is, count and rate are null rather than 0.
     """
     duration = micros_between("first_query_at", "last_query_at")
     mean_seconds = ratio(wide_sum(duration), F.count(duration) * _MICROS_PER_SECOND, 2)
-    abandoned = F.sum(F.when(F.col("click_count") == 0, 1))
+    abandoned = F.sum(F.when(F.col("clicked_queries") == 0, 1))
     return (
-        stats.groupBy(F.col("query_count").alias("queries_in_session"))
+        _with_outcome(sessions, queries, clicks)
+        .groupBy(F.col("query_count").alias("queries_in_session"))
         .agg(
             F.count("*").alias("session_count"),
             abandoned.alias("abandoned_sessions"),
@@ -53,6 +43,25 @@ def session_funnel(stats: DataFrame) -> DataFrame:
     )
 
 
+def session_outcomes_by_source(sessions: DataFrame, queries: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per traffic source and platform: how many sessions search at all, how much, and how many reach a click.
+
+    Both averages are taken over the sessions that search, and are null if none does.
+    """
+    searching, successful = F.count_if(F.col("query_count") > 0), F.count_if(F.col("clicked_queries") > 0)
+    return (
+        _with_outcome(sessions, queries, clicks)
+        .groupBy("session_source", "platform")
+        .agg(
+            F.count("*").alias("session_count"),
+            searching.alias("searching_sessions"),
+            successful.alias("successful_sessions"),
+            safe_divide(F.sum("query_count"), searching).alias("queries_per_session"),
+            safe_divide(successful, searching).alias("success_rate"),
+        )
+    )
+
+
 def flag_last_clicks(clicks: DataFrame, queries: DataFrame) -> DataFrame:
     """Each click once, with its query's ``session_id`` and ``is_last_click``.
 
@@ -66,3 +75,19 @@ def flag_last_clicks(clicks: DataFrame, queries: DataFrame) -> DataFrame:
         .withColumn("is_last_click", F.col("query_position") == F.col("depth"))
         .drop("query_position", "depth")
     )
+
+
+def _with_outcome(sessions: DataFrame, queries: DataFrame, clicks: DataFrame) -> DataFrame:
+    return _with_activity(sessions, with_clicked(queries, clicks, "query_id"), clicked_queries=F.count_if("clicked"))
+
+
+def _with_activity(sessions: DataFrame, queries: DataFrame, **counts: Column) -> DataFrame:
+    """Add a summary of each session's queries, which are totalled first so that the join is one to one."""
+    activity = queries.groupBy("session_id").agg(
+        F.count("*").alias("query_count"),
+        *(count.alias(name) for name, count in counts.items()),
+        F.max("query_position").alias("max_depth"),
+        F.min("submitted_at").alias("first_query_at"),
+        F.max("submitted_at").alias("last_query_at"),
+    )
+    return sessions.join(activity, "session_id", "left").fillna(0, ["query_count", *counts])

@@ -3,34 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querywake.functions.arithmetic import safe_divide
 from querywake.functions.outcomes import BOUNCE_MS
 from querywake.operators.clicks import distinct_clicks, with_click_count
 from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.ranking import top_per_group
+from querywake.operators.positions import click_lift
 from querywake.sources.scratch import materialize
 
 
 def domain_click_lift(results: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per site, its clicks relative to those that an average result would earn at the same ranks."""
-    cells = (
-        with_click_count(results, clicks, "result_id")
-        .groupBy("domain", "rank")
-        .agg(F.count("*").alias("shown"), F.sum("click_count").alias("clicks"))
-    )
-    rank_rates = cells.groupBy("rank").agg((F.sum("clicks") / F.sum("shown")).alias("rank_rate"))
-    expected = F.sum(F.col("shown") * F.col("rank_rate"))
-    return (
-        lookup(cells, rank_rates, "rank")
-        .groupBy("domain")
-        .agg(
-            F.sum("shown").alias("impressions"),
-            F.sum("clicks").alias("total_clicks"),
-            expected.alias("expected_clicks"),
-            safe_divide(F.sum("clicks"), expected).alias("click_lift"),
-            (F.sum(F.col("shown") * F.col("rank")) / F.sum("shown")).alias("avg_rank"),
-        )
-    )
+    return click_lift(results, clicks, "domain")
 
 
 def top_urls_per_domain(results: DataFrame, clicks: DataFrame, k: int = 3) -> DataFrame:

@@ -14,6 +14,7 @@ from querywake.plans.concurrency import run_together
 from querywake.plans.incremental import refresh_daily_summary
 from querywake.schemas import PLATFORMS, SESSION_SOURCES
 from querywake.sources.inputs import Tables
+from querywake.sources.scratch import materialize
 from querywake.sources.warehouse import Warehouse
 
 VIEWS = (specs.CLEAN_QUERY_FEED, specs.CLEAN_SESSIONS, specs.CLEAN_CLICK_EVENTS)
@@ -32,8 +33,8 @@ def build_and_test(source: Tables, warehouse: Warehouse, run_date: date) -> Data
     """Clean the feed, sessions and clicks, update the two marts from them, and run the data tests.
 
     Everything built is also registered as a temporary view for SQL. Stores and returns one row per model and
-    test, with its ``step``, ``kind``, ``name``, ``row_count`` (for a test, the offending rows) and ``status``: ``built``,
-    ``pass``, ``warn`` for findings in the raw log and for spikes, or ``fail`` for a broken model.
+    test, with its ``step``, ``kind``, ``name``, ``row_count`` (for a test, the offending rows) and ``status``:
+    ``built``, ``pass``, ``warn`` for findings in the raw log and for spikes, or ``fail`` for a broken model.
     """
     source = source.snapshot(*specs.LOG_TABLES, "query_feed")
     cleaners = (cleaning.clean_query_feed, cleaning.clean_sessions, cleaning.clean_click_events)
@@ -69,6 +70,12 @@ def build_and_test(source: Tables, warehouse: Warehouse, run_date: date) -> Data
     return report.read().orderBy("step", "name")
 
 
+def check_log(log: Tables) -> DataFrame:
+    """Run the log's column and foreign-key tests now: each one's ``name`` and its offending ``row_count``."""
+    references = quality.run_foreign_key_tests(log).withColumn("rule", F.lit("foreign_key"))
+    return materialize(_findings(quality.run_column_tests(log)).union(_findings(references))).orderBy("name")
+
+
 def _findings(tests: DataFrame) -> DataFrame:
     name = F.concat_ws(".", "table_name", "column_name", "rule")
     return tests.select(name.alias("name"), F.col("violations").alias("row_count"))

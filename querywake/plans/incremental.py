@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from querywake.functions.dates import DAY, as_utc, instant, utc_date
 from querywake.operators.clicks import with_clicked
+from querywake.operators.marts import daily_summary
 from querywake.plans import marts, specs
 from querywake.sources.filesystem import FileSystem
 from querywake.sources.inputs import Tables
+from querywake.sources.scratch import temporary_table
 from querywake.sources.warehouse import Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -31,10 +33,13 @@ def refresh_daily_summary(log: Tables, warehouse: Warehouse, until: datetime | N
         return []
 
     log = log.received_before(until)
-    dates = _affected_dates(log, since)
-    if dates:
-        staged = marts.stage(log) if since is None else marts.stage_some(log, _submitted_on(log.queries, dates))
-        marts.upsert_daily_summary(staged, warehouse)
+    if since is None:
+        staged = marts.stage(log)
+    else:
+        staged = marts.stage_some(log, _submitted_on(log.queries, _affected_dates(log, since)))
+    with temporary_table(daily_summary(staged)) as summary:
+        warehouse.table(specs.DAILY_SUMMARY).upsert(summary)
+        dates = _dates_in(summary, "summary_date")
     FileSystem(warehouse.spark).write_line(_progress_file(warehouse), until.isoformat())
     return dates
 
@@ -55,18 +60,20 @@ def _after_last_arrival(log: Tables) -> datetime | None:
     return None if micros is None else _EPOCH + timedelta(microseconds=micros + 1)
 
 
-def _affected_dates(log: Tables, since: datetime | None) -> list[date]:
+def _affected_dates(log: Tables, since: datetime) -> list[date]:
     """The dates of the staged queries that are new or have a new click."""
-    affected = log.queries
-    if since is not None:
-        is_new = F.col("received_at") >= instant(since)
-        affected = with_clicked(affected, log.click_events.filter(is_new), "query_id")
-        affected = affected.filter(is_new | F.col("clicked"))
-    dates = marts.stage(log.replacing(queries=affected)).select("query_date").distinct()
-    return sorted(day for (day,) in dates.collect())
+    is_new = F.col("received_at") >= instant(since)
+    affected = with_clicked(log.queries, log.click_events.filter(is_new), "query_id").filter(is_new | F.col("clicked"))
+    return _dates_in(marts.stage(log.replacing(queries=affected)), "query_date")
+
+
+def _dates_in(rows: DataFrame, column: str) -> list[date]:
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 def _submitted_on(queries: DataFrame, dates: list[date]) -> DataFrame:
+    if not dates:
+        return queries.limit(0)
     # The plain range lets the scan skip data; the list of dates then decides.
     submitted = F.col("submitted_at")
     in_range = (submitted >= instant(dates[0])) & (submitted < instant(dates[-1] + DAY))

@@ -9,7 +9,7 @@ from querywake.functions.dates import DAY, instant
 from querywake.operators import marts
 from querywake.operators.cleaning import judge_required, rejected_rows, valid_rows
 from querywake.operators.click_through import daily_ctr
-from querywake.operators.clicks import clicks_on
+from querywake.operators.clicks import narrow_clicks
 from querywake.operators.sketches import daily_user_sketches
 from querywake.plans import specs
 from querywake.sources.inputs import Tables
@@ -24,7 +24,7 @@ def stage(log: Tables) -> DataFrame:
 
 def stage_some(log: Tables, queries: DataFrame) -> DataFrame:
     """The staging rows of a small part of the queries, such as one day or one batch."""
-    return stage(log.replacing(queries=queries, click_events=clicks_on(queries, log.click_events)))
+    return stage(log.replacing(queries=queries, click_events=narrow_clicks(log.click_events, queries)))
 
 
 def stage_last_week(log: Tables, run_date: date) -> DataFrame:

@@ -12,7 +12,7 @@ from querywake.operators.clicks import dwell_distribution
 from querywake.operators.generic.shapes import with_plain_types
 from querywake.operators.positions import position_bias
 from querywake.operators.reformulations import reformulation_chains
-from querywake.operators.sessions import session_funnel, session_stats
+from querywake.operators.sessions import session_funnel
 from querywake.operators.volume import top_queries
 from querywake.operators.zero_results import zero_result_daily
 from querywake.plans.concurrency import run_together
@@ -24,7 +24,7 @@ REPORTS: dict[str, Callable[[Tables, datetime], DataFrame]] = {
     "ctr_by_query": lambda log, _: ctr_by_query(log.queries, log.click_events),
     "zero_result_daily": lambda log, _: zero_result_daily(log.queries),
     "reformulation_chains": lambda log, _: reformulation_chains(log.queries),
-    "session_funnel": lambda log, _: session_funnel(session_stats(log.sessions, log.queries, log.click_events)),
+    "session_funnel": lambda log, _: session_funnel(log.sessions, log.queries, log.click_events),
     "top_queries": lambda log, as_of: top_queries(log.queries, as_of),
     "position_bias": lambda log, _: position_bias(log.search_results, log.click_events),
     "cohort_retention": lambda log, _: cohort_retention(log.users, log.queries),

@@ -142,6 +142,9 @@ INPUT_SCHEMAS = {
     "statement_stats": STATEMENT_STATS,
 }
 
+# The tables that have a ``received_at``, each with the column that says when its event happened.
+EVENT_TIMES = {"queries": "submitted_at", "click_events": "clicked_at", "query_feed": "submitted_at"}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -17,15 +17,19 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop
-        self._path_class = self._hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
 
     def resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system that holds ``path``, and the path as Hadoop represents it."""
         hadoop_path = self._path_class(path)
         return hadoop_path.getFileSystem(self._configuration), hadoop_path
 
+    def full_name(self, path: str) -> str:
+        """The path as an absolute URI, so that different spellings of it compare equal."""
+        system, hadoop_path = self.resolve(path)
+        return system.makeQualified(hadoop_path).toString()
+
     def exists(self, path: str) -> bool:
         system, hadoop_path = self.resolve(path)
         return system.exists(hadoop_path)
@@ -39,9 +43,9 @@ class FileSystem:
 
     def first_line(self, path: str) -> str:
         system, hadoop_path = self.resolve(path)
-        java_io = self._gateway.jvm.java.io
         with closing(system.open(hadoop_path)) as stream:
-            return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
+            text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
+            return self._java("java.io.BufferedReader")(text).readLine()
 
     def write_line(self, path: str, line: str) -> None:
         """Make ``line`` the whole content of a file."""
@@ -57,14 +61,22 @@ class FileSystem:
     def _replacing(self, path: str) -> Iterator[JavaObject]:
         """A stream whose content takes the name ``path`` once complete, so no reader sees half a file."""
         system, target = self.resolve(path)
-        if system.getUri().getScheme() == "file":
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.LocalFileSystem"):
             # The plain local file system would leave a checksum file beside the target.
             system = system.getRawFileSystem()
         draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         with closing(system.create(draft)) as stream:
             yield stream
-        rename = self._hadoop.fs.Options.Rename
+        if system.exists(target) or not system.rename(draft, target):
+            self._rename_over(system, draft, target)
+
+    def _rename_over(self, system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+        """Take the place of an existing file, which a plain rename refuses to do on HDFS."""
+        rename = self._java("org.apache.hadoop.fs.Options").Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._configuration)
-        context.rename(draft, target, options)
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), self._configuration)
+        context.rename(source, target, options)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, name)

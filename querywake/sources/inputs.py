@@ -12,8 +12,10 @@ from querywake.functions.dates import instant
 from querywake.schemas import INPUT_SCHEMAS, verify_schema
 from querywake.sources.csv_files import read_csv
 from querywake.sources.filesystem import join_path
+from querywake.sources.scratch import materialize
 
-FILE_FORMATS = ("parquet", "orc", "json", "csv")
+_TEXT_FORMATS = ("json", "csv")
+FILE_FORMATS = ("parquet", "orc", *_TEXT_FORMATS)
 
 
 def _table(name: str) -> property:
@@ -24,7 +26,7 @@ class Tables:
     """Input tables by name, each opened on first use and then held.
 
     Spark lists a table's files when it is opened, so all jobs that share one ``Tables`` see the same
-    rows, however many files arrive in the meantime.
+    rows, however many files arrive in the meantime. ``folder`` is where the tables lie, if they are files.
     """
 
     users = _table("users")
@@ -38,7 +40,8 @@ class Tables:
     top_terms = _table("top_terms")
     statement_stats = _table("statement_stats")
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_table: Callable[[str], DataFrame], folder: str | None = None) -> None:
+        self.folder = folder
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -54,15 +57,15 @@ class Tables:
 
     def snapshot(self, *names: str) -> Tables:
         """The named tables, all opened now."""
-        return Tables.of(**{name: self[name] for name in names})
+        return Tables({name: self[name] for name in names}.__getitem__, self.folder)
 
     def reopened(self) -> Tables:
         """The same tables, including the files that have arrived since they were opened."""
-        return Tables(self._open_table)
+        return Tables(self._open_table, self.folder)
 
     def replacing(self, **tables: DataFrame) -> Tables:
         """These tables, with other rows under some of the names."""
-        return Tables(lambda name: tables[name] if name in tables else self[name])
+        return Tables(lambda name: tables[name] if name in tables else self[name], self.folder)
 
     def received_before(self, cutoff: datetime) -> Tables:
         """The tables as they stood at ``cutoff``. Those without arrival times are taken whole."""
@@ -73,29 +76,48 @@ class Tables:
                 return rows
             return rows.filter(F.col("received_at") < instant(cutoff))
 
-        return Tables(open_earlier)
+        return Tables(open_earlier, self.folder)
 
 
-def read_tables(
-    spark: SparkSession, folder: str, file_format: str = "parquet", verify: bool = False
-) -> Tables:
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    """The file or folder that holds a table."""
+    return join_path(folder, f"{name}.{file_format}")
+
+
+def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet", verify: bool = False) -> Tables:
     """The tables stored in ``folder``, each as a file or folder called ``<table>.<file_format>``.
 
-    Spark fills a column that Parquet or ORC files lack with nulls. With ``verify``, opening such a table
-    raises ``SchemaMismatch`` instead, as does a column of the wrong type. The text formats store no types,
-    so there a value of the wrong type fails the read itself; in JSON an absent field simply means null.
+    Spark fills a column that Parquet or ORC files lack with nulls, and finds a value of the wrong type only
+    when it gets there. With ``verify``, opening such a table fails instead. JSON and CSV store no types, so
+    verifying parses them once, into a scratch table that is also faster to scan. In JSON an absent field
+    simply means null.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
 
-    def open_table(name: str) -> DataFrame:
-        path, declared = join_path(folder, f"{name}.{file_format}"), INPUT_SCHEMAS[name]
-        if file_format == "csv":
-            return read_csv(spark, path, declared)
-        if file_format == "json":
-            return spark.read.options(mode="FAILFAST", timeZone="UTC").json(path, declared)[declared.names]
+    def open_typed(name: str) -> DataFrame:
+        path, declared = table_path(folder, name, file_format), INPUT_SCHEMAS[name]
         if verify:
             verify_schema(name, spark.read.load(path, file_format).schema)
-        return spark.read.load(path, file_format, declared)[declared.names]
+        return spark.read.load(path, file_format, declared).to(declared)
+
+    def open_text(name: str) -> DataFrame:
+        path, declared = table_path(folder, name, file_format), INPUT_SCHEMAS[name]
+        if file_format == "csv":
+            rows = read_csv(spark, path, declared)
+        else:
+            rows = spark.read.options(mode="FAILFAST", timeZone="UTC").json(path, declared).to(declared)
+        return materialize(rows) if verify else rows
+
+    return Tables(open_text if file_format in _TEXT_FORMATS else open_typed, folder)
+
+
+def catalog_tables(spark: SparkSession, database: str) -> Tables:
+    """The tables of a database in Spark's catalog, whatever their storage format. Schemas are verified."""
+
+    def open_table(name: str) -> DataFrame:
+        rows = spark.table(f"{database}.{name}")
+        verify_schema(name, rows.schema)
+        return rows.to(INPUT_SCHEMAS[name])
 
     return Tables(open_table)

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querywake.sources.filesystem import FileSystem, join_path
@@ -42,11 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """:func:`materialize`, counting the rows that meet each named condition while they are written."""
-    observation = Observation()
-    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return materialize(rows.observe(observation, *counts)), observation.get
+def materialize_split(rows: DataFrame, flag: str) -> dict[bool, DataFrame]:
+    """:func:`materialize`, as one table per value that the boolean column ``flag`` takes.
+
+    A loop learns from this whether any work is left, and the planner how much, without another job.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.withColumn("_part", F.col(flag).cast("int")).write.partitionBy("_part").mode("append").parquet(folder)
+    parts = {value: join_path(folder, f"_part={int(value)}") for value in (False, True)}
+    files, reader = FileSystem(spark), spark.read.schema(rows.schema)
+    return {value: reader.parquet(path) for value, path in parts.items() if files.exists(path)}
 
 
 @contextmanager

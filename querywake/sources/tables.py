@@ -5,19 +5,22 @@ swapped in after the last task has succeeded, so a failed job leaves the table a
 atomic across partitions, and a table must have one writer at a time.
 """
 
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from querywake.functions.columns import any_null
 from querywake.operators.generic.joins import lookup, merge
-from querywake.schemas import STRING
+from querywake.schemas import STRING, SchemaMismatch
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.layout import TableSpec
 from querywake.sources.scratch import temporary_table
 
+logger = logging.getLogger(__name__)
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -28,7 +31,7 @@ class KeyViolation(ValueError):
 def require_valid_keys(rows: DataFrame, keys: Sequence[str], table: str) -> None:
     """Raise :class:`KeyViolation` unless ``keys`` are non-null and unique in ``rows``."""
     copies = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    offender = copies.filter((F.col("_copies") > 1) | any_null(*keys)).select(*keys).first()
+    offender = copies.filter((F.col("_copies") > 1) | any_null(*keys)).drop("_copies").first()
     if offender is not None:
         raise KeyViolation(f"Null or repeated key for {table}: {offender.asDict()}")
 
@@ -50,39 +53,53 @@ class _ParquetTable:
         self._files = FileSystem(spark)
 
     def exists(self) -> bool:
-        return self._files.exists(self.path)
+        """Whether a write has been committed. The hidden leftovers of one that failed do not count."""
+        if self._files.exists(join_path(self.path, "_SUCCESS")):
+            return True
+        return any(not name.startswith(("_", ".")) for name in self._files.names_in(self.path))
+
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions, as text and in order."""
+        prefix = f"{self.spec.partitioning.name}="
+        return [name.removeprefix(prefix) for name in self._files.names_in(self.path) if name.startswith(prefix)]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The declared columns of the whole table, or of some partitions without touching the others.
 
         An absent table or partition has no rows.
         """
-        folders = [self.path] if partitions is None else map(self._partition_folder, partitions)
-        return self._scan(folders).select(*self.spec.schema.names)
+        if partitions is None:
+            return self.read_with_partitions().to(self.spec.schema)
+        return self._read_folders(map(self._partition_folder, self._stored_among(partitions)))
 
     def read_with_partitions(self) -> DataFrame:
         """The whole table, with the partition columns that filters can prune on."""
-        return self._scan([self.path])
+        return self._scan([self.path] if self._files.exists(self.path) else [])
+
+    def _stored_among(self, partitions: Iterable[object]) -> list[str]:
+        return sorted(set(self.partitions()).intersection(map(str, partitions)))
 
     def _folder_fields(self) -> list[StructField]:
         partitioning = self.spec.partitioning
         return [StructField(partitioning.name, partitioning.data_type)] if partitioning else []
 
-    def _partition_folder(self, partition: object) -> str:
+    def _partition_folder(self, partition: str) -> str:
         return join_path(self.path, f"{self.spec.partitioning.name}={partition}")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan(list(folders)).to(self.spec.schema)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         declared = self.spec.schema
         schema = StructType([*declared, *(f for f in self._folder_fields() if f.name not in declared.names)])
-        present = [folder for folder in folders if self._files.exists(folder)]
-        if not present:
-            return self.spark.sql("SELECT 1 WHERE false").select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            )
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        if not folders:
+            return self.spark.range(0).limit(0).drop("id").to(schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
+        if missing := sorted(set(self.spec.schema.names) - set(rows.columns)):
+            raise SchemaMismatch(f"The rows for {self.spec.name} lack {', '.join(missing)}")
+        return rows.to(self.spec.schema)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         partitioning = self.spec.partitioning
@@ -94,11 +111,12 @@ class _ParquetTable:
         rows = self._with_partition(self._typed(rows))
         return rows.hint("rebalance", partitioning.name) if partitioning else rows
 
-    def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
+        """With ``partitions="dynamic"``, overwriting spares the folders that get no new rows."""
         folders = [field.name for field in self._folder_fields()]
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        return rows.write.partitionBy(*folders).option("partitionOverwriteMode", overwrite)
+        rows.write.partitionBy(*folders).option("partitionOverwriteMode", partitions).parquet(self.path, mode)
 
 
 class Table(_ParquetTable):
@@ -107,12 +125,13 @@ class Table(_ParquetTable):
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or from ``rows``. An existing table is left alone."""
         if not self.exists():
-            content = self._balanced(self.read() if rows is None else rows)
-            self._writer(content).mode("ignore").parquet(self.path)
+            self._write(self._scan([]) if rows is None else self._balanced(rows), "overwrite")
+            logger.info("Created %s", self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
-        self._writer(self._balanced(rows)).mode("overwrite").parquet(self.path)
+        self._write(self._balanced(rows), "overwrite")
+        logger.info("Replaced %s", self.path)
 
     def replace_clustered(self, rows: DataFrame) -> None:
         """:meth:`replace`, giving the files of a partition separate ranges of the sort columns.
@@ -121,14 +140,14 @@ class Table(_ParquetTable):
         the rows is still spread over many tasks.
         """
         order = [*(field.name for field in self._folder_fields()), *self.spec.sort_by, *self.spec.keys]
-        ranged = self._with_partition(self._typed(rows)).repartitionByRange(*order)
-        self._writer(ranged).mode("overwrite").parquet(self.path)
+        self._write(self._with_partition(self._typed(rows)).repartitionByRange(*order), "overwrite")
+        logger.info("Replaced %s", self.path)
 
     def append(self, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> None:
         """Add rows. Columns that they lack take their value from ``defaults``, or else null."""
-        omitted = [name for name in self.spec.schema.names if name not in rows.columns]
-        complete = rows.withColumns({name: (defaults or {}).get(name, F.lit(None)) for name in omitted})
-        self._writer(self._balanced(complete)).mode("append").parquet(self.path)
+        omitted = {name: value for name, value in (defaults or {}).items() if name not in rows.columns}
+        self._write(self._balanced(rows.withColumns(omitted).to(self.spec.schema)), "append")
+        logger.info("Appended to %s", self.path)
 
     def upsert(self, rows: DataFrame, update_columns: Collection[str] | None = None) -> None:
         """Insert rows with new keys, update those with stored keys and keep all others.
@@ -137,16 +156,17 @@ class Table(_ParquetTable):
         partitions that hold an inserted or updated row are rewritten. Null or repeated keys raise
         :class:`KeyViolation` before anything changes.
         """
-        changing = self._changing_columns(update_columns)
+        keys, changing = self.spec.keys, self._changing_columns(update_columns)
         with temporary_table(self._typed(rows)) as updates:
-            require_valid_keys(updates, self.spec.keys, self.spec.name)
+            require_valid_keys(updates, keys, self.spec.name)
             if self.spec.partitioning is None:
-                with temporary_table(merge(self.read(), updates, self.spec.keys, changing)) as merged:
-                    self.replace(merged)
+                with temporary_table(merge(self.read(), updates, keys, changing)) as merged:
+                    self._write(merged, "overwrite")
             else:
-                stored = self.read(self._touched_partitions(updates))
-                merged = self._balanced(merge(stored, updates, self.spec.keys, changing))
-                self._writer(merged, overwrite="dynamic").mode("overwrite").parquet(self.path)
+                touched = self._touched_partitions(updates)
+                merged = merge(self.read(touched), updates, keys, changing) if touched else updates
+                self._write(self._balanced(merged), "overwrite", partitions="dynamic")
+        logger.info("Upserted into %s", self.path)
 
     def _changing_columns(self, update_columns: Collection[str] | None) -> list[str]:
         spec = self.spec
@@ -160,14 +180,17 @@ class Table(_ParquetTable):
             raise ValueError(f"{spec.partitioning.source} decides a row's partition and cannot be updated")
         return changing
 
-    def _touched_partitions(self, updates: DataFrame) -> list[object]:
+    def _touched_partitions(self, updates: DataFrame) -> list[str]:
+        """The stored partitions in which the updates insert or change a row."""
+        if not self.partitions():
+            return []
         partitioning, keys = self.spec.partitioning, list(self.spec.keys)
         touched = updates.select(partitioning.value())
         if partitioning.source not in keys:
             # The key does not tell where a stored row lies, so it has to be looked up.
             matched = self.read_with_partitions().join(updates, keys, "left_semi")
             touched = touched.union(matched.select(partitioning.name))
-        return [partition for (partition,) in touched.distinct().collect()]
+        return self._stored_among(partition for (partition,) in touched.distinct().collect())
 
 
 class BatchLog(_ParquetTable):
@@ -178,23 +201,17 @@ class BatchLog(_ParquetTable):
     """
 
     def append(self, rows: DataFrame, batch_id: int | str) -> None:
-        batch_folder(batch_id)
+        folder = batch_folder(batch_id)
         labelled = self._balanced(rows).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-        self._writer(labelled, overwrite="dynamic").mode("overwrite").parquet(self.path)
-
-    def partitions(self) -> list[str]:
-        """The values of the stored partitions, as text."""
-        prefix = f"{self.spec.partitioning.name}="
-        names = self._files.names_in(self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        self._write(labelled, "overwrite", partitions="dynamic")
+        logger.info("Stored %s in %s", folder, self.path)
 
     def partitions_of(self, batch_id: int | str) -> list[str]:
         """The partitions in which a batch has rows."""
         return [value for value in self.partitions() if self._files.exists(self._folder(value, batch_id))]
 
     def read_batch(self, batch_id: int | str) -> DataFrame:
-        folders = (self._folder(partition, batch_id) for partition in self.partitions())
-        return self._scan(folders).select(*self.spec.schema.names)
+        return self._read_folders(self._folder(value, batch_id) for value in self.partitions_of(batch_id))
 
     def history_of(self, batch_id: int | str, key: str) -> DataFrame:
         """The rows of all batches that share a ``key`` with this one. The key must decide the partition."""

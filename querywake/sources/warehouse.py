@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from querywake.sources.filesystem import join_path
-from querywake.sources.inputs import Tables, read_tables
+from querywake.sources.inputs import Tables, read_tables, table_path
 from querywake.sources.layout import TableSpec
 from querywake.sources.tables import BatchLog, Table, batch_folder
 from querywake.sources.views import StoredView
@@ -19,7 +19,7 @@ class Warehouse:
     root: str
 
     def table_path(self, name: str) -> str:
-        return join_path(self.root, f"{name}.parquet")
+        return table_path(self.root, name)
 
     def progress_path(self, job: str) -> str:
         """Where a job records how far it has read. It lives and dies with the tables that it describes."""
@@ -49,4 +49,4 @@ class Warehouse:
         return self.spark.read.parquet(self._quarantine_path(name))
 
     def _quarantine_path(self, name: str) -> str:
-        return join_path(self.root, "quarantine", f"{name}.parquet")
+        return table_path(join_path(self.root, "quarantine"), name)

@@ -42,7 +42,7 @@ def start(
 def apply_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
     """File the batch, and attribute again every query that it holds or holds a click of."""
     log = warehouse.batch_log(EVENTS)
-    log.append(events, batch_id)
+    log.append(events.distinct(), batch_id)
     history = log.history_of(batch_id, "query_id")
     is_click = F.col("click_id").isNotNull()
     attributed = attribute_clicks(history.filter(~is_click), history.filter(is_click))

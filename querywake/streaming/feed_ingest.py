@@ -36,5 +36,5 @@ def apply_batch(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
     judged = judge_required(feed, "query_id")
     warehouse.quarantine(LATEST_QUERIES.name, rejected_rows(judged), batch_id)
     events = warehouse.batch_log(EVENTS)
-    events.append(valid_rows(judged), batch_id)
+    events.append(valid_rows(judged).distinct(), batch_id)
     warehouse.table(LATEST_QUERIES).upsert(query_versions(events.history_of(batch_id, "query_id")))

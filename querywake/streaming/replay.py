@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from querywake.sources.filesystem import FileSystem, join_path
+from querywake.sources.filesystem import FileSystem
 from querywake.sources.warehouse import Warehouse
-from querywake.streaming.runner import read_inbox
-
-
-def inbox_folder(warehouse: Warehouse, table: str) -> str:
-    return join_path(warehouse.root, "inbox", table)
+from querywake.streaming.runner import inbox_folder, read_inbox
 
 
 def split_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from querywake.schemas import INPUT_SCHEMAS
+from querywake.sources.filesystem import join_path
 from querywake.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this size rather than all at once.
 MAX_BATCH_BYTES = 64 * 1024**3
 
 
+def inbox_folder(warehouse: Warehouse, table: str) -> str:
+    """Where producers drop a table's new files, each complete and under a name of its own."""
+    return join_path(warehouse.root, "inbox", table)
+
+
 def read_inbox(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)

@@ -1,7 +1,8 @@
 """Comparing results with expected rows and with SQL run by DuckDB."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,6 +54,13 @@ def data_files(folder):
     return sorted(Path(folder).rglob("part-*.parquet"))
 
 
+def plan_of(result):
+    """The physical plan as text, before running it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def executed_plan(result):
     """The physical plan as text, after running it so that adaptive changes show."""
     result.collect()

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "querywake-tests",
         {
-            "spark.master": "local[*]",
+            # A task that fails gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.buffer.pageSize": "1m",

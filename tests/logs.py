@@ -128,7 +128,9 @@ HAND_LOG = {
         _hand_query(105, 14, 4, "red shoes", "10 09:00:15", 91),
     ],
     "search_results": [
-        result(10 * query_id + rank, query_id, rank=rank) for query_id in (100, 101, 103, 104, 105) for rank in (1, 2, 3)
+        result(10 * query_id + rank, query_id, rank=rank)
+        for query_id in (100, 101, 103, 104, 105)
+        for rank in (1, 2, 3)
     ],
     "click_events": [
         click(1, 100, result_id=1001, dwell_time_ms=4_999),

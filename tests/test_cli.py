@@ -7,7 +7,7 @@ import pytest
 
 from querywake.cli import main
 from querywake.plans import specs
-from querywake.streaming.replay import inbox_folder
+from querywake.streaming.runner import inbox_folder
 from querywake.streaming.top_queries import LEADERBOARD
 from tests.compare import assert_same_rows
 from tests.logs import HAND_LOG, arrow_table, event, write_log
@@ -21,7 +21,7 @@ def source(tmp_path):
 
 
 def test_list_describes_the_named_queries(capsys):
-    assert main(["list"]) == 0
+    assert main(["list-queries"]) == 0
     assert "ctr_by_query" in capsys.readouterr().out
 
 
@@ -50,3 +50,30 @@ def test_stream_catches_up_with_its_inbox_and_stops(spark, warehouse):
     pq.write_table(arrow_table("queries", HAND_LOG["queries"]), inbox / "delivery.parquet")
     assert main(["stream", "top-queries", f"--warehouse={warehouse.root}"], spark) == 0
     assert warehouse.table(LEADERBOARD).read().count() == 6
+
+
+def test_query_keeps_what_it_stores_and_explains_its_plan(spark, source, warehouse, capsys):
+    options = [f"--source={source}", f"--keep-in={warehouse.root}", "--explain"]
+    assert main(["query", "clean_sessions", *options], spark) == 0
+    assert "Physical Plan" in capsys.readouterr().out
+    assert warehouse.table(specs.CLEAN_SESSIONS).read().count() == 5
+
+
+def test_sql_reads_the_tables_of_a_folder_by_name(spark, source, tmp_path):
+    saved = str(tmp_path / "result")
+    statement = "SELECT device_type, count(*) AS searches FROM Queries JOIN users USING (user_id) GROUP BY 1"
+    assert main(["sql", statement, f"--source={source}", f"--save-to={saved}"], spark) == 0
+    assert_same_rows(spark.read.parquet(saved), [("desktop", 4), ("mobile", 2)])
+
+
+def test_check_fails_only_on_a_log_with_violations(spark, source, awkward_folder, capsys):
+    assert main(["check", f"--source={source}"], spark) == 0
+    assert main(["check", f"--source={awkward_folder}"], spark) == 1
+    assert "queries.session_id.foreign_key" in capsys.readouterr().out
+
+
+def test_jobs_read_a_bucketed_copy_from_the_catalog(spark, source, warehouse, tmp_path):
+    for _ in range(2):
+        assert main(["bucket", f"--source={source}", f"--warehouse={warehouse.root}", "--database=by_id"], spark) == 0
+    assert main(["export", "--source=by_id", "--format=catalog", f"--output={tmp_path}/files", AS_OF], spark) == 0
+    assert (tmp_path / "files" / "data_kpis.csv").read_text().splitlines()[1] == "9,100.0,11.1,25.0"

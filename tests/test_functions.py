@@ -44,7 +44,8 @@ def test_percent_is_exact_for_all_small_counts(spark):
 def test_ratio_rounds_half_away_from_zero(spark, pairs, places):
     numerators, divisors = zip(*pairs, (-1, 2), (1, 0), strict=True)
     found = evaluate(spark, arithmetic.ratio("n", "d", places), n=numerators, d=divisors)
-    expected = [round_half_away(Fraction(n, d), places) if d else None for n, d in zip(numerators, divisors, strict=True)]
+    fractions = zip(numerators, divisors, strict=True)
+    expected = [round_half_away(Fraction(n, d), places) if d else None for n, d in fractions]
     assert found == expected
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from querywake import Warehouse, read_tables
+from querywake import read_tables
 from querywake.catalog import sql_definitions
 from querywake.catalog.defaults import AS_OF, RUN_DATE
 from querywake.operators.generic.shapes import with_plain_types
@@ -18,7 +18,21 @@ from querywake.plans.reports import store_reports
 from querywake.plans.run_log import log_run
 from querywake.schemas import SchemaMismatch
 from tests.compare import assert_matches_sql, assert_same_rows, data_files, rows_of
-from tests.logs import HAND_LOG, HAND_LOG_AS_OF, NOON, at, click, event, frame, log_of, query, result, session, user
+from tests.logs import (
+    HAND_LOG,
+    HAND_LOG_AS_OF,
+    NOON,
+    at,
+    click,
+    event,
+    frame,
+    log_of,
+    query,
+    result,
+    session,
+    user,
+    write_log,
+)
 
 SQL = sql_definitions()
 
@@ -51,6 +65,13 @@ def test_bad_input_stops_the_flow_before_anything_changes(spark, warehouse):
     assert sorted(Path(warehouse.root).rglob("*")) == before
 
 
+def test_a_warehouse_cannot_be_loaded_into_itself(spark, warehouse):
+    write_log(warehouse.root, **HAND_LOG)
+    with pytest.raises(ValueError, match="into itself"):
+        load.load_log(read_tables(spark, f"file://{warehouse.root}/").received_before(NOON), warehouse)
+    assert warehouse.as_source().queries.count() == 6
+
+
 def test_interrupted_nightly_job_ends_with_the_right_marts_and_a_true_log(spark, awkward_folder, warehouse):
     def crash_at_last_mart(table):
         if table == specs.DEVICE_BREAKDOWN.name:
@@ -209,6 +230,7 @@ def test_build_uses_cleaned_rows_and_takes_in_corrections(spark, warehouse):
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_built_models_pass_their_own_tests(spark, request, warehouse, tables):
-    outcomes = build.build_and_test(read_tables(spark, request.getfixturevalue(f"{tables}_folder")), warehouse, RUN_DATE)
+    source = read_tables(spark, request.getfixturevalue(f"{tables}_folder"))
+    outcomes = build.build_and_test(source, warehouse, RUN_DATE)
     assert outcomes.filter(F.col("status") == "built").count() == 5
     assert outcomes.filter(F.col("status") == "fail").isEmpty()

@@ -72,7 +72,9 @@ def test_position_decay_recovers_an_exact_curve(spark, clicks_per_rank, fit):
     assert_same_rows(fit_position_decay(log.queries, log.search_results, log.click_events), [(None, *fit)])
 
 
-@pytest.mark.parametrize(("model", "bar"), [(learning.click_probability_model, 0.9), (learning.abandonment_model, 0.98)])
+@pytest.mark.parametrize(
+    ("model", "bar"), [(learning.click_probability_model, 0.9), (learning.abandonment_model, 0.98)]
+)
 def test_probabilities_beat_simple_rates_on_later_rows(spark, sample_folder, model, bar):
     examples = rows_of(run_sql(sample_folder, EXAMPLES[model]))
     training = [(group, outcome) for _, outcome, is_training, group in examples if is_training]
@@ -102,7 +104,8 @@ def test_every_later_row_is_scored_without_peeking_at_its_clicks(spark, tmp_path
 
 @pytest.mark.parametrize("model", [*EXAMPLES, learning.query_category_classifier])
 def test_models_cope_without_training_data(spark, tmp_path, model):
-    ((_, _, prediction),) = rows_of(model(spark, write_log(tmp_path, queries=[query(1)], search_results=[result(1, 1)])))
+    folder = write_log(tmp_path, queries=[query(1)], search_results=[result(1, 1)])
+    ((_, _, prediction),) = rows_of(model(spark, folder))
     assert prediction in QUERY_CATEGORIES or prediction == pytest.approx(0.5)
 
 

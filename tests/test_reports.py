@@ -74,7 +74,7 @@ def test_broken_chains_name_what_the_chain_report_drops(spark):
 
 
 def test_funnel_keeps_empty_sessions_and_leaves_no_abandonment_null(log):
-    funnel = sessions.session_funnel(sessions.session_stats(log.sessions, log.queries, log.click_events))
+    funnel = sessions.session_funnel(log.sessions, log.queries, log.click_events)
     assert report(funnel) == [(0, 1, 1, 100.0, None), (1, 3, 1, 33.33, 0.0), (3, 1, None, None, 70.0)]
 
 

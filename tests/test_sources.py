@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from querywake import read_tables
+from querywake import Tables, read_tables
 from querywake.plans.load import import_log
 from querywake.schemas import INT, LOG_SCHEMAS, STRING, SchemaMismatch, schema_of
 from querywake.sources.csv_files import read_csv, write_csv, write_csv_file
 from querywake.sources.database import Database, database_snapshot, share_snapshot
 from tests.compare import assert_same_rows, rows_of, table_of
-from tests.logs import arrow_table, frame, user
+from tests.logs import HAND_LOG, arrow_table, frame, log_of, user
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
@@ -89,9 +89,12 @@ def test_csv_reader_names_a_missing_file(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def database(spark, awkward_folder):
-    """The awkward log in a Derby database that lives in the memory of the test's own JVM."""
+    return database_of(spark, read_tables(spark, awkward_folder))
+
+
+def database_of(spark, log):
+    """The log in a Derby database that lives in the memory of the test's own JVM."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    log = read_tables(spark, awkward_folder)
     for name in LOG_SCHEMAS:
         rows = log[name].toDF(*(column.upper() for column in log[name].columns))
         narrowed = rows.withColumn(rows.columns[0], rows[0].cast("int"))
@@ -113,6 +116,13 @@ def test_import_copies_every_table_exactly(spark, database, awkward_folder, ware
         assert counts[name] == original[name].count()
 
 
+def test_rows_of_a_database_without_arrival_times_arrive_when_they_happen(spark):
+    log = log_of(spark, **HAND_LOG)
+    with database_snapshot(spark, database_of(spark, Tables(lambda name: log[name].drop("received_at")))) as tables:
+        assert_same_rows(tables.queries, log.queries)
+        assert_same_rows(tables.click_events, log.click_events)
+
+
 def test_nobody_can_write_while_the_snapshot_is_read(spark, database):
     write = "UPDATE users SET first_seen_at = first_seen_at"
     with database_snapshot(spark, database) as tables:

@@ -23,7 +23,8 @@ def suggest(spark, failed, clicked, **options):
     successes = [query(next(ids), text) for text, searches in clicked.items() for _ in range(searches)]
     failures = [query(next(ids), text, result_count=0) for text in failed]
     clicks = [click(search["query_id"], search["query_id"]) for search in successes]
-    return spelling_fixes(frame(spark, "queries", successes + failures), frame(spark, "click_events", clicks), **options)
+    queries = frame(spark, "queries", successes + failures)
+    return spelling_fixes(queries, frame(spark, "click_events", clicks), **options)
 
 
 @pytest.mark.parametrize("block_length", [1, 2, 3, 64])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from querywake.schemas import DATE, INT, STRING, schema_of
+from querywake.schemas import DATE, INT, STRING, SchemaMismatch, schema_of
 from querywake.sources import scratch
 from querywake.sources.filesystem import FileSystem
 from querywake.sources.layout import TableSpec, by_date
@@ -91,6 +91,20 @@ def test_create_if_absent_leaves_an_existing_table(warehouse, things, spec):
     assert_same_rows(table.read(), STORED)
 
 
+def test_a_table_whose_creation_failed_is_still_absent(warehouse, things):
+    table = warehouse.table(FLAT)
+    with pytest.raises(SparkRuntimeException):
+        table.create_if_absent(failing(things(*STORED)))
+    assert not table.exists()
+    table.create_if_absent(things(*STORED))
+    assert_same_rows(table.read(), STORED)
+
+
+def test_rows_that_lack_a_column_are_refused(warehouse, things):
+    with pytest.raises(SchemaMismatch, match="lack size"):
+        warehouse.table(FLAT).replace(things(*STORED).drop("size"))
+
+
 def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, warehouse, things):
     table = warehouse.table(BY_DAY)
     table.replace(things(*STORED))

@@ -22,8 +22,8 @@ from querywake.streaming import (
     user_visits,
     zero_result_monitor,
 )
-from querywake.streaming.replay import inbox_folder, replay, split_by_arrival
-from querywake.streaming.runner import read_inbox
+from querywake.streaming.replay import replay, split_by_arrival
+from querywake.streaming.runner import inbox_folder, read_inbox
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.logs import at, frame, query
 
