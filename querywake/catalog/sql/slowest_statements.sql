@@ -4,7 +4,7 @@ WITH exact AS (
 SELECT statement_id,
        query[:80] AS query_snippet,
        calls,
-       (micros + sign(micros) * 5 * calls) // nullif(10 * calls, 0) / 100 AS avg_ms,
+       (micros + sign(micros) * 5 * calls::HUGEINT) // nullif(10 * calls::HUGEINT, 0) / 100 AS avg_ms,
        ((micros + sign(micros) * 500) // 1000)::DOUBLE AS total_ms,
        rows
 FROM exact

@@ -111,12 +111,12 @@ class _ParquetTable:
         rows = self._with_partition(self._typed(rows))
         return rows.hint("rebalance", partitioning.name) if partitioning else rows
 
-    def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
-        """With ``partitions="dynamic"``, overwriting spares the folders that get no new rows."""
+    def _write(self, rows: DataFrame, mode: str, keep_other_partitions: bool = False) -> None:
         folders = [field.name for field in self._folder_fields()]
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        rows.write.partitionBy(*folders).option("partitionOverwriteMode", partitions).parquet(self.path, mode)
+        overwrite = "DYNAMIC" if keep_other_partitions else "STATIC"
+        rows.write.partitionBy(*folders).option("partitionOverwriteMode", overwrite).parquet(self.path, mode)
 
 
 class Table(_ParquetTable):
@@ -165,7 +165,7 @@ class Table(_ParquetTable):
             else:
                 touched = self._touched_partitions(updates)
                 merged = merge(self.read(touched), updates, keys, changing) if touched else updates
-                self._write(self._balanced(merged), "overwrite", partitions="dynamic")
+                self._write(self._balanced(merged), "overwrite", keep_other_partitions=True)
         logger.info("Upserted into %s", self.path)
 
     def _changing_columns(self, update_columns: Collection[str] | None) -> list[str]:
@@ -203,7 +203,7 @@ class BatchLog(_ParquetTable):
     def append(self, rows: DataFrame, batch_id: int | str) -> None:
         folder = batch_folder(batch_id)
         labelled = self._balanced(rows).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-        self._write(labelled, "overwrite", partitions="dynamic")
+        self._write(labelled, "overwrite", keep_other_partitions=True)
         logger.info("Stored %s in %s", folder, self.path)
 
     def partitions_of(self, batch_id: int | str) -> list[str]:

@@ -1,6 +1,8 @@
 """Every named query against its SQL definition: on the sample tables, on an awkward log and on no rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -32,5 +34,7 @@ def test_query_matches_its_sql(running, request, tables, name):
     assert_matches_sql(running[name, tables].result(), folder, DEFINITIONS[name])
 
 
-def test_every_query_says_what_it_does():
-    assert all(function.__doc__ for function in QUERIES.values())
+def test_documentation_describes_every_query_as_its_docstring_does():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", text, re.MULTILINE))
+    assert documented == {name: function.__doc__.splitlines()[0] for name, function in QUERIES.items()}
