@@ -2,16 +2,12 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from querywake.catalog.defaults import FORECAST_FROM, TRAIN_UNTIL, output_folder
-from querywake.functions.dates import instant
-from querywake.models import categories, engagement, forecast, position_effects
-from querywake.models.propensity import PropensityModel
-from querywake.sources.filesystem import join_path
+from pyspark.sql import DataFrame, SparkSession
+
+from querywake.catalog.defaults import FORECAST_FROM, TRAIN_UNTIL, warehouse_at
+from querywake.models import evaluation, forecast, position_effects
+from querywake.plans.predictions import backtest
 from querywake.sources.inputs import read_tables
-from querywake.sources.scratch import materialize
 
 
 def fit_position_decay(spark: SparkSession, source: str) -> DataFrame:
@@ -30,46 +26,31 @@ def click_probability_model(
     spark: SparkSession, source: str, output: str | None = None, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """Learn and store how likely a shown result is to be clicked, and score the later impressions."""
-    log = read_tables(spark, source)
-    examples = engagement.click_examples(log.queries, log.search_results, log.click_events)
-    return _train_and_score(engagement.CLICK_MODEL, examples, "result_id", output, train_until)
+    return backtest("click", read_tables(spark, source), warehouse_at(spark, output), train_until)
 
 
 def abandonment_model(
     spark: SparkSession, source: str, output: str | None = None, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """Learn and store how likely a search with results is to get no click, and score the later searches."""
-    log = read_tables(spark, source)
-    examples = engagement.abandonment_examples(log.users, log.sessions, log.queries, log.click_events)
-    return _train_and_score(engagement.ABANDONMENT_MODEL, examples, "query_id", output, train_until)
+    return backtest("abandonment", read_tables(spark, source), warehouse_at(spark, output), train_until)
+
+
+def abandonment_calibration(
+    spark: SparkSession, source: str, output: str | None = None, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """How well the abandonment model's probabilities came true on the later searches."""
+    predictions = abandonment_model(spark, source, output, train_until)
+    return evaluation.calibration(predictions, "abandoned", "abandon_probability")
 
 
 def query_category_classifier(
     spark: SparkSession, source: str, output: str | None = None, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """Learn and store the categories of texts, and predict them for later and for unlabelled searches."""
-    queries = read_tables(spark, source).queries
-    folder = join_path(output_folder(spark, output), "models", "query_category")
-    in_training = categories.is_labelled() & _submitted_before(train_until)
-    categories.train_category_model(queries.filter(in_training), folder)
-    predicted = categories.predict_categories(queries.filter(~in_training), folder)
-    return predicted.select("query_id", "query_category", "predicted_category")
+    return backtest("category", read_tables(spark, source), warehouse_at(spark, output), train_until)
 
 
 def term_interest_forecast(spark: SparkSession, source: str, first_day: date = FORECAST_FROM) -> DataFrame:
     """A week's forecast of the interest in every term with four weeks of history, beside the actual values."""
     return forecast.forecast_interest(read_tables(spark, source).term_interest, first_day)
-
-
-def _submitted_before(cutoff: datetime) -> Column:
-    return F.col("submitted_at") < instant(cutoff)
-
-
-def _train_and_score(
-    model: PropensityModel, examples: DataFrame, key: str, output: str | None, train_until: datetime
-) -> DataFrame:
-    folder = join_path(output_folder(examples.sparkSession, output), "models", model.probability)
-    examples = materialize(examples.select(key, "submitted_at", *model.columns))
-    model.train(examples.filter(_submitted_before(train_until)), folder)
-    scored = model.score(examples.filter(~_submitted_before(train_until)), folder)
-    return scored.select(key, model.label, model.probability)

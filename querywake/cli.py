@@ -6,7 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from querywake.plans.incremental import refresh_daily_summary
 from querywake.plans.load import import_log, load_log
 from querywake.plans.marts import backfill_top_queries, refresh_daily_ctr
 from querywake.plans.nightly import nightly_inventory, run_nightly
+from querywake.plans.predictions import PREDICTORS, predict, train_model
 from querywake.plans.reports import store_reports
 from querywake.plans.terms import ingest_top_terms
 from querywake.session import build_session
@@ -65,6 +66,7 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder that holds the stored tables"},
     "--output": {"required": True, "help": "folder to write the files to"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the present, in ISO form and UTC (default: now)"},
+    "--since": {"type": date.fromisoformat, "help": "work only on the searches from this date on"},
     "--until": {"type": datetime.fromisoformat, "help": "take in only rows received before this time"},
     "--batch-id": {"required": True, "help": "name of this delivery; a retry must use the same"},
     "--url": {"required": True, "help": f"JDBC address; the password is read from ${PASSWORD_VARIABLE}"},
@@ -77,6 +79,7 @@ _OPTIONS = {
     "--save-to": {"help": "write the whole result here as Parquet instead of printing its first rows"},
     "--explain": {"action": "store_true", "help": "print the plan of the result instead of its rows"},
     "job": {"choices": _STREAMS},
+    "model": {"choices": PREDICTORS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of the names that list-queries prints"},
     "statement": {"help": "a query in Spark SQL"},
 }
@@ -164,10 +167,10 @@ def bucket(call: Call) -> None:
     bucket_log(call.source, call.warehouse, call.arguments.database, call.arguments.buckets)
 
 
-@command(*_FROM_SOURCE, "--warehouse", "--as-of")
+@command(*_FROM_SOURCE, "--warehouse", "--as-of", "--since")
 def nightly(call: Call) -> DataFrame:
     """Rebuild staging, upsert the three marts and log the run."""
-    run_nightly(call.source, call.warehouse, call.as_of.date())
+    run_nightly(call.source, call.warehouse, call.as_of.date(), since=call.arguments.since)
     return nightly_inventory(call.warehouse)
 
 
@@ -219,6 +222,18 @@ def export(call: Call) -> DataFrame:
     return export_manifest(call.spark, call.arguments.output)
 
 
+@command("model", *_FROM_SOURCE, "--warehouse", "--since", "--as-of")
+def train(call: Call) -> None:
+    """Learn a model from the searches up to the present, and store it."""
+    train_model(call.arguments.model, call.source, call.warehouse, call.as_of, call.arguments.since)
+
+
+@command("model", *_FROM_SOURCE, "--warehouse", "--since", "--save-to")
+def score(call: Call) -> DataFrame:
+    """Apply a stored model to the log."""
+    return predict(call.arguments.model, call.source, call.warehouse, call.arguments.since)
+
+
 @command("job", "--warehouse", "--interval")
 def stream(call: Call) -> None:
     """Run a streaming job on the Parquet files that appear in <warehouse>/inbox/<table>."""

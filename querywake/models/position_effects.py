@@ -73,7 +73,8 @@ def _click_histories(queries: DataFrame, results: DataFrame, clicks: DataFrame)
     """One row per distinct click history and rank, with the number of text and page ``pairs`` that have it.
 
     Pairs that were shown and clicked equally often at each rank get the same attractiveness. Most were
-    shown once or twice, so the iterations run on a small fraction of the pairs.
+    shown once or twice, so the iterations run on a small fraction of the pairs. A history has one entry per
+    rank, however often its pair was shown.
     """
     pair = ["query_text_normalized", "url"]
     texts = queries.select("query_id", "query_text_normalized")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from querywake.functions.arithmetic import percent, ratio
 from querywake.functions.columns import ColumnOrName, first_match
-from querywake.functions.dates import in_last_days, micros_between, utc_date
+from querywake.functions.dates import micros_between, utc_date
 from querywake.functions.outcomes import found_results
 from querywake.operators.clicks import distinct_clicks, with_clicked
 from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.statistics import median_of_counts
+from querywake.operators.periods import last_days
 from querywake.sources.scratch import materialize
 
 # Where the bands of response time begin, each twice as slow as the one before.
@@ -34,8 +35,7 @@ def recent_ctr(
     queries: DataFrame, clicks: DataFrame, as_of: datetime, days: int = 30, until: datetime | None = None
 ) -> DataFrame:
     """:func:`ctr_by_query` over the last ``days`` days, including texts that were searched only once."""
-    recent = queries.filter(in_last_days("submitted_at", as_of, days, until))
-    return ctr_by_query(recent, clicks, min_queries=1)
+    return ctr_by_query(last_days(queries, as_of, days, until), clicks, min_queries=1)
 
 
 def daily_ctr(queries: DataFrame, clicks: DataFrame) -> DataFrame:

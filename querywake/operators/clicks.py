@@ -15,28 +15,12 @@ from querywake.operators.generic.joins import lookup
 # How long after a search a click is still credited to it.
 ATTRIBUTION_WINDOW = timedelta(minutes=30)
 
-# The most query ids that are ever sent to every executor.
-MAX_BROADCAST_IDS = 500_000
-
 
 def distinct_clicks(clicks: DataFrame) -> DataFrame:
     """Each click once. Redeliveries are exact copies, so any of them can stand for the click."""
     return clicks.dropDuplicates(["click_id"])
 
 
-def narrow_clicks(clicks: DataFrame, queries: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Keep all clicks on ``queries``, and drop as many of the others as is possible without a shuffle.
-
-    That spares a job on one day or one batch from rolling up every click. The queries are counted now: up to
-    ``max_broadcast`` ids are broadcast, and beyond that only their range is used, which lets the scan skip old
-    files where ids grow with time.
-    """
-    ids = queries.select("query_id")
-    count, least, greatest = ids.agg(F.count("*"), F.min("query_id"), F.max("query_id")).first()
-    in_range = clicks.filter(F.col("query_id").between(F.lit(least), F.lit(greatest)))
-    return in_range.join(F.broadcast(ids), "query_id", "left_semi") if count <= max_broadcast else in_range
-
-
 def clicks_per_query(clicks: DataFrame) -> DataFrame:
     """Per clicked query: its distinct clicks, and the mean and the longest of their non-null dwell times."""
     return (

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querywake.functions.arithmetic import percent
-from querywake.functions.dates import in_last_days
 from querywake.functions.outcomes import DASHBOARD_DWELL_LABELS, found_nothing, found_results
 from querywake.operators.clicks import clicks_per_dwell_bucket, with_click_count, with_clicked
 from querywake.operators.generic.joins import lookup
+from querywake.operators.periods import last_days
 from querywake.operators.positions import position_bias
 from querywake.operators.sessions import session_depths
 from querywake.operators.volume import daily_volume
@@ -45,7 +45,7 @@ def top_queries(queries: DataFrame, clicks: DataFrame, k: int = 10) -> DataFrame
 def daily(queries: DataFrame, as_of: datetime, days: int = 30, until: datetime | None = None) -> DataFrame:
     """Volume and zero-result percentage for each of the last ``days`` days, oldest first."""
     return (
-        daily_volume(queries.filter(in_last_days("submitted_at", as_of, days, until)))
+        daily_volume(last_days(queries, as_of, days, until))
         .select(
             F.col("query_date").alias("day"),
             F.col("total_queries").alias("queries"),

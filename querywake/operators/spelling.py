@@ -5,6 +5,8 @@ character from the longer gives the shorter, and by one replaced character exact
 position from both gives the same remainder. Both are equi-joins on remainders, so no candidate is missed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,24 +16,24 @@ from querywake.operators.generic.joins import lookup
 from querywake.sources.scratch import materialize
 
 # Spelling out every remainder of a long passage would take quadratic space. Only the block of characters
-# around the edit is spelled out; the text before and after it is represented by a digest.
-BLOCK_LENGTH = 64
+# around the edit is spelled out; the text before and after it is represented by a digest. Cutting in two
+# steps keeps the work on those digests small too.
+BLOCK_LENGTHS = (4096, 64)
 
 
 def spelling_fixes(
-    queries: DataFrame, clicks: DataFrame, min_clicked: int = 2, block_length: int = BLOCK_LENGTH
+    queries: DataFrame, clicks: DataFrame, min_clicked: int = 2, block_lengths: Sequence[int] = BLOCK_LENGTHS
 ) -> DataFrame:
     """For each text that has returned nothing, the most clicked text one edit away, if there is any.
 
     Candidates need ``min_clicked`` clicked searches; ties go to the least text. Stores the counts per text.
     """
     texts = materialize(_texts_by_merit(queries, clicks, min_clicked))
-    blocks = _blocks(texts, block_length)
-    remainders = _remainders(blocks)
+    remainders = _remainders(_blocks(texts, block_lengths))
 
     matches = (
         _replacement_matches(remainders)
-        .unionByName(_insertion_matches(blocks, remainders, block_length))
+        .unionByName(_insertion_matches(remainders, _blocks(texts, block_lengths, lacking=1)))
         .groupBy("text_id")
         .agg(F.min("best_id").alias("best_id"), F.sum("candidates").alias("candidates"))
     )
@@ -60,35 +62,37 @@ def _texts_by_merit(queries: DataFrame, clicks: DataFrame, min_clicked: int) ->
     )
 
 
-def _blocks(texts: DataFrame, block_length: int) -> DataFrame:
-    """Cut each text into blocks, each with the digest of its ``context``.
+def _blocks(texts: DataFrame, block_lengths: Sequence[int], lacking: int = 0) -> DataFrame:
+    """Cut each text into blocks, and those into smaller ones. A block's ``context`` is a digest of all around it.
 
-    A block that loses a character is one shorter, so ``short_context`` is the context of the block without
-    its last character: the form in which this whole text would appear as a longer text's remainder.
+    With ``lacking=1`` each block is one character short: the form in which the text would appear as a remainder of a
+    longer text, whose block at that place has lost a character.
     """
-    text, start = F.col("text"), F.col("start")
-
-    def context(length: int) -> Column:
-        before, after = F.left(text, start), F.substr(text, start + length + 1)
-        digest = F.unhex(F.sha2(F.concat_ws(":", start, F.concat(before, after)), 256))
-        return F.when((start == 0) & (F.length(text) <= length), F.lit(b"")).otherwise(digest)
-
-    starts = F.sequence(F.lit(0), F.length(text), F.lit(block_length))
-    return texts.withColumn("start", F.explode(starts)).select(
-        "text_id",
-        "has_failed",
-        "is_candidate",
-        F.substring(text, start + 1, block_length).alias("block"),
-        F.when(start > 0, F.substring(text, start, 1)).alias("character_before"),
-        context(block_length).alias("context"),
-        context(block_length - 1).alias("short_context"),
-    )
+    block, start = F.col("block"), F.col("start")
+    blocks = texts.withColumns({"block": F.col("text"), "context": F.lit(b""), "character_before": F.lit(None)})
+    for step in block_lengths:
+        length = step - lacking
+        around = F.concat(F.left(block, start), F.substr(block, start + length + 1))
+        digest = F.unhex(F.sha2(F.concat_ws(":", F.hex("context"), F.lit(step), start, around), 256))
+        is_whole = (start == 0) & (F.length(block) <= length)
+        blocks = blocks.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(block), F.lit(step)))).withColumns(
+            {
+                "block": F.substring(block, start + 1, length),
+                "context": F.when(is_whole, F.col("context")).otherwise(digest),
+                "character_before": _character_before(start + 1),
+            }
+        )
+    return blocks
+
+
+def _character_before(offset: Column) -> Column:
+    """The character that precedes the one at ``offset`` of the block, counting from 1; null at the start of a text."""
+    return F.when(offset > 1, F.substring("block", offset - 1, 1)).otherwise(F.col("character_before"))
 
 
 def _remainders(blocks: DataFrame) -> DataFrame:
     """One row per character of each text, with the ``remainder`` of its block after deleting it."""
     block, offset = F.col("block"), F.col("offset")
-    previous = F.when(offset > 1, F.substring(block, offset - 1, 1)).otherwise(F.col("character_before"))
     return (
         blocks.filter(block != "")
         .withColumn("offset", F.explode(F.sequence(F.lit(1), F.length(block))))
@@ -99,7 +103,7 @@ def _remainders(blocks: DataFrame) -> DataFrame:
             "context",
             "offset",
             F.concat(F.left(block, offset - 1), F.substr(block, offset + 1)).alias("remainder"),
-            F.substring(block, offset, 1).eqNullSafe(previous).alias("repeats_previous"),
+            F.substring(block, offset, 1).eqNullSafe(_character_before(offset)).alias("repeats_previous"),
         )
     )
 
@@ -123,16 +127,12 @@ def _replacement_matches(remainders: DataFrame) -> DataFrame:
     )
 
 
-def _insertion_matches(blocks: DataFrame, remainders: DataFrame, block_length: int) -> DataFrame:
+def _insertion_matches(remainders: DataFrame, short_blocks: DataFrame) -> DataFrame:
     """One row per failed text and candidate that is one character longer or shorter."""
     role = F.struct("text_id", "has_failed", "is_candidate")
     # Deleting any letter of a run such as "ll" gives the same text, so only the run's first is used.
     longer = remainders.filter(~F.col("repeats_previous")).select("context", "remainder", role.alias("longer"))
-    shorter = blocks.select(
-        F.col("short_context").alias("context"),
-        F.left("block", F.lit(block_length - 1)).alias("remainder"),
-        role.alias("shorter"),
-    )
+    shorter = short_blocks.select("context", F.col("block").alias("remainder"), role.alias("shorter"))
     both_ways = F.array(
         F.struct(F.col("longer").alias("typed"), F.col("shorter").alias("meant")),
         F.struct(F.col("shorter").alias("typed"), F.col("longer").alias("meant")),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querywake.functions.arithmetic import ratio, safe_divide, whole_divide
-from querywake.functions.dates import in_last_days, utc_date, utc_hour, utc_week
+from querywake.functions.dates import utc_date, utc_hour, utc_week
 from querywake.functions.outcomes import found_nothing
 from querywake.operators.generic.ranking import top_per_group, top_ranked
 from querywake.operators.generic.series import fill_missing_days, rolling_metric
 from querywake.operators.generic.statistics import profile_groups
+from querywake.operators.periods import last_days
 from querywake.sources.scratch import materialize
 
 
@@ -26,7 +27,7 @@ def top_queries(
 ) -> DataFrame:
     """The ``k`` most searched texts of the last ``days`` days, with their mean result count and latency."""
     per_text = (
-        queries.filter(in_last_days("submitted_at", as_of, days, until))
+        last_days(queries, as_of, days, until)
         .groupBy(F.col("query_text_normalized").alias("query"))
         .agg(
             F.count("*").alias("search_volume"),

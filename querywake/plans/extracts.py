@@ -41,16 +41,22 @@ def query_partitions(warehouse: Warehouse) -> DataFrame:
 
 
 def store_ctr_extract(queries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store and return what click-rate reports need of the searches that had results."""
-    columns = ["submitted_at", "result_count", "query_text_normalized", "query_id"]
-    return _store_newest_first(queries.filter(found_results()), columns, warehouse.table_path("ctr_extract"))
+    """Store and return what click-rate reports need of the searches that had results, newest first in each file.
+
+    The log lies roughly in order of time already, so a filter on recent rows can skip most files without a shuffle.
+    """
+    answered = queries.filter(found_results())
+    extract = answered.select("submitted_at", "result_count", "query_text_normalized", "query_id")
+    return _store(extract.sortWithinPartitions(F.desc("submitted_at")), warehouse.table_path("ctr_extract"))
 
 
 def store_zero_result_extract(queries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store and return the monitoring feed of searches that returned nothing."""
-    columns = ["submitted_at", "session_id", "user_id"]
-    path = warehouse.table_path("zero_result_extract")
-    return _store_newest_first(queries.filter(found_nothing()), columns, path)
+    """Store and return the monitoring feed of searches that returned nothing, newest first.
+
+    These are few, so a full sort gathers them into few files. The id spreads the rows of a stuck clock over many tasks.
+    """
+    failed = queries.filter(found_nothing()).orderBy(F.desc("submitted_at"), F.desc("query_id"))
+    return _store(failed.select("submitted_at", "session_id", "user_id"), warehouse.table_path("zero_result_extract"))
 
 
 def export_queries_csv(queries: DataFrame, folder: str) -> DataFrame:
@@ -60,11 +66,6 @@ def export_queries_csv(queries: DataFrame, folder: str) -> DataFrame:
     return read_csv(queries.sparkSession, folder, exported.schema)
 
 
-def _store_newest_first(queries: DataFrame, columns: list[str], path: str) -> DataFrame:
-    """Each file covers its own stretch of time, so a filter on recent rows skips nearly all of them.
-
-    Sorting by id as well spreads the rows of a stuck clock over many tasks.
-    """
-    extract = queries.orderBy(F.desc("submitted_at"), F.desc("query_id")).select(*columns)
+def _store(extract: DataFrame, path: str) -> DataFrame:
     extract.write.mode("overwrite").parquet(path)
-    return queries.sparkSession.read.schema(extract.schema).parquet(path)
+    return extract.sparkSession.read.schema(extract.schema).parquet(path)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querywake.functions.dates import DAY, as_utc, instant, utc_date
-from querywake.operators.clicks import with_clicked
+from querywake.operators.generic.joins import narrow
 from querywake.operators.marts import daily_summary
+from querywake.operators.periods import submitted_between
 from querywake.plans import marts, specs
 from querywake.sources.filesystem import FileSystem
 from querywake.sources.inputs import Tables
@@ -63,7 +64,10 @@ def _after_last_arrival(log: Tables) -> datetime | None:
 def _affected_dates(log: Tables, since: datetime) -> list[date]:
     """The dates of the staged queries that are new or have a new click."""
     is_new = F.col("received_at") >= instant(since)
-    affected = with_clicked(log.queries, log.click_events.filter(is_new), "query_id").filter(is_new | F.col("clicked"))
+    new_clicks = log.click_events.filter(is_new)
+    older = narrow(log.queries.filter(~is_new), new_clicks, "query_id")
+    clicked_again = older.join(new_clicks.select("query_id").distinct(), "query_id")
+    affected = log.queries.filter(is_new).unionByName(clicked_again)
     return _dates_in(marts.stage(log.replacing(queries=affected)), "query_date")
 
 
@@ -75,6 +79,4 @@ def _submitted_on(queries: DataFrame, dates: list[date]) -> DataFrame:
     if not dates:
         return queries.limit(0)
     # The plain range lets the scan skip data; the list of dates then decides.
-    submitted = F.col("submitted_at")
-    in_range = (submitted >= instant(dates[0])) & (submitted < instant(dates[-1] + DAY))
-    return queries.filter(in_range & utc_date(submitted).isin(dates))
+    return submitted_between(queries, dates[0], dates[-1] + DAY).filter(utc_date("submitted_at").isin(dates))

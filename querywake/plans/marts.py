@@ -3,13 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from querywake.functions.dates import DAY, instant
+from querywake.functions.dates import DAY
 from querywake.operators import marts
 from querywake.operators.cleaning import judge_required, rejected_rows, valid_rows
 from querywake.operators.click_through import daily_ctr
-from querywake.operators.clicks import narrow_clicks
+from querywake.operators.generic.joins import narrow
+from querywake.operators.periods import submitted_between
 from querywake.operators.sketches import daily_user_sketches
 from querywake.plans import specs
 from querywake.sources.inputs import Tables
@@ -24,19 +24,22 @@ def stage(log: Tables) -> DataFrame:
 
 def stage_some(log: Tables, queries: DataFrame) -> DataFrame:
     """The staging rows of a small part of the queries, such as one day or one batch."""
-    return stage(log.replacing(queries=queries, click_events=narrow_clicks(log.click_events, queries)))
+    clicks, sessions = narrow(log.click_events, queries, "query_id"), narrow(log.sessions, queries, "session_id")
+    return marts.stage_query_events(queries, sessions, log.users, clicks)
 
 
 def stage_last_week(log: Tables, run_date: date) -> DataFrame:
     """The staging rows that the top queries of ``run_date`` need. Older queries are not even scanned."""
-    window_start = instant(run_date - marts.TOP_QUERIES_DAYS * DAY)
-    return stage_some(log, log.queries.filter(F.col("submitted_at") >= window_start))
+    return stage_some(log, submitted_between(log.queries, run_date - marts.TOP_QUERIES_DAYS * DAY))
 
 
-def rebuild_staging(log: Tables, warehouse: Warehouse) -> DataFrame:
-    """Replace the staging table, so that it holds new and late rows too, and return it."""
+def rebuild_staging(log: Tables, warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    """Replace the staging table, or only its dates from ``since`` on, and return the whole table."""
     table = warehouse.table(specs.STAGED_QUERIES)
-    table.replace(stage(log))
+    if since is None:
+        table.replace(stage(log))
+    else:
+        table.replace_partitions(stage_some(log, submitted_between(log.queries, since)))
     return table.read()
 
 

@@ -19,7 +19,7 @@ QUERIES = TableSpec(
     "queries",
     schemas.QUERIES,
     keys=("query_id",),
-    partitioning=by_day_of_time("submitted_at", "query_date"),
+    partitioning=by_day_of_time("submitted_at", schemas.DATE_PARTITION),
     sort_by=("query_text_normalized",),
 )
 

@@ -72,6 +72,9 @@ QUERIES = schema_of(
     received_at=TIMESTAMP,
 )
 
+# The column by which stored queries are partitioned: the date of ``submitted_at``.
+DATE_PARTITION = "query_date"
+
 SEARCH_RESULTS = schema_of(
     result_id=LONG,
     query_id=LONG,

@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from querywake.functions.dates import instant
-from querywake.schemas import INPUT_SCHEMAS, verify_schema
+from querywake.schemas import DATE, DATE_PARTITION, INPUT_SCHEMAS, verify_schema
 from querywake.sources.csv_files import read_csv
 from querywake.sources.filesystem import join_path
 from querywake.sources.scratch import materialize
@@ -99,7 +100,7 @@ def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet",
         path, declared = table_path(folder, name, file_format), INPUT_SCHEMAS[name]
         if verify:
             verify_schema(name, spark.read.load(path, file_format).schema)
-        return spark.read.load(path, file_format, declared).to(declared)
+        return _declared_columns(name, spark.read.load(path, file_format, declared))
 
     def open_text(name: str) -> DataFrame:
         path, declared = table_path(folder, name, file_format), INPUT_SCHEMAS[name]
@@ -118,6 +119,12 @@ def catalog_tables(spark: SparkSession, database: str) -> Tables:
     def open_table(name: str) -> DataFrame:
         rows = spark.table(f"{database}.{name}")
         verify_schema(name, rows.schema)
-        return rows.to(INPUT_SCHEMAS[name])
+        return _declared_columns(name, rows)
 
     return Tables(open_table)
+
+
+def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
+    """Drop any further columns, except for a date partition of the queries, which time filters can prune on."""
+    pruning = [f for f in rows.schema if name == "queries" and f.name == DATE_PARTITION and f.dataType == DATE]
+    return rows.to(StructType([*INPUT_SCHEMAS[name], *pruning]))

@@ -133,6 +133,11 @@ class Table(_ParquetTable):
         self._write(self._balanced(rows), "overwrite")
         logger.info("Replaced %s", self.path)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall in, and keep the others."""
+        self._write(self._balanced(rows), "overwrite", keep_other_partitions=True)
+        logger.info("Replaced partitions of %s", self.path)
+
     def replace_clustered(self, rows: DataFrame) -> None:
         """:meth:`replace`, giving the files of a partition separate ranges of the sort columns.
 

@@ -1,4 +1,4 @@
-"""The folder in which jobs keep their tables, rejected rows and progress."""
+"""The folder in which jobs keep their tables, rejected rows, models and progress."""
 
 from dataclasses import dataclass
 
@@ -25,6 +25,9 @@ class Warehouse:
         """Where a job records how far it has read. It lives and dies with the tables that it describes."""
         return join_path(self.root, "progress", job)
 
+    def model_path(self, name: str) -> str:
+        return join_path(self.root, "models", name)
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.table_path(spec.name), spec)
 

@@ -2,7 +2,7 @@
 
 Rows arrive up to weeks late and none may be dropped, which rules out watermarks. State that would grow
 without one is therefore kept in partitioned tables instead of on the executors: each batch is filed in a
-batch log, and the results that it touches are recomputed from that log and upserted. Both steps can be
+batch log, and the results that it touches are recomputed from that log and stored. Both steps can be
 repeated without effect, so the results do not depend on arrival order, batch boundaries or restarts.
 
 Each job has a ``start`` function that takes streaming DataFrames from any source.

@@ -40,10 +40,13 @@ def start(
 
 
 def apply_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
-    """File the batch, and attribute again every query that it holds or holds a click of."""
+    """File the batch, and attribute again the id ranges in which it has a query or a click.
+
+    Their files have to be rewritten in any case, and computing them afresh costs less than merging changes in.
+    """
     log = warehouse.batch_log(EVENTS)
     log.append(events.distinct(), batch_id)
-    history = log.history_of(batch_id, "query_id")
+    history = log.read(log.partitions_of(batch_id))
     is_click = F.col("click_id").isNotNull()
     attributed = attribute_clicks(history.filter(~is_click), history.filter(is_click))
-    warehouse.table(ATTRIBUTED_QUERIES).upsert(attributed)
+    warehouse.table(ATTRIBUTED_QUERIES).replace_partitions(attributed)

@@ -60,17 +60,25 @@ def apply_batch(warehouse: Warehouse, queries: DataFrame, batch_id: int) -> None
         return
 
     first_date = date.fromisoformat(batch_dates[0])
-    first_new = spans.read_batch(batch_id).groupBy("user_id").agg(F.min("visit_start").alias("since"))
-    recent = read_visits(warehouse).filter(F.col("visit_end") >= instant(as_utc(first_date) - VISIT_GAP))
-    within_reach = lookup(recent, first_new, "user_id").filter(F.col("visit_end") >= F.col("since") - VISIT_GAP)
-
-    with temporary_table(within_reach.drop("since")) as outdated:
-        starts = first_new.union(outdated.select("user_id", "visit_start"))
-        rebuild_from = starts.groupBy("user_id").agg(F.min("since").alias("since"))
+    new_spans = spans.read_batch(batch_id)
+    with temporary_table(_visits_in_reach(warehouse, new_spans, first_date)) as outdated:
         (earliest,) = outdated.agg(F.least(utc_date(F.min("visit_start")), F.lit(first_date))).first()
         history = spans.read(day for day in spans.partitions() if date.fromisoformat(day) >= earliest)
-        needed = lookup(history, rebuild_from, "user_id").filter(F.col("visit_start") >= F.col("since"))
+        needed = _with_first_start(history, new_spans.unionByName(outdated)).filter("visit_start >= first_start")
 
+        # An outdated visit is overwritten if a current one starts at the same time, and absorbed if not.
         current = merge_spans(needed).withColumn("is_absorbed", F.lit(False))
         versions = current.unionByName(outdated.withColumn("is_absorbed", F.lit(True)))
         warehouse.table(VISITS).upsert(first_per_group(versions, VISITS.keys, ["is_absorbed"]))
+
+
+def _visits_in_reach(warehouse: Warehouse, new_spans: DataFrame, first_date: date) -> DataFrame:
+    """The stored visits that were not yet over when their user's first new span began."""
+    recent = read_visits(warehouse).filter(F.col("visit_end") >= instant(as_utc(first_date) - VISIT_GAP))
+    in_reach = F.col("visit_end") >= F.col("first_start") - VISIT_GAP
+    return _with_first_start(recent, new_spans).filter(in_reach).drop("first_start")
+
+
+def _with_first_start(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of the users who have ``spans``, with the ``first_start`` of those."""
+    return lookup(rows, spans.groupBy("user_id").agg(F.min("visit_start").alias("first_start")), "user_id")

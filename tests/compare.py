@@ -54,10 +54,10 @@ def data_files(folder):
     return sorted(Path(folder).rglob("part-*.parquet"))
 
 
-def plan_of(result):
+def plan_of(result, mode="formatted"):
     """The physical plan as text, before running it."""
     with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 

@@ -3,14 +3,16 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from querywake.operators.generic import graphs, joins, ranking, series
 from querywake.operators.generic.statistics import median_of_counts
+from querywake.operators.periods import last_days
 from tests.compare import assert_same_rows, rows_of, settings, table_of
+from tests.logs import at
 
 FIRST_DAY = date(2025, 1, 1)
 
@@ -55,6 +57,13 @@ def test_median_is_exact_for_any_bucket_size(spark, bucket_bits):
     assert_same_rows(medians, [(group, float(statistics.median(values))) for group, values in groups.items()])
 
 
+def test_trailing_window_includes_its_start_and_ends_only_on_request(spark):
+    moments = [(at(text),) for text in ("2025-02-22 11:59:59.999999", "2025-02-22 12:00", "2025-03-01 12:00")]
+    queries, naive_noon = table_of(spark, "submitted_at timestamp", moments), datetime(2025, 3, 1, 12)
+    assert rows_of(last_days(queries, naive_noon, 7)) == moments[1:]
+    assert rows_of(last_days(queries, naive_noon, 7, until=naive_noon)) == moments[1:2]
+
+
 def test_date_spine_includes_both_ends_and_never_runs_backwards(spark):
     assert rows_of(series.date_spine(spark, day(0), day(2))) == [(day(0),), (day(1),), (day(2),)]
     assert rows_of(series.date_spine(spark, day(2), day(0))) == []

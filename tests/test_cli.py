@@ -77,3 +77,11 @@ def test_jobs_read_a_bucketed_copy_from_the_catalog(spark, source, warehouse, tm
         assert main(["bucket", f"--source={source}", f"--warehouse={warehouse.root}", "--database=by_id"], spark) == 0
     assert main(["export", "--source=by_id", "--format=catalog", f"--output={tmp_path}/files", AS_OF], spark) == 0
     assert (tmp_path / "files" / "data_kpis.csv").read_text().splitlines()[1] == "9,100.0,11.1,25.0"
+
+
+@pytest.mark.parametrize(("model", "rows"), [("click", 9), ("abandonment", 3), ("category", 3)])
+def test_a_model_is_trained_once_and_applied_later(spark, source, warehouse, tmp_path, model, rows):
+    places, saved = [f"--source={source}", f"--warehouse={warehouse.root}"], str(tmp_path / "scores")
+    assert main(["train", model, *places, "--as-of=2024-01-09"], spark) == 0
+    assert main(["score", model, *places, "--since=2024-01-09", f"--save-to={saved}"], spark) == 0
+    assert spark.read.parquet(saved).dropna().count() == rows

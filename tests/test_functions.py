@@ -86,13 +86,6 @@ def test_calendar_parts_are_taken_in_utc(spark, moments):
     ]
 
 
-def test_trailing_window_includes_its_start_and_ends_only_on_request(spark):
-    moments = [at("2025-02-22 11:59:59.999999"), at("2025-02-22 12:00"), at("2025-03-01 12:00")]
-    naive_noon = datetime(2025, 3, 1, 12)
-    assert evaluate(spark, dates.in_last_days("t", naive_noon, 7), t=moments) == [False, True, True]
-    assert evaluate(spark, dates.in_last_days("t", naive_noon, 7, naive_noon), t=moments) == [False, True, False]
-
-
 def test_white_space_is_what_python_strips():
     assert set(text.WHITE_SPACE) == {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()}
 

@@ -12,6 +12,7 @@ from querywake.catalog import sql_definitions
 from querywake.catalog.defaults import AS_OF, RUN_DATE
 from querywake.operators.generic.shapes import with_plain_types
 from querywake.operators.marts import daily_summary
+from querywake.operators.periods import submitted_between
 from querywake.plans import build, cleaning, extracts, feed, flow, incremental, load, marts, nightly, specs
 from querywake.plans.dashboard import export_dashboard
 from querywake.plans.reports import store_reports
@@ -41,6 +42,16 @@ def small_log(spark, **rows):
     return log_of(spark, **({"users": [user(1)], "sessions": [session(1)]} | rows))
 
 
+def assert_nightly_tables_are_complete(warehouse, folder):
+    for spec, name in (
+        (specs.STAGED_QUERIES, "stage_query_events"),
+        (specs.DAILY_SUMMARY, "daily_search_summary"),
+        (specs.TOP_QUERIES, "top_queries_mart"),
+        (specs.DEVICE_BREAKDOWN, "device_breakdown_mart"),
+    ):
+        assert_matches_sql(with_plain_types(warehouse.table(spec).read()), folder, SQL[name])
+
+
 def test_rejections_cascade_from_parents_and_an_earlier_load_is_gone(spark, warehouse):
     load.load_log(log_of(spark, **HAND_LOG), warehouse)
     source = small_log(
@@ -52,7 +63,7 @@ def test_rejections_cascade_from_parents_and_an_earlier_load_is_gone(spark, ware
     )
     counts = load.load_log(source, warehouse)
     assert_same_rows(counts, [(name, 1, int(name != "users")) for name in specs.LOG_TABLES])
-    assert_same_rows(warehouse.as_source().queries, source.queries.filter("query_id = 1"))
+    assert_same_rows(warehouse.table(specs.QUERIES).read(), source.queries.filter("query_id = 1"))
     assert rows_of(warehouse.quarantined("click_events").select("click_id", "reason")) == [(2, "unknown_result_id")]
 
 
@@ -82,18 +93,23 @@ def test_interrupted_nightly_job_ends_with_the_right_marts_and_a_true_log(spark,
         nightly.run_nightly(log.received_before(NOON), warehouse, RUN_DATE, crash_at_last_mart)
     nightly.run_nightly(log, warehouse, RUN_DATE)
 
-    for spec, name in (
-        (specs.STAGED_QUERIES, "stage_query_events"),
-        (specs.DAILY_SUMMARY, "daily_search_summary"),
-        (specs.TOP_QUERIES, "top_queries_mart"),
-        (specs.DEVICE_BREAKDOWN, "device_breakdown_mart"),
-    ):
-        assert_matches_sql(with_plain_types(warehouse.table(spec).read()), awkward_folder, SQL[name])
+    assert_nightly_tables_are_complete(warehouse, awkward_folder)
     runs = warehouse.table(specs.RUN_LOG).read().filter("duration_ms > 0 AND run_at IS NOT NULL")
     expected = [(1, "partial", "OSError: made to fail"), (2, "success", None)]
     assert_same_rows(runs.select("run_id", "status", "error_message"), expected)
 
 
+def test_nightly_job_on_recent_dates_leaves_older_ones_and_equals_a_full_run(spark, awkward_folder, warehouse):
+    log = read_tables(spark, awkward_folder)
+    nightly.run_nightly(log.replacing(queries=submitted_between(log.queries, None, NOON)), warehouse, RUN_DATE)
+    settled = f"{warehouse.table(specs.STAGED_QUERIES).path}/query_date=2025-02-24"
+    before = data_files(settled)
+
+    nightly.run_nightly(log, warehouse, RUN_DATE, since=NOON.date())
+    assert before and data_files(settled) == before
+    assert_nightly_tables_are_complete(warehouse, awkward_folder)
+
+
 def test_run_log_accepts_only_known_statuses(warehouse):
     with pytest.raises(ValueError, match="fine"):
         log_run(warehouse, "job", "fine", rows_processed=0, duration_ms=0)
@@ -195,6 +211,15 @@ def test_feed_batches_keep_their_own_rejects_and_can_be_retried(spark, warehouse
         assert_same_rows(warehouse.quarantined(name).select("event_id", "batch_id"), [(2, "monday"), (4, "tuesday")])
 
 
+def test_a_redelivered_event_does_not_undo_its_correction(spark, warehouse):
+    original, correction = event(1, 1, result_count="3"), event(2, 1, result_count="4", received_at=at("2025-02-26"))
+    for batch_id, delivered in enumerate([original, correction, original]):
+        batch = frame(spark, "query_feed", [delivered])
+        feed.append_feed(batch, warehouse, batch_id)
+        feed.merge_feed(batch, warehouse, batch_id)
+    assert rows_of(warehouse.as_source().queries.select("result_count")) == [(4,)]
+
+
 def test_stored_copies_are_sorted_within_their_files(spark, awkward_folder, warehouse):
     queries = read_tables(spark, awkward_folder).queries
     for store in (extracts.write_queries_by_day, extracts.store_ctr_extract, extracts.store_zero_result_extract):

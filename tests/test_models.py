@@ -9,10 +9,11 @@ import pytest
 
 from querywake.catalog import learning
 from querywake.catalog.defaults import FORECAST_FROM, TRAIN_UNTIL
+from querywake.models.evaluation import calibration
 from querywake.models.forecast import forecast_interest
 from querywake.models.position_effects import fit_position_decay
 from querywake.schemas import QUERY_CATEGORIES
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql, table_of
 from tests.logs import awkward_log, click, frame, log_of, query, result, write_log
 
 # Per model: each example's id, outcome, whether it is for training, and the group of a simple rival model.
@@ -109,6 +110,23 @@ def test_models_cope_without_training_data(spark, tmp_path, model):
     assert prediction in QUERY_CATEGORIES or prediction == pytest.approx(0.5)
 
 
+def test_calibration_sets_predictions_against_outcomes(spark):
+    predictions = [(False, 0.01), (False, 0.2), (True, 0.24), (True, 0.75), (False, 0.999999)]
+    bands = {0.0: predictions[:3], 0.75: predictions[3:]}
+    expected = [
+        (start, len(rows), fmean(p for _, p in rows), fmean(outcome for outcome, _ in rows), log_loss(rows))
+        for start, rows in bands.items()
+    ]
+    found = calibration(table_of(spark, "outcome boolean, p double", predictions), "outcome", "p", bands=4)
+    assert_same_rows(found, expected)
+
+
+def test_abandonment_probabilities_come_true(spark, sample_folder):
+    bands = rows_of(learning.abandonment_calibration(spark, sample_folder))
+    gaps = [abs(predicted - observed) for _, _, predicted, observed, _ in bands]
+    assert fmean(gaps, weights=[rows for _, rows, *_ in bands]) < 0.05
+
+
 def test_categories_of_later_searches_are_mostly_right(spark, sample_folder):
     predictions = rows_of(learning.query_category_classifier(spark, sample_folder))
     assert fmean(found == label for _, label, found in predictions if label in QUERY_CATEGORIES) >= 0.85

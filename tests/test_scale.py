@@ -13,8 +13,7 @@ from querywake.catalog import named_queries, sql_definitions
 from querywake.catalog.defaults import RUN_DATE
 from querywake.operators import feed, reformulations
 from querywake.operators.click_through import ctr_by_query
-from querywake.operators.clicks import narrow_clicks
-from querywake.operators.generic.joins import lookup
+from querywake.operators.generic.joins import lookup, narrow
 from querywake.operators.generic.ranking import number_in_order
 from querywake.operators.generic.shapes import with_plain_types
 from querywake.operators.positions import position_bias
@@ -57,9 +56,13 @@ def largest_share_of_a_task(rows):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_runs_in_the_jvm_and_joins_on_keys(spark, empty_folder, name):
-    plan = plan_of(QUERIES[name](spark, empty_folder))
+def test_report_runs_in_the_jvm_and_its_joins_can_be_split(spark, empty_folder, name):
+    report = QUERIES[name](spark, empty_folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(report, "simple")
     assert not re.search("Python|InPandas|CartesianProduct|BroadcastNestedLoopJoin", plan)
+    # A lookup's hot key can only be split if the join has a shuffle of its own on both sides.
+    assert plan.count("Exchange hashpartitioning(coalesce(") == 2 * plan.count("SortMergeJoin [coalesce(")
 
 
 @pytest.mark.parametrize("name", ["recent_ctr", "top_queries", "dash_daily"])
@@ -69,6 +72,16 @@ def test_time_window_and_choice_of_columns_reach_the_scan(spark, awkward_folder,
     assert not re.search(r"ReadSchema: .*(query_text:|received_at)", plan)
 
 
+@pytest.mark.parametrize("name", ["recent_ctr", "top_queries", "dash_daily"])
+def test_time_window_skips_the_other_dates_of_a_warehouse(spark, awkward_folder, warehouse, name):
+    log = read_tables(spark, awkward_folder)
+    for table in ("queries", "click_events"):
+        warehouse.table(specs.LOG_TABLES[table]).replace(log[table])
+    report = QUERIES[name](spark, warehouse.root)
+    assert re.search(r"PartitionFilters: .*query_date#\d+ >=", plan_of(report))
+    assert_matches_sql(report, awkward_folder, SQL[name])
+
+
 @pytest.mark.parametrize("name", ["rising_queries", "top_urls_per_domain", "top_refinements"])
 def test_groups_are_trimmed_to_their_leaders_before_the_shuffle(spark, awkward_folder, name):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(QUERIES[name](spark, awkward_folder)))
@@ -93,7 +106,7 @@ def test_a_hot_partition_is_written_by_many_tasks(skewed, warehouse):
 @pytest.mark.parametrize(("max_broadcast", "kept"), [(2, [2, 4]), (1, [2, 3, 4])])
 def test_query_ids_are_broadcast_only_while_they_are_few(spark, max_broadcast, kept):
     clicks = frame(spark, "click_events", [click(number, number) for number in range(1, 6)])
-    narrowed = narrow_clicks(clicks, frame(spark, "queries", [query(2), query(4)]), max_broadcast)
+    narrowed = narrow(clicks, frame(spark, "queries", [query(2), query(4)]), "query_id", max_broadcast)
     assert sorted(query_id for (query_id,) in rows_of(narrowed.select("query_id"))) == kept
     assert ("Broadcast" in plan_of(narrowed)) == (max_broadcast == 2)
 

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from querywake import Tables, read_tables
 from querywake.plans.load import import_log
+from querywake.plans.specs import LOG_TABLES
 from querywake.schemas import INT, LOG_SCHEMAS, STRING, SchemaMismatch, schema_of
 from querywake.sources.csv_files import read_csv, write_csv, write_csv_file
 from querywake.sources.database import Database, database_snapshot, share_snapshot
@@ -110,9 +111,9 @@ def execute(spark, url, sql):
 
 def test_import_copies_every_table_exactly(spark, database, awkward_folder, warehouse):
     counts = dict(rows_of(import_log(database, warehouse)))
-    original, imported = read_tables(spark, awkward_folder), warehouse.as_source()
-    for name in LOG_SCHEMAS:
-        assert_same_rows(imported[name], original[name])
+    original = read_tables(spark, awkward_folder)
+    for name, spec in LOG_TABLES.items():
+        assert_same_rows(warehouse.table(spec).read(), original[name])
         assert counts[name] == original[name].count()
 
 

@@ -27,9 +27,9 @@ def suggest(spark, failed, clicked, **options):
     return spelling_fixes(queries, frame(spark, "click_events", clicks), **options)
 
 
-@pytest.mark.parametrize("block_length", [1, 2, 3, 64])
-def test_no_candidate_is_missed_or_counted_twice(spark, block_length):
-    chance = random.Random(block_length)
+@pytest.mark.parametrize("block_lengths", [[1], [2], [3], [64], [4, 2], [3, 2, 1]], ids=str)
+def test_no_candidate_is_missed_or_counted_twice(spark, block_lengths):
+    chance = random.Random(sum(block_lengths))
     texts = sorted({"".join(chance.choices("aab😀", k=chance.randint(1, 7))) for _ in range(500)})
     failed = chance.sample(texts, len(texts) // 2)
     clicked = {text: chance.randrange(4) for text in texts}
@@ -40,11 +40,11 @@ def test_no_candidate_is_missed_or_counted_twice(spark, block_length):
         if candidates:
             best = min(candidates, key=lambda other: (-clicked[other], other))
             expected.append((text, 1, best, clicked[best], len(candidates)))
-    assert_same_rows(suggest(spark, failed, clicked, block_length=block_length), expected)
+    assert_same_rows(suggest(spark, failed, clicked, block_lengths=block_lengths), expected)
 
 
 def test_long_passages_are_compared_in_full(spark):
-    passage = "".join(random.Random(0).choices("abcdefgh", k=20_000))
+    passage = "".join(random.Random(0).choices("abcdefgh", k=200_000))
     typos = [passage[:-1], passage + "x", passage[:12_345] + "x" + passage[12_346:]]
     two_typos = "x" + passage[1:-1] + "x"
     found = suggest(spark, [*typos, two_typos], {passage: 2})

@@ -2,7 +2,7 @@
 
 import random
 from datetime import timedelta
-from functools import partial
+from functools import partial, partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -58,15 +58,16 @@ def test_result_survives_any_arrival_order_and_a_replayed_batch(spark, awkward_f
         streams = (read_inbox(spark, inbox_folder(warehouse, table), table) for table in tables)
         start(*streams, warehouse).awaitTermination()
 
-    def upsert_then_crash(table, rows, upsert=Table.upsert):
-        upsert(table, rows)
+    def write_then_crash(table, rows, write):
+        write(table, rows)
         raise OSError("made to fail after writing, before the batch is committed")
 
     deliver(0)
     catch_up()
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(Table, "upsert", upsert_then_crash)
+        for write in (Table.upsert, Table.replace_partitions):
+            patch.setattr(Table, write.__name__, partialmethod(write_then_crash, write=write))
         catch_up()
     deliver(2)
     catch_up()
