@@ -15,6 +15,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Keys match null-safely, as they do in a ``groupBy``. That also keeps the join open to adaptive skew
     handling: Spark only splits a hot key if the join owns the shuffles on both sides and nothing after it
     relies on their layout, and a plain equi-join shares its shuffles with aggregates on the same key.
+    ``querywake.session`` has the settings that the splitting needs on a large cluster.
     """
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs one more shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise records only average sizes, in which a hot key does not show.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every expression doubles the time that building a plan takes.

@@ -218,6 +218,10 @@ class BatchLog(_ParquetTable):
     def read_batch(self, batch_id: int | str) -> DataFrame:
         return self._read_folders(self._folder(value, batch_id) for value in self.partitions_of(batch_id))
 
+    def read_other_batches(self, batch_id: int | str) -> DataFrame:
+        """The table as it would be without a batch, with the partition columns that filters can prune on."""
+        return self.read_with_partitions().filter(F.col(BATCH_COLUMN) != str(batch_id))
+
     def history_of(self, batch_id: int | str, key: str) -> DataFrame:
         """The rows of all batches that share a ``key`` with this one. The key must decide the partition."""
         keys = self.read_batch(batch_id).select(key).distinct()

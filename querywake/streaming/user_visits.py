@@ -1,10 +1,10 @@
 """Each user's visits, kept current from a stream of queries.
 
-A late query can start a visit earlier or unite two. The stored visits that it replaces are marked as
-absorbed, which lets consumers retract them; :func:`read_visits` leaves them out.
+A new query can extend a visit, and a late one can unite two. The visits are therefore stored as changes: a batch
+withdraws the visits that it outdates and adds those that take their place, and never rewrites an earlier batch's
+files. :func:`read_visits` nets the changes; a consumer can just as well follow them batch by batch.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,28 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from querywake.functions.dates import as_utc, instant, utc_date
+from querywake.functions.dates import utc_date
 from querywake.operators.generic.joins import lookup
-from querywake.operators.generic.ranking import first_per_group
 from querywake.operators.visits import VISIT_GAP, activity_spans, merge_spans
-from querywake.schemas import BOOLEAN, LONG, TIMESTAMP, schema_of
+from querywake.schemas import INT, LONG, TIMESTAMP, schema_of
 from querywake.sources.layout import TableSpec, by_day_of_time
 from querywake.sources.scratch import temporary_table
 from querywake.sources.warehouse import Warehouse
 from querywake.streaming.runner import start_job
 
-_VISIT = schema_of(
-    user_id=LONG, visit_start=TIMESTAMP, visit_end=TIMESTAMP, query_count=LONG, zero_result_queries=LONG
-)
-_BY_START = by_day_of_time("visit_start", "visit_date")
-
-SPANS = TableSpec("stream_activity_spans", _VISIT, partitioning=_BY_START)
+_VISIT = schema_of(user_id=LONG, visit_start=TIMESTAMP, visit_end=TIMESTAMP, query_count=LONG, zero_result_queries=LONG)
 
-VISITS = TableSpec(
-    "user_visits",
-    StructType([*_VISIT, *schema_of(is_absorbed=BOOLEAN)]),
-    keys=("user_id", "visit_start"),
-    partitioning=_BY_START,
+# ``change`` is 1 for a visit that is added and -1 for one that is withdrawn. Partitioning by the end keeps a visit
+# that may still go on among the recent dates, however long ago it began.
+VISIT_CHANGES = TableSpec(
+    "user_visit_changes",
+    StructType([*_VISIT, *schema_of(change=INT)]),
+    partitioning=by_day_of_time("visit_end", "end_date"),
     sort_by=("user_id",),
 )
 
@@ -44,41 +39,27 @@ def start(queries: DataFrame, warehouse: Warehouse, interval: str | None = None)
 
 def read_visits(warehouse: Warehouse) -> DataFrame:
     """The visits as they stand, including those that may still go on."""
-    return warehouse.table(VISITS).read().filter(~F.col("is_absorbed")).drop("is_absorbed")
+    return _net(warehouse.batch_log(VISIT_CHANGES).read()).drop("change")
 
 
 def apply_batch(warehouse: Warehouse, queries: DataFrame, batch_id: int) -> None:
-    """File the batch's activity, and rebuild its users' visits from the first one that it can reach.
+    """Merge the batch's activity with the stored visits that it can reach, and file what has changed.
 
-    Stored visits only tell how far back to look. The counts come from the log of spans, so a batch that is
-    applied twice is not counted twice.
+    What an earlier attempt at this batch has filed is ignored and overwritten, so nothing is counted twice.
     """
-    spans = warehouse.batch_log(SPANS)
-    spans.append(activity_spans(queries), batch_id)
-    batch_dates = spans.partitions_of(batch_id)
-    if not batch_dates:
-        return
-
-    first_date = date.fromisoformat(batch_dates[0])
-    new_spans = spans.read_batch(batch_id)
-    with temporary_table(_visits_in_reach(warehouse, new_spans, first_date)) as outdated:
-        (earliest,) = outdated.agg(F.least(utc_date(F.min("visit_start")), F.lit(first_date))).first()
-        history = spans.read(day for day in spans.partitions() if date.fromisoformat(day) >= earliest)
-        needed = _with_first_start(history, new_spans.unionByName(outdated)).filter("visit_start >= first_start")
-
-        # An outdated visit is overwritten if a current one starts at the same time, and absorbed if not.
-        current = merge_spans(needed).withColumn("is_absorbed", F.lit(False))
-        versions = current.unionByName(outdated.withColumn("is_absorbed", F.lit(True)))
-        warehouse.table(VISITS).upsert(first_per_group(versions, VISITS.keys, ["is_absorbed"]))
-
-
-def _visits_in_reach(warehouse: Warehouse, new_spans: DataFrame, first_date: date) -> DataFrame:
-    """The stored visits that were not yet over when their user's first new span began."""
-    recent = read_visits(warehouse).filter(F.col("visit_end") >= instant(as_utc(first_date) - VISIT_GAP))
-    in_reach = F.col("visit_end") >= F.col("first_start") - VISIT_GAP
-    return _with_first_start(recent, new_spans).filter(in_reach).drop("first_start")
-
-
-def _with_first_start(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """The rows of the users who have ``spans``, with the ``first_start`` of those."""
-    return lookup(rows, spans.groupBy("user_id").agg(F.min("visit_start").alias("first_start")), "user_id")
+    log = warehouse.batch_log(VISIT_CHANGES)
+    with temporary_table(activity_spans(queries)) as spans:
+        reach = F.min("visit_start") - VISIT_GAP
+        (first_date,) = spans.agg(utc_date(reach)).first()
+        recent = log.read_other_batches(batch_id).filter(F.col("end_date") >= F.lit(first_date))
+        per_user = spans.groupBy("user_id").agg(reach.alias("reach"))
+        stored = _net(lookup(recent, per_user, "user_id").filter(F.col("visit_end") >= F.col("reach"))).drop("change")
+
+        merged = merge_spans(spans.unionByName(stored))
+        changes = merged.withColumn("change", F.lit(1)).unionByName(stored.withColumn("change", F.lit(-1)))
+        log.append(_net(changes), batch_id)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """Cancel the addition of a visit against its withdrawal."""
+    return changes.groupBy(*_VISIT.names).agg(F.sum("change").alias("change")).filter(F.col("change") != 0)

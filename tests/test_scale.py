@@ -93,6 +93,12 @@ def test_lookup_splits_a_hot_key_even_against_its_own_totals(skewed):
     assert largest_share_of_a_task(lookup(skewed, totals, "key")) < 0.1
 
 
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, skewed):
+    table = spark.range(0, SKEWED_ROWS, numPartitions=1).toDF("key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2048"}):
+        assert largest_share_of_a_task(lookup(skewed, table, "key")) < 0.1
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(skewed):
     assert largest_share_of_a_task(number_in_order(skewed, "key", ["id"])) < 0.15
 

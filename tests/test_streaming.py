@@ -2,7 +2,7 @@
 
 import random
 from datetime import timedelta
-from functools import partial, partialmethod
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +13,6 @@ from querywake import read_tables
 from querywake.catalog import sql_definitions
 from querywake.operators.generic.shapes import with_plain_types
 from querywake.plans.specs import DAILY_SUMMARY
-from querywake.sources.tables import Table
 from querywake.streaming import (
     click_attribution,
     daily_summary,
@@ -23,7 +22,7 @@ from querywake.streaming import (
     zero_result_monitor,
 )
 from querywake.streaming.replay import replay, split_by_arrival
-from querywake.streaming.runner import inbox_folder, read_inbox
+from querywake.streaming.runner import inbox_folder, read_inbox, start_job
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.logs import at, frame, query
 
@@ -33,7 +32,7 @@ JOBS = {
     "stream_daily_summary": (daily_summary, ["queries"], DAILY_SUMMARY),
     "stream_zero_result_monitor": (zero_result_monitor, ["queries"], zero_result_monitor.WINDOWS),
     "stream_click_attribution": (click_attribution, ["queries", "click_events"], click_attribution.ATTRIBUTED_QUERIES),
-    "stream_user_visits": (user_visits, ["queries"], user_visits.VISITS),
+    "stream_user_visits": (user_visits, ["queries"], user_visits.VISIT_CHANGES),
     "stream_top_queries": (top_queries, ["queries"], top_queries.LEADERBOARD),
 }
 
@@ -58,16 +57,18 @@ def test_result_survives_any_arrival_order_and_a_replayed_batch(spark, awkward_f
         streams = (read_inbox(spark, inbox_folder(warehouse, table), table) for table in tables)
         start(*streams, warehouse).awaitTermination()
 
-    def write_then_crash(table, rows, write):
-        write(table, rows)
-        raise OSError("made to fail after writing, before the batch is committed")
+    def start_doomed_job(job_name, stream, warehouse, apply_batch, interval):
+        def apply_then_crash(batch, batch_id):
+            apply_batch(batch, batch_id)
+            raise OSError("made to fail after writing, before the batch is committed")
+
+        return start_job(job_name, stream, warehouse, apply_then_crash, interval)
 
     deliver(0)
     catch_up()
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        for write in (Table.upsert, Table.replace_partitions):
-            patch.setattr(Table, write.__name__, partialmethod(write_then_crash, write=write))
+        patch.setattr(job, "start_job", start_doomed_job)
         catch_up()
     deliver(2)
     catch_up()
@@ -96,6 +97,16 @@ def test_a_visit_can_last_for_days(spark, warehouse):
     assert rows_of(user_visits.read_visits(warehouse)) == [(1, times[0], times[-1], 200, 0)]
 
 
+def test_a_batch_files_only_the_visits_that_it_changes(spark, warehouse):
+    hours = [at("2025-01-01") + timedelta(hours=hour) for hour in range(3)]
+    for batch_id, times in enumerate([hours, hours[:1], []]):
+        batch = frame(spark, "queries", [query(batch_id, submitted_at=time) for time in times])
+        user_visits.apply_batch(warehouse, batch, batch_id)
+    log = warehouse.batch_log(user_visits.VISIT_CHANGES)
+    assert_same_rows(log.read_batch(1), [(1, hours[0], hours[0], 1, 0, -1), (1, hours[0], hours[0], 2, 0, 1)])
+    assert log.read_batch(2).isEmpty()
+
+
 def test_deliveries_hold_every_row_once_in_order_of_arrival(spark, awkward_folder):
     queries = read_tables(spark, awkward_folder).queries.select("received_at")
     deliveries = [sorted(rows_of(part)) for part in split_by_arrival(queries, 4)]
