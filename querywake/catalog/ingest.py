@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from querywake.catalog.defaults import SECOND_BATCH_AT, output_folder, warehouse_at
 from querywake.functions.dates import instant
 from querywake.plans import buckets, extracts, feed, load, specs, terms
-from querywake.sources.filesystem import join_path
 from querywake.sources.inputs import read_tables
 
 
@@ -79,5 +78,4 @@ def zero_result_extract(spark: SparkSession, source: str, output: str | None = N
 
 def queries_csv_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the query log as CSV, and read it back with every value intact."""
-    folder = join_path(output_folder(spark, output), "query_export")
-    return extracts.export_queries_csv(read_tables(spark, source).queries, folder)
+    return extracts.export_queries_csv(read_tables(spark, source).queries, output_folder(spark, output))

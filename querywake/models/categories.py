@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from querywake.functions.columns import is_true
 from querywake.schemas import QUERY_CATEGORIES
+from querywake.sources.filesystem import join_path
 
-_HASHED_WORDS = 2**18
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_WORD_IDS = 2**20
+_FEATURES = 2**18
 
 
 def is_labelled() -> Column:
@@ -22,24 +24,36 @@ def is_labelled() -> Column:
 
 
 def train_category_model(queries: DataFrame, folder: str) -> None:
-    """Fit the model on the labelled ones among ``queries`` and store it, replacing an older one."""
+    """Fit the model on the labelled ones among ``queries`` and store it, replacing an older one.
+
+    Spark's estimator sends a dense vector from every input task to a single task per category. It is therefore given
+    the counts of the words, a table of bounded size, rather than the searches themselves.
+    """
     label = F.array_position(F.lit(list(QUERY_CATEGORIES)), F.col("query_category")) - 1
-    examples = queries.filter(is_labelled()).select(label.alias("label"), _words().alias("words"))
+    counts = (
+        queries.filter(is_labelled())
+        .select(label.alias("label"), F.explode(_word_ids()).alias("word"))
+        .groupBy("label", "word")
+        .count()
+        .select("label", F.array("word").alias("words"), "count")
+    )
     # One wordless example per category makes the model know all of them, whatever the training data holds.
-    prior = queries.sparkSession.range(0, len(QUERY_CATEGORIES), numPartitions=1).select("id", F.array())
-    stages = [HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True), NaiveBayes()]
-    Pipeline(stages=stages).fit(examples.union(prior)).write().overwrite().save(folder)
+    prior = queries.sparkSession.range(0, len(QUERY_CATEGORIES), numPartitions=1).select("id", F.array(), F.lit(1))
+    stages = [HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES), NaiveBayes(weightCol="count")]
+    model = Pipeline(stages=stages).fit(counts.union(prior).hint("rebalance"))
+    model.write().overwrite().save(join_path(folder, "bayes"))
 
 
 def predict_categories(queries: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_category``, which the stored model derives from the normalized text alone."""
-    predicted = PipelineModel.load(folder).transform(queries.withColumn("words", _words()))
+    predicted = PipelineModel.load(join_path(folder, "bayes")).transform(queries.withColumn("words", _word_ids()))
     category = F.get(F.lit(list(QUERY_CATEGORIES)), F.col("prediction").cast("int"))
     return predicted.select(*queries.columns, category.alias("predicted_category"))
 
 
-def _words() -> Column:
-    """The words of the text, and the first once more with a mark, because it tends to name the topic."""
+def _word_ids() -> Column:
+    """The hashes of the text's distinct words, and of the first once more with a mark: it tends to name the topic."""
     text = F.col("query_text_normalized")
     first_word = F.concat(F.lit("^"), F.regexp_extract(text, _WORD, 0))
-    return F.array_append(F.regexp_extract_all(text, F.lit(_WORD), 0), first_word)
+    words = F.array_append(F.regexp_extract_all(text, F.lit(_WORD), 0), first_word)
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(_WORD_IDS))))

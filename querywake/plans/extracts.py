@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from querywake.functions.outcomes import found_nothing, found_results
 from querywake.plans import specs
 from querywake.sources.csv_files import read_csv, write_csv
+from querywake.sources.filesystem import join_path
 from querywake.sources.warehouse import Warehouse
 
 CSV_COLUMNS = ("query_id", "query_text", "query_category", "submitted_at", "is_reformulation", "result_count")
@@ -60,10 +61,10 @@ def store_zero_result_extract(queries: DataFrame, warehouse: Warehouse) -> DataF
 
 
 def export_queries_csv(queries: DataFrame, folder: str) -> DataFrame:
-    """Export the query log as CSV files for other tools, and return the files' content with its types."""
-    exported = queries.select(*CSV_COLUMNS)
-    write_csv(exported, folder)
-    return read_csv(queries.sparkSession, folder, exported.schema)
+    """Export the query log to ``<folder>/query_export`` as CSV files, and return their content with its types."""
+    exported, path = queries.select(*CSV_COLUMNS), join_path(folder, "query_export")
+    write_csv(exported, path)
+    return read_csv(queries.sparkSession, path, exported.schema)
 
 
 def _store(extract: DataFrame, path: str) -> DataFrame:

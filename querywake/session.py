@@ -1,9 +1,13 @@
 """The Spark settings that the jobs run best with."""
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# With more shuffle partitions than this, Spark by default records only average sizes, in which a hot key does not show.
+_EXACTLY_MEASURED_PARTITIONS = 2000
+
 # Results do not depend on any of these; they only affect speed and how timestamps are printed.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -11,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs one more shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Beyond 2,000 shuffle partitions Spark otherwise records only average sizes, in which a hot key does not show.
+    # Record the size of unusually large shuffle blocks exactly, however many partitions there are.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -27,3 +31,16 @@ def build_session(name: str = "querywake", settings: Mapping[str, str] | None =
     """
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
+    """Warn about a session whose settings would leave all rows of a hot join key to one task."""
+    switches = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
+    lacking = [key for key in switches if spark.conf.get(key).lower() != "true"]
+    factor = "spark.shuffle.accurateBlockSkewedFactor"
+    sizes_are_averaged = int(spark.conf.get("spark.sql.shuffle.partitions")) > _EXACTLY_MEASURED_PARTITIONS
+    if sizes_are_averaged and float(spark.conf.get(factor, "0")) <= 0:
+        lacking.append(factor)
+    if lacking:
+        advice = ", ".join(f"{key}={RECOMMENDED_SETTINGS[key]}" for key in lacking)
+        warnings.warn(f"Hot join keys will not be split unless the session is started with {advice}", stacklevel=3)

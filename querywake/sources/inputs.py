@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from querywake.functions.dates import instant
 from querywake.schemas import DATE, DATE_PARTITION, INPUT_SCHEMAS, verify_schema
+from querywake.session import warn_if_hot_keys_stay_whole
 from querywake.sources.csv_files import read_csv
 from querywake.sources.filesystem import join_path
 from querywake.sources.scratch import materialize
@@ -95,6 +96,7 @@ def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet",
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
+    warn_if_hot_keys_stay_whole(spark)
 
     def open_typed(name: str) -> DataFrame:
         path, declared = table_path(folder, name, file_format), INPUT_SCHEMAS[name]
@@ -115,6 +117,7 @@ def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet",
 
 def catalog_tables(spark: SparkSession, database: str) -> Tables:
     """The tables of a database in Spark's catalog, whatever their storage format. Schemas are verified."""
+    warn_if_hot_keys_stay_whole(spark)
 
     def open_table(name: str) -> DataFrame:
         rows = spark.table(f"{database}.{name}")

@@ -46,7 +46,8 @@ class Warehouse:
         path = self._quarantine_path(name)
         if batch_id is not None:
             path = join_path(path, batch_folder(batch_id))
-        rejected.write.mode("overwrite").parquet(path)
+        # Rejected rows are usually few and scattered, which would give a tiny file per task.
+        rejected.hint("rebalance").write.mode("overwrite").parquet(path)
 
     def quarantined(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._quarantine_path(name))

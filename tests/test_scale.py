@@ -3,6 +3,7 @@
 import inspect
 import re
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -99,6 +100,17 @@ def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, skewed)
         assert largest_share_of_a_task(lookup(skewed, table, "key")) < 0.1
 
 
+def test_a_session_that_cannot_split_hot_keys_gets_a_warning(spark, empty_folder, recwarn):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2048"}):
+        read_tables(spark, empty_folder)
+        assert not recwarn
+        defaults = {key: value for key, value in spark.conf.getAll.items() if key.startswith("spark.sql.")}
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        read_tables(SimpleNamespace(conf=defaults), empty_folder)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(UserWarning, match="adaptive.enabled"):
+        read_tables(spark, empty_folder)
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(skewed):
     assert largest_share_of_a_task(number_in_order(skewed, "key", ["id"])) < 0.15
 
