@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from querywake.catalog import named_queries
 from querywake.functions.dates import as_utc
+from querywake.operators.statements import slowest_statements
 from querywake.plans.adhoc import run_sql
 from querywake.plans.buckets import bucket_log
 from querywake.plans.build import build_and_test, check_log
@@ -26,9 +27,11 @@ from querywake.plans.marts import backfill_top_queries, refresh_daily_ctr
 from querywake.plans.nightly import nightly_inventory, run_nightly
 from querywake.plans.predictions import PREDICTORS, predict, train_model
 from querywake.plans.reports import store_reports
+from querywake.plans.serving import publish_marts
 from querywake.plans.terms import ingest_top_terms
 from querywake.session import build_session
 from querywake.sources.database import Database
+from querywake.sources.event_logs import read_statement_stats
 from querywake.sources.inputs import FILE_FORMATS, Tables, catalog_tables, read_tables
 from querywake.sources.warehouse import Warehouse
 from querywake.streaming import (
@@ -75,6 +78,7 @@ _OPTIONS = {
     "--database": {"required": True, "help": "database in Spark's catalog to register the tables in"},
     "--buckets": {"type": int, "help": "buckets per table (default: the number of shuffle partitions)"},
     "--interval": {"help": "keep running with this pause, such as '1 minute' (default: stop when caught up)"},
+    "--event-logs": {"required": True, "help": "the folder that the applications have as spark.eventLog.dir"},
     "--keep-in": {"help": "keep the tables, files or models that the query stores in this folder"},
     "--save-to": {"help": "write the whole result here as Parquet instead of printing its first rows"},
     "--explain": {"action": "store_true", "help": "print the plan of the result instead of its rows"},
@@ -84,6 +88,7 @@ _OPTIONS = {
     "statement": {"help": "a query in Spark SQL"},
 }
 _FROM_SOURCE = ("--source", "--format")
+_DATABASE = ("--url", "--user", "--connections")
 
 
 @dataclass
@@ -112,6 +117,12 @@ class Call:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.arguments.warehouse)
 
+    @cached_property
+    def database(self) -> Database:
+        login = {"user": self.arguments.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+        options = {key: value for key, value in login.items() if value}
+        return Database(self.arguments.url, options, self.arguments.connections)
+
 
 Command = Callable[[Call], DataFrame | None]
 _COMMANDS: dict[Command, tuple[str, ...]] = {}
@@ -139,12 +150,10 @@ def load(call: Call) -> DataFrame:
     return load_log(call.source, call.warehouse)
 
 
-@command("--url", "--user", "--connections", "--warehouse")
+@command(*_DATABASE, "--warehouse")
 def import_database(call: Call) -> DataFrame:
     """Copy the five log tables from a database as one consistent snapshot."""
-    login = {"user": call.arguments.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    options = {key: value for key, value in login.items() if value}
-    return import_log(Database(call.arguments.url, options, call.arguments.connections), call.warehouse)
+    return import_log(call.database, call.warehouse)
 
 
 @command(*_FROM_SOURCE, "--warehouse", "--batch-id")
@@ -222,6 +231,12 @@ def export(call: Call) -> DataFrame:
     return export_manifest(call.spark, call.arguments.output)
 
 
+@command(*_DATABASE, "--warehouse")
+def publish(call: Call) -> None:
+    """Copy the three marts and the run log into a database, replacing the content of its tables."""
+    publish_marts(call.warehouse, call.database)
+
+
 @command("model", *_FROM_SOURCE, "--warehouse", "--since", "--as-of")
 def train(call: Call) -> None:
     """Learn a model from the searches up to the present, and store it."""
@@ -244,6 +259,12 @@ def stream(call: Call) -> None:
     start(*streams, call.warehouse, interval=call.arguments.interval).awaitTermination()
 
 
+@command("--event-logs")
+def slowest(call: Call) -> DataFrame:
+    """List the ten statements on which Spark applications have spent the most time."""
+    return slowest_statements(read_statement_stats(call.spark, call.arguments.event_logs))
+
+
 @command()
 def list_queries(call: Call) -> None:
     """List the named queries."""

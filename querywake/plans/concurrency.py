@@ -16,7 +16,8 @@ def run_together(steps: Iterable[Callable[[], Result]]) -> list[Result]:
     The steps inherit the caller's job group and tags. Waits for all of them, then returns their results in
     order or raises the error of the first that failed.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        # Each step needs a decorator of its own: steps that shared one would also share their job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -7,6 +7,7 @@ from querywake.functions.outcomes import found_nothing, found_results
 from querywake.plans import specs
 from querywake.sources.csv_files import read_csv, write_csv
 from querywake.sources.filesystem import join_path
+from querywake.sources.tables import store_result
 from querywake.sources.warehouse import Warehouse
 
 CSV_COLUMNS = ("query_id", "query_text", "query_category", "submitted_at", "is_reformulation", "result_count")
@@ -48,7 +49,7 @@ def store_ctr_extract(queries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     answered = queries.filter(found_results())
     extract = answered.select("submitted_at", "result_count", "query_text_normalized", "query_id")
-    return _store(extract.sortWithinPartitions(F.desc("submitted_at")), warehouse.table_path("ctr_extract"))
+    return store_result(extract.sortWithinPartitions(F.desc("submitted_at")), warehouse.root, "ctr_extract")
 
 
 def store_zero_result_extract(queries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -57,7 +58,7 @@ def store_zero_result_extract(queries: DataFrame, warehouse: Warehouse) -> DataF
     These are few, so a full sort gathers them into few files. The id spreads the rows of a stuck clock over many tasks.
     """
     failed = queries.filter(found_nothing()).orderBy(F.desc("submitted_at"), F.desc("query_id"))
-    return _store(failed.select("submitted_at", "session_id", "user_id"), warehouse.table_path("zero_result_extract"))
+    return store_result(failed.select("submitted_at", "session_id", "user_id"), warehouse.root, "zero_result_extract")
 
 
 def export_queries_csv(queries: DataFrame, folder: str) -> DataFrame:
@@ -65,8 +66,3 @@ def export_queries_csv(queries: DataFrame, folder: str) -> DataFrame:
     exported, path = queries.select(*CSV_COLUMNS), join_path(folder, "query_export")
     write_csv(exported, path)
     return read_csv(queries.sparkSession, path, exported.schema)
-
-
-def _store(extract: DataFrame, path: str) -> DataFrame:
-    extract.write.mode("overwrite").parquet(path)
-    return extract.sparkSession.read.schema(extract.schema).parquet(path)

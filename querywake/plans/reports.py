@@ -17,8 +17,9 @@ from querywake.operators.volume import top_queries
 from querywake.operators.zero_results import zero_result_daily
 from querywake.plans.concurrency import run_together
 from querywake.schemas import LOG_SCHEMAS
-from querywake.sources.filesystem import join_path
+from querywake.session import named_step
 from querywake.sources.inputs import Tables
+from querywake.sources.tables import store_result
 
 REPORTS: dict[str, Callable[[Tables, datetime], DataFrame]] = {
     "ctr_by_query": lambda log, _: ctr_by_query(log.queries, log.click_events),
@@ -40,8 +41,7 @@ def store_reports(log: Tables, folder: str, as_of: datetime) -> dict[str, DataFr
     log = log.snapshot(*LOG_SCHEMAS)
 
     def store(name: str) -> DataFrame:
-        report, path = with_plain_types(REPORTS[name](log, as_of)), join_path(folder, f"{name}.parquet")
-        report.write.mode("overwrite").parquet(path)
-        return report.sparkSession.read.schema(report.schema).parquet(path)
+        with named_step(log.queries.sparkSession, f"Computing {name}"):
+            return store_result(with_plain_types(REPORTS[name](log, as_of)), folder, name)
 
     return dict(zip(REPORTS, run_together(partial(store, name) for name in REPORTS), strict=True))

@@ -1,10 +1,15 @@
-"""The Spark settings that the jobs run best with."""
+"""The Spark session: the settings that the jobs run best with, and telling what a session is working on."""
 
+import logging
+import time
 import warnings
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 # With more shuffle partitions than this, Spark by default records only average sizes, in which a hot key does not show.
 _EXACTLY_MEASURED_PARTITIONS = 2000
 
@@ -44,3 +49,16 @@ def warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
     if lacking:
         advice = ", ".join(f"{key}={RECOMMENDED_SETTINGS[key]}" for key in lacking)
         warnings.warn(f"Hot join keys will not be split unless the session is started with {advice}", stacklevel=3)
+
+
+@contextmanager
+def named_step(spark: SparkSession, description: str) -> Iterator[None]:
+    """Label the block's Spark jobs, so that they can be told apart in event logs, and log the time that it took."""
+    context, started = spark.sparkContext, time.monotonic()
+    outer = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    try:
+        yield
+    finally:
+        context.setJobDescription(outer)
+    logger.info("%s took %.1f s", description, time.monotonic() - started)

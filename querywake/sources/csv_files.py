@@ -4,6 +4,7 @@ Fields with commas, quotes or line breaks are quoted, and inner quotes are doubl
 empty field, and the empty text a quoted one.
 """
 
+import posixpath
 import uuid
 from collections.abc import Collection
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from querywake.schemas import STRING, SchemaMismatch
+from querywake.session import named_step
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.scratch import temporary_folder
 
@@ -38,8 +40,9 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 
 def write_csv_file(rows: DataFrame, path: str) -> None:
     """Write a small report as one named file, in its row order. Use :func:`write_csv` for tables."""
-    files = FileSystem(rows.sparkSession)
-    with temporary_folder(rows.sparkSession, "csv") as folder:
+    spark = rows.sparkSession
+    files = FileSystem(spark)
+    with named_step(spark, f"Exporting {posixpath.basename(path)}"), temporary_folder(spark, "csv") as folder:
         write_csv(rows.coalesce(1), folder, rows_per_file=0)
         (part,) = (name for name in files.names_in(folder) if name.startswith("part-"))
         files.copy(join_path(folder, part), path)
@@ -55,8 +58,8 @@ def read_csv(
     """Read a CSV file or folder by its header, dropping records whose fields are all empty.
 
     Without a ``schema`` the types are inferred, except for ``text_columns``: a search for ``0042`` must
-    not turn into a number. A missing file, a missing column and a malformed record
-    are errors. Pass ``line_end="\\r\\n"`` for files written on Windows.
+    not turn into a number. A missing file, a missing column and a malformed record are errors.
+    Pass ``line_end="\\r\\n"`` for files written on Windows.
     """
     if not FileSystem(spark).exists(path):
         raise FileNotFoundError(f"There is no CSV file at {path}")

@@ -5,7 +5,6 @@ swapped in after the last task has succeeded, so a failed job leaves the table a
 atomic across partitions, and a table must have one writer at a time.
 """
 
-import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +14,12 @@ from pyspark.sql.types import StructField, StructType
 from querywake.functions.columns import any_null
 from querywake.operators.generic.joins import lookup, merge
 from querywake.schemas import STRING, SchemaMismatch
+from querywake.session import named_step
 from querywake.sources.filesystem import FileSystem, join_path
+from querywake.sources.inputs import table_path
 from querywake.sources.layout import TableSpec
 from querywake.sources.scratch import temporary_table
 
-logger = logging.getLogger(__name__)
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -36,11 +35,23 @@ def require_valid_keys(rows: DataFrame, keys: Sequence[str], table: str) -> None
         raise KeyViolation(f"Null or repeated key for {table}: {offender.asDict()}")
 
 
-def batch_folder(batch_id: int | str) -> str:
-    """The name of the folder that holds one batch."""
+def batch_name(batch_id: int | str) -> str:
+    """A batch id as text that is safe to use in a path."""
     if not str(batch_id).replace("-", "").replace("_", "").isalnum():
         raise ValueError(f"A batch id consists of letters, digits, '-' and '_', unlike {batch_id!r}")
-    return f"{BATCH_COLUMN}={batch_id}"
+    return str(batch_id)
+
+
+def batch_folder(batch_id: int | str) -> str:
+    """The name of the folder that holds one batch."""
+    return f"{BATCH_COLUMN}={batch_name(batch_id)}"
+
+
+def store_result(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the table ``name`` of a folder with ``rows``, in their own columns and order, and return it as stored."""
+    path = table_path(folder, name)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class _ParquetTable:
@@ -116,7 +127,8 @@ class _ParquetTable:
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
         overwrite = "DYNAMIC" if keep_other_partitions else "STATIC"
-        rows.write.partitionBy(*folders).option("partitionOverwriteMode", overwrite).parquet(self.path, mode)
+        with named_step(self.spark, f"Writing {self.spec.name}"):
+            rows.write.partitionBy(*folders).option("partitionOverwriteMode", overwrite).parquet(self.path, mode)
 
 
 class Table(_ParquetTable):
@@ -126,17 +138,14 @@ class Table(_ParquetTable):
         """Create the table, empty or from ``rows``. An existing table is left alone."""
         if not self.exists():
             self._write(self._scan([]) if rows is None else self._balanced(rows), "overwrite")
-            logger.info("Created %s", self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
         self._write(self._balanced(rows), "overwrite")
-        logger.info("Replaced %s", self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in, and keep the others."""
         self._write(self._balanced(rows), "overwrite", keep_other_partitions=True)
-        logger.info("Replaced partitions of %s", self.path)
 
     def replace_clustered(self, rows: DataFrame) -> None:
         """:meth:`replace`, giving the files of a partition separate ranges of the sort columns.
@@ -146,13 +155,11 @@ class Table(_ParquetTable):
         """
         order = [*(field.name for field in self._folder_fields()), *self.spec.sort_by, *self.spec.keys]
         self._write(self._with_partition(self._typed(rows)).repartitionByRange(*order), "overwrite")
-        logger.info("Replaced %s", self.path)
 
     def append(self, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> None:
         """Add rows. Columns that they lack take their value from ``defaults``, or else null."""
         omitted = {name: value for name, value in (defaults or {}).items() if name not in rows.columns}
         self._write(self._balanced(rows.withColumns(omitted).to(self.spec.schema)), "append")
-        logger.info("Appended to %s", self.path)
 
     def upsert(self, rows: DataFrame, update_columns: Collection[str] | None = None) -> None:
         """Insert rows with new keys, update those with stored keys and keep all others.
@@ -162,7 +169,7 @@ class Table(_ParquetTable):
         :class:`KeyViolation` before anything changes.
         """
         keys, changing = self.spec.keys, self._changing_columns(update_columns)
-        with temporary_table(self._typed(rows)) as updates:
+        with named_step(self.spark, f"Upserting {self.spec.name}"), temporary_table(self._typed(rows)) as updates:
             require_valid_keys(updates, keys, self.spec.name)
             if self.spec.partitioning is None:
                 with temporary_table(merge(self.read(), updates, keys, changing)) as merged:
@@ -171,7 +178,6 @@ class Table(_ParquetTable):
                 touched = self._touched_partitions(updates)
                 merged = merge(self.read(touched), updates, keys, changing) if touched else updates
                 self._write(self._balanced(merged), "overwrite", keep_other_partitions=True)
-        logger.info("Upserted into %s", self.path)
 
     def _changing_columns(self, update_columns: Collection[str] | None) -> list[str]:
         spec = self.spec
@@ -206,10 +212,8 @@ class BatchLog(_ParquetTable):
     """
 
     def append(self, rows: DataFrame, batch_id: int | str) -> None:
-        folder = batch_folder(batch_id)
-        labelled = self._balanced(rows).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+        labelled = self._balanced(rows).withColumn(BATCH_COLUMN, F.lit(batch_name(batch_id)))
         self._write(labelled, "overwrite", keep_other_partitions=True)
-        logger.info("Stored %s in %s", folder, self.path)
 
     def partitions_of(self, batch_id: int | str) -> list[str]:
         """The partitions in which a batch has rows."""
@@ -220,7 +224,7 @@ class BatchLog(_ParquetTable):
 
     def read_other_batches(self, batch_id: int | str) -> DataFrame:
         """The table as it would be without a batch, with the partition columns that filters can prune on."""
-        return self.read_with_partitions().filter(F.col(BATCH_COLUMN) != str(batch_id))
+        return self.read_with_partitions().filter(F.col(BATCH_COLUMN) != batch_name(batch_id))
 
     def history_of(self, batch_id: int | str, key: str) -> DataFrame:
         """The rows of all batches that share a ``key`` with this one. The key must decide the partition."""

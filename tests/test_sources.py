@@ -1,5 +1,6 @@
 """Reading input tables from files and from a database, and CSV in both directions."""
 
+import json
 import random
 import uuid
 from contextlib import closing
@@ -10,11 +11,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from querywake import Tables, read_tables
+from querywake.plans import marts
 from querywake.plans.load import import_log
-from querywake.plans.specs import LOG_TABLES
+from querywake.plans.serving import publish_marts
+from querywake.plans.specs import DAILY_SUMMARY, LOG_TABLES
 from querywake.schemas import INT, LOG_SCHEMAS, STRING, SchemaMismatch, schema_of
 from querywake.sources.csv_files import read_csv, write_csv, write_csv_file
 from querywake.sources.database import Database, database_snapshot, share_snapshot
+from querywake.sources.event_logs import read_statement_stats
 from tests.compare import assert_same_rows, rows_of, table_of
 from tests.logs import HAND_LOG, arrow_table, frame, log_of, user
 
@@ -137,3 +141,37 @@ def test_postgresql_readers_adopt_the_exported_snapshot():
     statement = MagicMock()
     statement.executeQuery.return_value.getString.return_value = "00000003-1"
     assert share_snapshot(statement)["sessionInitStatement"].endswith("SET TRANSACTION SNAPSHOT '00000003-1'")
+
+
+def test_published_mart_equals_the_stored_one_after_any_number_of_runs(spark, database, warehouse):
+    with pytest.raises(FileNotFoundError, match=DAILY_SUMMARY.name):
+        publish_marts(warehouse, database)
+    marts.upsert_daily_summary(marts.stage(log_of(spark, **HAND_LOG)), warehouse)
+    for _ in range(2):
+        publish_marts(warehouse, database, [DAILY_SUMMARY])
+    assert_same_rows(spark.read.jdbc(database.url, DAILY_SUMMARY.name), warehouse.table(DAILY_SUMMARY).read())
+
+
+def test_event_logs_give_each_statement_its_calls_and_time(spark, tmp_path):
+    def logged(kind, execution, time, **details):
+        name = f"org.apache.spark.sql.execution.ui.SparkListenerSQLExecution{kind}"
+        return json.dumps({"Event": name, "executionId": execution, "time": time, **details})
+
+    # Made up for the test: a log that was cut off in mid-line, and one that rolled over during a statement.
+    logs = {
+        "app-1.inprogress": [
+            logged("Start", 0, 100, description="load"),
+            logged("End", 0, 130),
+            logged("Start", 1, 140, description="unfinished"),
+            logged("End", 1, 150)[:-20],
+        ],
+        "eventlog_v2_app-2/events_1_app-2": [
+            logged("Start", 0, 500, description="load", rootExecutionId=0),
+            logged("Start", 1, 501, description="nested", rootExecutionId=0),
+        ],
+        "eventlog_v2_app-2/events_2_app-2": [logged("End", 1, 502), logged("End", 0, 512)],
+    }
+    for name, lines in logs.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines))
+    assert rows_of(read_statement_stats(spark, str(tmp_path)).drop("statement_id")) == [("load", 2, 42.0, None)]
