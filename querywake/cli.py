@@ -79,6 +79,13 @@ _OPTIONS = {
     "--buckets": {"type": int, "help": "buckets per table (default: the number of shuffle partitions)"},
     "--interval": {"help": "keep running with this pause, such as '1 minute' (default: stop when caught up)"},
     "--event-logs": {"required": True, "help": "the folder that the applications have as spark.eventLog.dir"},
+    "--set": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "WHEN"),
+        "help": "another date or time that the query takes, such as train_until 2025-02-01",
+    },
     "--keep-in": {"help": "keep the tables, files or models that the query stores in this folder"},
     "--save-to": {"help": "write the whole result here as Parquet instead of printing its first rows"},
     "--explain": {"action": "store_true", "help": "print the plan of the result instead of its rows"},
@@ -272,13 +279,22 @@ def list_queries(call: Call) -> None:
         print(f"{name:<30}{function.__doc__.splitlines()[0]}")
 
 
-@command("name", "--source", "--as-of", "--keep-in", "--save-to", "--explain")
+@command("name", "--source", "--as-of", "--set", "--keep-in", "--save-to", "--explain")
 def query(call: Call) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
     function = named_queries()[call.arguments.name]
-    offered = {"as_of": call.as_of, "run_date": call.as_of.date(), "output": call.arguments.keep_in}
-    accepted = {key: value for key, value in offered.items() if key in inspect.signature(function).parameters}
-    return function(call.spark, call.arguments.source, **accepted)
+    parameters = inspect.signature(function).parameters
+    present = {"as_of": call.as_of, "run_date": call.as_of.date()}
+    values = {name: value for name, value in present.items() if name in parameters}
+    for name, text in call.arguments.set:
+        if name not in parameters or parameters[name].annotation not in (date, datetime):
+            raise SystemExit(f"{call.arguments.name} has no date or time called {name}")
+        values[name] = parameters[name].annotation.fromisoformat(text)
+    if call.arguments.keep_in:
+        if "output" not in parameters:
+            raise SystemExit(f"{call.arguments.name} stores nothing to keep; use --save-to for its result")
+        values["output"] = call.arguments.keep_in
+    return function(call.spark, call.arguments.source, **values)
 
 
 @command("statement", "--source", "--save-to", "--explain")

@@ -34,6 +34,10 @@ class FileSystem:
         system, hadoop_path = self.resolve(path)
         return system.exists(hadoop_path)
 
+    def make_folder(self, folder: str) -> None:
+        system, hadoop_path = self.resolve(folder)
+        system.mkdirs(hadoop_path)
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is absent."""
         system, hadoop_path = self.resolve(folder)

@@ -26,7 +26,14 @@ def start(queries: DataFrame, warehouse: Warehouse, log: Tables, interval: str |
 
 
 def apply_batch(warehouse: Warehouse, log: Tables, queries: DataFrame, batch_id: int) -> None:
-    """Stage and file the batch, then summarize again each whole day that it has searches of."""
-    staged = warehouse.batch_log(STAGED_BATCHES)
-    staged.append(marts.stage_some(log, queries), batch_id)
-    marts.upsert_daily_summary(staged.read(staged.partitions_of(batch_id)), warehouse)
+    """Stage and file the batch, then summarize again each whole day that it has searches of.
+
+    A day includes what the nightly job has staged for it, if that job shares the warehouse. A search that both have
+    staged counts once, with the clicks that the nightly job found.
+    """
+    batches = warehouse.batch_log(STAGED_BATCHES)
+    batches.append(marts.stage_some(log, queries), batch_id)
+    days = batches.partitions_of(batch_id)
+    nightly = warehouse.table(specs.STAGED_QUERIES).read(days)
+    streamed = batches.read(days).join(nightly.select("query_id"), "query_id", "left_anti")
+    marts.upsert_daily_summary(nightly.unionByName(streamed), warehouse)

@@ -31,7 +31,7 @@ def replay(
     resumes from its saved progress, and can afterwards carry on with live files in the same inboxes.
     """
     inboxes = {name: inbox_folder(warehouse, name) for name in tables}
-    if used := [folder for folder in inboxes.values() if FileSystem(warehouse.spark).exists(folder)]:
+    if used := [folder for folder in inboxes.values() if FileSystem(warehouse.spark).names_in(folder)]:
         raise FileExistsError(f"Replaying into {', '.join(used)} again would deliver every row twice")
 
     deliveries = {name: split_by_arrival(rows, parts) for name, rows in tables.items()}

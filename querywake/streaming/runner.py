@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from querywake.schemas import INPUT_SCHEMAS
-from querywake.sources.filesystem import join_path
+from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this size rather than all at once.
@@ -20,6 +20,8 @@ def inbox_folder(warehouse: Warehouse, table: str) -> str:
 
 def read_inbox(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream with the declared schema of ``table``."""
+    # A job may start before its first delivery.
+    FileSystem(spark).make_folder(folder)
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)
 

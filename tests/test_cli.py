@@ -85,3 +85,16 @@ def test_a_model_is_trained_once_and_applied_later(spark, source, warehouse, tmp
     assert main(["train", model, *places, "--as-of=2024-01-09"], spark) == 0
     assert main(["score", model, *places, "--since=2024-01-09", f"--save-to={saved}"], spark) == 0
     assert spark.read.parquet(saved).dropna().count() == rows
+
+
+def test_query_takes_further_dates(spark, source, tmp_path):
+    saved = str(tmp_path / "result")
+    options = [f"--source={source}", "--set", "train_until", "2024-01-10", f"--save-to={saved}"]
+    assert main(["query", "query_category_classifier", *options], spark) == 0
+    assert_same_rows(spark.read.parquet(saved), [(105, "transactional", "transactional")])
+
+
+@pytest.mark.parametrize("options", [["--set", "train_until", "2024-01-10"], ["--keep-in=anywhere"]])
+def test_query_refuses_options_that_it_would_ignore(spark, source, options):
+    with pytest.raises(SystemExit, match="position_bias"):
+        main(["query", "position_bias", f"--source={source}", *options], spark)

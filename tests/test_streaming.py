@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from querywake import read_tables
 from querywake.catalog import sql_definitions
 from querywake.operators.generic.shapes import with_plain_types
+from querywake.plans.marts import rebuild_staging
 from querywake.plans.specs import DAILY_SUMMARY
 from querywake.streaming import (
     click_attribution,
@@ -24,7 +25,7 @@ from querywake.streaming import (
 from querywake.streaming.replay import replay, split_by_arrival
 from querywake.streaming.runner import inbox_folder, read_inbox, start_job
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.logs import at, frame, query
+from tests.logs import at, frame, log_of, query, session, user
 
 # Per job: its module, the tables that it streams, and the table that holds its result.
 JOBS = {
@@ -78,6 +79,25 @@ def test_result_survives_any_arrival_order_and_a_replayed_batch(spark, awkward_f
     assert_same_rows(with_plain_types(stored).select(*expected.column_names), expected)
 
 
+def test_a_job_can_start_before_its_first_delivery_and_keep_running(spark, awkward_folder, warehouse):
+    inbox = inbox_folder(warehouse, "queries")
+    job = zero_result_monitor.start(read_inbox(spark, inbox, "queries"), warehouse, interval="1 second")
+    try:
+        read_tables(spark, awkward_folder).queries.write.mode("append").parquet(inbox)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    expected = run_sql(awkward_folder, sql_definitions()["stream_zero_result_monitor"])
+    assert_same_rows(warehouse.table(zero_result_monitor.WINDOWS).read(), expected)
+
+
+def test_streamed_searches_add_to_a_day_that_the_nightly_job_has_staged(spark, warehouse):
+    log = log_of(spark, users=[user(1)], sessions=[session(1)], queries=[query(1), query(2)])
+    rebuild_staging(log, warehouse)
+    daily_summary.apply_batch(warehouse, log, frame(spark, "queries", [query(2), query(3)]), batch_id=0)
+    assert rows_of(warehouse.table(DAILY_SUMMARY).read().select("total_queries")) == [(3,)]
+
+
 def test_a_late_query_unites_two_visits_across_midnight(spark, warehouse):
     def minutes(count):
         return at("2025-01-31 23:30") + timedelta(minutes=count)
