@@ -72,22 +72,19 @@ def fit_position_click_model(
 def _click_histories(queries: DataFrame, results: DataFrame, clicks: DataFrame) -> DataFrame:
     """One row per distinct click history and rank, with the number of text and page ``pairs`` that have it.
 
-    Pairs that were shown and clicked equally often at each rank get the same attractiveness. Most were
-    shown once or twice, so the iterations run on a small fraction of the pairs. A history has one entry per
-    rank, however often its pair was shown.
+    Pairs that were shown and clicked equally often at each rank get the same attractiveness. Most were shown once
+    or twice, so the iterations run on a small fraction of the pairs. A history is known by a 128-bit fingerprint.
     """
-    pair = ["query_text_normalized", "url"]
+    pair, cell = ["query_text_normalized", "url"], ["rank", "shown", "clicked"]
     texts = queries.select("query_id", "query_text_normalized")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *cell)).over(Window.partitionBy(*pair)).alias(half) for half in "ab")
     return (
         lookup(with_clicked(results, clicks, "result_id"), texts, "query_id")
         .groupBy(*pair, "rank")
         .agg(F.count("*").alias("shown"), F.count_if("clicked").alias("clicked"))
-        .groupBy(*pair)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "shown", "clicked"))).alias("history"))
-        .groupBy("history")
+        .withColumn("history_id", F.struct(*halves))
+        .groupBy("history_id", *cell)
         .agg(F.count("*").alias("pairs"))
-        .withColumn("history_id", F.monotonically_increasing_id())
-        .select("history_id", "pairs", F.inline("history"))
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from querywake.functions.columns import any_null, first_match
 from querywake.functions.text import is_blank, parse_count, standardize_code
 from querywake.operators.feed import NUMBER_COLUMNS
-from querywake.operators.generic.joins import flag_known, lookup
+from querywake.operators.generic.id_sets import flag_members
+from querywake.operators.generic.joins import lookup
 from querywake.schemas import PLATFORMS, SESSION_SOURCES
 
 VALID = "valid"
@@ -35,17 +36,19 @@ def judge_required(rows: DataFrame, *columns: str) -> DataFrame:
 
 def dangling_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The distinct values of ``column`` in ``rows`` that the same column of ``parent`` lacks."""
-    return rows.select(column).distinct().join(parent, column, "left_anti")
+    values = flag_members(rows.select(column).distinct(), parent, column, "_known")
+    return values.filter(~F.col("_known")).drop("_known")
 
 
 def judge_references(rows: DataFrame, dangling: Iterable[DataFrame]) -> DataFrame:
-    """Fault the rows that hold one of a column's :func:`dangling_values`, as ``unknown_<column>``."""
-    flags = []
+    """Fault the rows that hold null or one of a column's :func:`dangling_values`, as ``unknown_<column>``."""
+    faults = {}
     for values in dangling:
         (column,) = values.columns
-        flags.append(f"unknown_{column}")
-        rows = flag_known(rows, values, column, flags[-1])
-    return with_status(rows, **{flag: F.col(flag) for flag in flags}).drop(*flags)
+        fault = f"unknown_{column}"
+        rows = flag_members(rows, values, column, fault, skewed=True)
+        faults[fault] = F.col(fault) | F.col(column).isNull()
+    return with_status(rows, **faults).drop(*faults)
 
 
 def judge_query_feed(feed: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def judge_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Each session with standardized platform and source. One that was never closed is not faulty."""
     standardized = sessions.withColumns({name: standardize_code(name) for name in ("platform", "session_source")})
     return with_status(
-        flag_known(standardized, users, "user_id", "_known_user"),
+        flag_members(standardized, users, "user_id", "_known_user", skewed=True),
         unknown_user=~F.col("_known_user"),
         ends_before_start=F.col("ended_at") < F.col("started_at"),
         bad_platform=~F.col("platform").isin(*PLATFORMS),

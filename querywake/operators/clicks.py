@@ -10,6 +10,7 @@ from querywake.functions.arithmetic import percent
 from querywake.functions.columns import is_true
 from querywake.functions.dates import MICROSECOND, micros_between
 from querywake.functions.outcomes import REPORT_DWELL_LABELS, dwell_bucket, found_results
+from querywake.operators.generic.id_sets import flag_members, tally_ids
 from querywake.operators.generic.joins import lookup
 
 # How long after a search a click is still credited to it.
@@ -41,9 +42,8 @@ def with_click_count(rows: DataFrame, clicks: DataFrame, key: str) -> DataFrame:
 
 
 def with_clicked(rows: DataFrame, clicks: DataFrame, key: str) -> DataFrame:
-    """Add ``clicked``: whether the query or result has any click. One shuffle cheaper than counting."""
-    clicked = clicks.select(key).distinct().withColumn("clicked", F.lit(True))
-    return rows.join(clicked, key, "left").withColumn("clicked", is_true("clicked"))
+    """Add ``clicked``: whether the query or result has any click. Much cheaper than counting them."""
+    return flag_members(rows, clicks, key, "clicked")
 
 
 def attribute_clicks(queries: DataFrame, clicks: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
@@ -68,9 +68,9 @@ def attribute_clicks(queries: DataFrame, clicks: DataFrame, window: timedelta =
 def clicks_per_dwell_bucket(clicks: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per occupied dwell bucket: its ``bucket_no``, its ``label`` and its distinct ``clicks``."""
     return (
-        distinct_clicks(clicks)
-        .groupBy(dwell_bucket().alias("bucket_no"))
-        .agg(F.count("*").alias("clicks"))
+        tally_ids(clicks, "click_id", dwell_bucket().alias("bucket_no"))
+        .groupBy("bucket_no")
+        .agg(F.sum("distinct_ids").alias("clicks"))
         .withColumn("label", F.get(F.lit(list(labels)), F.col("bucket_no")))
     )
 

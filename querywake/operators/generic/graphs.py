@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querywake.operators.generic.joins import flag_known, lookup
+from querywake.operators.generic.id_sets import flag_members
+from querywake.operators.generic.joins import lookup
 from querywake.sources.scratch import materialize, materialize_split
 
 
@@ -33,8 +34,8 @@ def climb(links: DataFrame, **values: PathValue) -> DataFrame:
     state = links.select(
         "node", F.col("parent").alias("ancestor"), *(value.of_link.alias(name) for name, value in values.items())
     )
-    state = flag_known(state, links.select(F.col("node").alias("ancestor")), "ancestor", "at_top")
-    state = state.withColumn("at_top", ~F.col("at_top"))
+    state = flag_members(state, links.select(F.col("node").alias("ancestor")), "ancestor", "has_link", skewed=True)
+    state = state.withColumn("at_top", ~F.col("has_link")).drop("has_link")
 
     finished = state.limit(0)
     while True:
@@ -67,9 +68,9 @@ def find_cycles(links: DataFrame) -> DataFrame:
         previous = current
 
     cycles = state.select(F.col("node").alias("ancestor"), F.col("least").alias("cycle"))
-    members = state.select(F.col("ancestor").alias("node")).distinct()
+    members = state.select(F.col("ancestor").alias("node"))
     named = lookup(state, cycles, "ancestor").select("node", "cycle")
-    return flag_known(named, members, "node", "on_cycle")
+    return flag_members(named, members, "node", "on_cycle")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,13 +1,10 @@
-"""Joins for large tables: looking up, narrowing and merging by key."""
+"""Joins for large tables: looking up and merging by key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most ids that are ever sent to every executor.
-MAX_BROADCAST_IDS = 500_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to ``table``, which has one row per key.
@@ -22,25 +19,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def flag_known(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether the row's key is in ``table``, which has one row per key."""
-    known = table.select(on, F.lit(True).alias(flag))
-    return lookup(rows, known, on, "left").withColumn(flag, F.col(flag).isNotNull())
-
-
-def narrow(rows: DataFrame, wanted: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Keep all rows whose id ``key`` occurs in ``wanted``, and drop as many others as is possible without a shuffle.
-
-    That spares a job on one day or one batch from shuffling a whole table. ``wanted`` is counted now: up to
-    ``max_broadcast`` ids are broadcast, and beyond that only their range is used, which lets the scan skip old files
-    where ids grow with time.
-    """
-    ids = wanted.select(key)
-    count, least, greatest = ids.agg(F.count("*"), F.min(key), F.max(key)).first()
-    in_range = rows.filter(F.col(key).between(F.lit(least), F.lit(greatest)))
-    return in_range.join(F.broadcast(ids), key, "left_semi") if count <= max_broadcast else in_range
-
-
 def merge(stored: DataFrame, updates: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``stored`` with ``columns`` taken from the update of the same key, plus the updates with new keys.
 

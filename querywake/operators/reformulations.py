@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from querywake.functions.outcomes import found_nothing
 from querywake.operators.clicks import with_clicked
 from querywake.operators.generic.graphs import PathValue, climb, find_cycles
+from querywake.operators.generic.id_sets import flag_members
 from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.ranking import top_per_group
 from querywake.sources.scratch import materialize
@@ -43,9 +44,6 @@ def reformulation_chains(queries: DataFrame) -> DataFrame:
 
 def chain_outcomes(queries: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per original search that was refined: how its chain grew, where it ended and when it first paid off."""
-    facts = with_clicked(queries, clicks, "query_id").select(
-        "query_id", "query_text_normalized", "submitted_at", "result_count", "clicked"
-    )
     descendants = _descendants(queries, hops=PathValue(F.lit(1), lambda lower, upper: lower + upper))
     roots = descendants.select("root_query_id").distinct()
     members = descendants.unionByName(roots.withColumns({"query_id": F.col("root_query_id"), "hops": F.lit(0)}))
@@ -53,7 +51,7 @@ def chain_outcomes(queries: DataFrame, clicks: DataFrame) -> DataFrame:
     depth = F.col("hops") + 1
     final = F.max(F.struct("hops", "submitted_at", "query_id", "query_text_normalized"))
     return (
-        members.join(facts, "query_id")
+        with_clicked(members.join(queries, "query_id"), clicks, "query_id")
         .groupBy("root_query_id")
         .agg(
             F.min_by("query_text_normalized", "hops").alias("root_text"),
@@ -75,16 +73,12 @@ def broken_chains(queries: DataFrame) -> DataFrame:
     orphan, or the least id on that cycle.
     """
     climbed = climb(_links(queries), highest=PathValue(F.col("node"), lambda lower, upper: upper))
-    known = queries.select(F.col("query_id").alias("ancestor"))
-    orphaned = lookup(climbed.filter("at_top"), known, "ancestor", "left_anti").select(
-        "node",
-        F.when(F.col("node") == F.col("highest"), "orphan").otherwise("below_orphan"),
-        "highest",
-    )
+    cause = F.when(F.col("node") == F.col("highest"), "orphan").otherwise("below_orphan")
+    orphaned = _with_root(climbed, queries).filter(~F.col("has_root")).select("node", cause, "highest")
+
     endless = _links(queries).join(climbed.filter(~F.col("at_top")), "node", "left_semi")
-    circular = find_cycles(materialize(endless)).select(
-        "node", F.when(F.col("on_cycle"), "cycle").otherwise("below_cycle"), "cycle"
-    )
+    cause = F.when(F.col("on_cycle"), "cycle").otherwise("below_cycle")
+    circular = find_cycles(materialize(endless)).select("node", cause, "cycle")
     return orphaned.union(circular).toDF("query_id", "cause", "anchor_query_id")
 
 
@@ -116,8 +110,13 @@ def _links(queries: DataFrame) -> DataFrame:
     return linked.select(F.col("query_id").alias("node"), F.col("parent_query_id").alias("parent"))
 
 
+def _with_root(climbed: DataFrame, queries: DataFrame) -> DataFrame:
+    """The climbs that came to an end, with ``has_root``: whether the query at that end is in the log."""
+    known = queries.select(F.col("query_id").alias("ancestor"))
+    return flag_members(climbed.filter("at_top"), known, "ancestor", "has_root", skewed=True)
+
+
 def _descendants(queries: DataFrame, **values: PathValue) -> DataFrame:
     """The searches below an original one: ``query_id``, ``root_query_id`` and the values of the path."""
-    roots = queries.filter(F.col("parent_query_id").isNull()).select(F.col("query_id").alias("ancestor"))
-    rooted = lookup(climb(_links(queries), **values).filter("at_top"), roots, "ancestor")
+    rooted = _with_root(climb(_links(queries), **values), queries).filter("has_root")
     return rooted.select(F.col("node").alias("query_id"), F.col("ancestor").alias("root_query_id"), *values)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from querywake.functions.arithmetic import percent
 from querywake.functions.outcomes import found_nothing
-from querywake.operators.generic.joins import flag_known, lookup
+from querywake.operators.clicks import with_clicked
+from querywake.operators.generic.id_sets import flag_members
+from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.series import rolling_metric
 from querywake.operators.volume import daily_volume
 
@@ -58,16 +60,14 @@ def zero_result_recovery(queries: DataFrame, clicks: DataFrame) -> DataFrame:
     session's last clicked search answers that without pairing up the session's searches.
     """
     last_success = (
-        queries.join(clicks.select("query_id").distinct(), "query_id")
+        with_clicked(queries, clicks, "query_id")
+        .filter("clicked")
         .groupBy("session_id")
         .agg(F.max("submitted_at").alias("last_success_at"))
     )
-    parents = (
-        queries.filter(F.col("parent_query_id") != F.col("query_id"))
-        .select(F.col("parent_query_id").alias("query_id"))
-        .distinct()
-    )
-    failed = flag_known(queries.filter(found_nothing()), parents, "query_id", "was_rephrased")
+    parent = F.col("parent_query_id")
+    parents = queries.filter(parent != F.col("query_id")).select(parent.alias("query_id"))
+    failed = flag_members(queries.filter(found_nothing()), parents, "query_id", "was_rephrased")
     failures = (
         lookup(failed, last_success, "session_id", "left")
         .groupBy("query_text_normalized")

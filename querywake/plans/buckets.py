@@ -8,6 +8,7 @@ Ids are unique, so the buckets come out even however skewed the log is.
 from functools import partial
 
 from querywake.operators.clicks import distinct_clicks
+from querywake.operators.generic.id_sets import BUCKET_KEY
 from querywake.plans.concurrency import run_together
 from querywake.schemas import LOG_SCHEMAS, id_column
 from querywake.sources.filesystem import FileSystem, join_path
@@ -28,8 +29,9 @@ def bucket_log(log: Tables, warehouse: Warehouse, database: str, buckets: int |
 
     def store(name: str) -> None:
         key = id_column(name)
+        rows = log[name].withMetadata(key, {BUCKET_KEY: True})
         # Partitioning the rows like the buckets gives one file per bucket rather than one per task and bucket.
-        writer = log[name].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=join_path(folder, name))
 
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, folder])

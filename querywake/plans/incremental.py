@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querywake.functions.dates import DAY, as_utc, instant, utc_date
-from querywake.operators.generic.joins import narrow
+from querywake.operators.generic.id_sets import narrow
 from querywake.operators.marts import daily_summary
 from querywake.operators.periods import submitted_between
 from querywake.plans import marts, specs

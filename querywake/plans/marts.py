@@ -8,7 +8,7 @@ from querywake.functions.dates import DAY
 from querywake.operators import marts
 from querywake.operators.cleaning import judge_required, rejected_rows, valid_rows
 from querywake.operators.click_through import daily_ctr
-from querywake.operators.generic.joins import narrow
+from querywake.operators.generic.id_sets import narrow
 from querywake.operators.periods import submitted_between
 from querywake.operators.sketches import daily_user_sketches
 from querywake.plans import specs

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from querywake.operators.generic import graphs, joins, ranking, series
+from querywake.operators.generic import graphs, id_sets, joins, ranking, series
 from querywake.operators.generic.statistics import median_of_counts
 from querywake.operators.periods import last_days
 from tests.compare import assert_same_rows, rows_of, settings, table_of
@@ -57,6 +57,24 @@ def test_median_is_exact_for_any_bucket_size(spark, bucket_bits):
     assert_same_rows(medians, [(group, float(statistics.median(values))) for group, values in groups.items()])
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_id_sets_are_exact_at_the_edges_of_blocks_and_of_the_range(spark, key_type):
+    ids = [*range(-130, 130), -(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1, None]
+    chosen = [*random.Random(0).choices(ids, k=200), -1, 63, -(2**63), 2**63 - 1, None]
+    rows, members = (
+        table_of(spark, "id bigint", zip(values)).selectExpr("id", f"CAST(id AS {key_type}) AS key")
+        for values in (ids, chosen)
+    )
+    present = [value for value in chosen if value is not None]
+
+    for skewed in (False, True):
+        flagged = id_sets.flag_members(rows, members, "key", "found", skewed).drop("key")
+        assert_same_rows(flagged, [(value, value in present) for value in ids])
+    assert_same_rows(id_sets.narrow(rows, members, "key").select("id"), list(zip(set(present))))
+    totals = id_sets.tally_ids(members, "key").groupBy().sum("id_rows", "distinct_ids")
+    assert rows_of(totals) == [(len(present), len(set(present)))]
+
+
 def test_trailing_window_includes_its_start_and_ends_only_on_request(spark):
     moments = [(at(text),) for text in ("2025-02-22 11:59:59.999999", "2025-02-22 12:00", "2025-03-01 12:00")]
     queries, naive_noon = table_of(spark, "submitted_at timestamp", moments), datetime(2025, 3, 1, 12)

@@ -67,6 +67,11 @@ def test_rejections_cascade_from_parents_and_an_earlier_load_is_gone(spark, ware
     assert rows_of(warehouse.quarantined("click_events").select("click_id", "reason")) == [(2, "unknown_result_id")]
 
 
+def test_a_row_that_names_no_parent_is_rejected(spark, warehouse):
+    load.load_log(small_log(spark, sessions=[session(1), session(2, user_id=None)]), warehouse)
+    assert rows_of(warehouse.quarantined("sessions").select("session_id", "reason")) == [(2, "unknown_user_id")]
+
+
 def test_bad_input_stops_the_flow_before_anything_changes(spark, warehouse):
     source = log_of(spark, **HAND_LOG)
     load.load_log(source, warehouse)

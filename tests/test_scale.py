@@ -14,7 +14,8 @@ from querywake.catalog import named_queries, sql_definitions
 from querywake.catalog.defaults import RUN_DATE
 from querywake.operators import feed, reformulations
 from querywake.operators.click_through import ctr_by_query
-from querywake.operators.generic.joins import lookup, narrow
+from querywake.operators.generic.id_sets import flag_members, narrow
+from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.ranking import number_in_order
 from querywake.operators.generic.shapes import with_plain_types
 from querywake.operators.positions import position_bias
@@ -94,6 +95,10 @@ def test_lookup_splits_a_hot_key_even_against_its_own_totals(skewed):
     assert largest_share_of_a_task(lookup(skewed, totals, "key")) < 0.1
 
 
+def test_membership_of_a_hot_key_is_tested_by_many_tasks(skewed):
+    assert largest_share_of_a_task(flag_members(skewed, skewed, "key", "found", skewed=True)) < 0.1
+
+
 def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, skewed):
     table = spark.range(0, SKEWED_ROWS, numPartitions=1).toDF("key")
     with settings(spark, {"spark.sql.shuffle.partitions": "2048"}):
@@ -121,10 +126,10 @@ def test_a_hot_partition_is_written_by_many_tasks(skewed, warehouse):
     assert len(data_files(f"{table.path}/day=1970-01-01")) >= 5
 
 
-@pytest.mark.parametrize(("max_broadcast", "kept"), [(2, [2, 4]), (1, [2, 3, 4])])
+@pytest.mark.parametrize(("max_broadcast", "kept"), [(2, [200, 400]), (1, [200, 300, 400])])
 def test_query_ids_are_broadcast_only_while_they_are_few(spark, max_broadcast, kept):
-    clicks = frame(spark, "click_events", [click(number, number) for number in range(1, 6)])
-    narrowed = narrow(clicks, frame(spark, "queries", [query(2), query(4)]), "query_id", max_broadcast)
+    clicks = frame(spark, "click_events", [click(number, 100 * number) for number in range(1, 6)])
+    narrowed = narrow(clicks, frame(spark, "queries", [query(200), query(400)]), "query_id", max_broadcast)
     assert sorted(query_id for (query_id,) in rows_of(narrowed.select("query_id"))) == kept
     assert ("Broadcast" in plan_of(narrowed)) == (max_broadcast == 2)
 
