@@ -71,6 +71,7 @@ _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the present, in ISO form and UTC (default: now)"},
     "--since": {"type": date.fromisoformat, "help": "work only on the searches from this date on"},
     "--until": {"type": datetime.fromisoformat, "help": "take in only rows received before this time"},
+    "--max-rejected": {"type": float, "help": "load nothing if a table would lose more than this share, such as 0.05"},
     "--batch-id": {"required": True, "help": "name of this delivery; a retry must use the same"},
     "--url": {"required": True, "help": f"JDBC address; the password is read from ${PASSWORD_VARIABLE}"},
     "--user": {"help": "database user"},
@@ -145,16 +146,16 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command(*_FROM_SOURCE, "--warehouse", "--as-of")
+@command(*_FROM_SOURCE, "--warehouse", "--as-of", "--max-rejected")
 def run(call: Call) -> DataFrame:
     """Load the log, build the marts, store the reports and export the dashboard."""
-    return run_flow(call.source, call.warehouse, call.as_of)
+    return run_flow(call.source, call.warehouse, call.as_of, call.arguments.max_rejected)
 
 
-@command(*_FROM_SOURCE, "--warehouse")
+@command(*_FROM_SOURCE, "--warehouse", "--max-rejected")
 def load(call: Call) -> DataFrame:
     """Reload the five log tables, enforcing schemas and foreign keys."""
-    return load_log(call.source, call.warehouse)
+    return load_log(call.source, call.warehouse, call.arguments.max_rejected)
 
 
 @command(*_DATABASE, "--warehouse")

@@ -34,14 +34,11 @@ def judge_required(rows: DataFrame, *columns: str) -> DataFrame:
     return with_status(rows, **{f"missing_{name}": F.col(name).isNull() for name in columns})
 
 
-def dangling_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """The distinct values of ``column`` in ``rows`` that the same column of ``parent`` lacks."""
-    values = flag_members(rows.select(column).distinct(), parent, column, "_known")
-    return values.filter(~F.col("_known")).drop("_known")
-
-
 def judge_references(rows: DataFrame, dangling: Iterable[DataFrame]) -> DataFrame:
-    """Fault the rows that hold null or one of a column's :func:`dangling_values`, as ``unknown_<column>``."""
+    """Fault the rows that refer to no parent or to a missing one, as ``unknown_<column>``.
+
+    Each table in ``dangling`` has one column of ``rows``, and lists its values for which there is no parent.
+    """
     faults = {}
     for values in dangling:
         (column,) = values.columns

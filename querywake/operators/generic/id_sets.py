@@ -18,6 +18,9 @@ BUCKET_KEY = "bucket_key"
 # The most masks, of two integers each, that are ever sent to every executor.
 MAX_BROADCAST_BLOCKS = 600_000
 
+_BLOCK_SHIFT = 6
+_BLOCK_SIZE = 2**_BLOCK_SHIFT
+
 
 def tally_ids(rows: DataFrame, key: str, *by: ColumnOrName) -> DataFrame:
     """Parts to be summed per ``by`` group: ``id_rows``, the rows with a non-null ``key``, and ``distinct_ids``."""
@@ -41,6 +44,21 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str, skewe
     return joined.withColumn(flag, is_true(_is_set(bit))).drop("_block", "_bits")
 
 
+def missing_ids(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The distinct values of the integer column ``key`` that occur in ``rows`` but not in ``members``, without null."""
+    block, bit = _packed(F.col(key))
+    known = _masks(members, block, bit).withColumnRenamed("_bits", "_known")
+    return (
+        _masks(rows, block, bit)
+        .join(known, "_block", "left")
+        .withColumn("_bits", F.col("_bits").bitwiseAND(F.bitwise_not(F.zeroifnull("_known"))))
+        .filter(F.col("_bits") != 0)
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_SIZE - 1))))
+        .filter(F.bit_get("_bits", "_place") == 1)
+        .select((F.shiftleft("_block", _BLOCK_SHIFT) + F.col("_place")).alias(key))
+    )
+
+
 def narrow(rows: DataFrame, wanted: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
     """Keep all rows whose id ``key`` occurs in ``wanted``, and drop as many others as is possible without a shuffle.
 
@@ -65,7 +83,13 @@ def _is_set(bit: Column) -> Column:
 
 
 def _block_and_bit(key: StructField) -> tuple[Column, Column]:
-    value, one = F.col(key.name), F.lit(1).cast("long")
-    if not isinstance(key.dataType, IntegralType) or key.metadata.get(BUCKET_KEY):
-        return value, F.when(value.isNotNull(), one)
-    return F.shiftright(value, 6), F.call_function("shiftleft", one, value.bitwiseAND(63).cast("int"))
+    """A key's block and its bit in that block's mask. A key that is not packed is a block of its own."""
+    value = F.col(key.name)
+    if isinstance(key.dataType, IntegralType) and not key.metadata.get(BUCKET_KEY):
+        return _packed(value)
+    return value, F.when(value.isNotNull(), 1)
+
+
+def _packed(value: Column) -> tuple[Column, Column]:
+    place = value.bitwiseAND(_BLOCK_SIZE - 1).cast("int")
+    return F.shiftright(value, _BLOCK_SHIFT), F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -44,7 +44,7 @@ def reformulation_chains(queries: DataFrame) -> DataFrame:
 
 def chain_outcomes(queries: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per original search that was refined: how its chain grew, where it ended and when it first paid off."""
-    descendants = _descendants(queries, hops=PathValue(F.lit(1), lambda lower, upper: lower + upper))
+    descendants = materialize(_descendants(queries, hops=PathValue(F.lit(1), lambda lower, upper: lower + upper)))
     roots = descendants.select("root_query_id").distinct()
     members = descendants.unionByName(roots.withColumns({"query_id": F.col("root_query_id"), "hops": F.lit(0)}))
 

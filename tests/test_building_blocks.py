@@ -75,6 +75,13 @@ def test_id_sets_are_exact_at_the_edges_of_blocks_and_of_the_range(spark, key_ty
     assert rows_of(totals) == [(len(present), len(set(present)))]
 
 
+def test_missing_ids_are_listed_once_each(spark):
+    ids = [*range(-70, 200), -(2**63), 2**63 - 1]
+    known = [*random.Random(0).sample(range(-100, 100), 100), None]
+    rows, members = (table_of(spark, "id bigint", zip(values)) for values in ([*ids, *ids, None], known))
+    assert_same_rows(id_sets.missing_ids(rows, members, "id"), list(zip(set(ids) - set(known))))
+
+
 def test_trailing_window_includes_its_start_and_ends_only_on_request(spark):
     moments = [(at(text),) for text in ("2025-02-22 11:59:59.999999", "2025-02-22 12:00", "2025-03-01 12:00")]
     queries, naive_noon = table_of(spark, "submitted_at timestamp", moments), datetime(2025, 3, 1, 12)

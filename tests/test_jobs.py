@@ -81,6 +81,15 @@ def test_bad_input_stops_the_flow_before_anything_changes(spark, warehouse):
     assert sorted(Path(warehouse.root).rglob("*")) == before
 
 
+def test_a_load_that_would_reject_too_much_changes_nothing(spark, warehouse):
+    source = log_of(spark, **HAND_LOG)
+    load.load_log(source, warehouse, max_rejected=0)
+    before = data_files(warehouse.root)
+    with pytest.raises(load.TooManyRejected, match="4 of 6 rows of queries"):
+        load.load_log(source.replacing(users=source.users.filter("user_id > 1")), warehouse, max_rejected=0.5)
+    assert data_files(warehouse.root) == before
+
+
 def test_a_warehouse_cannot_be_loaded_into_itself(spark, warehouse):
     write_log(warehouse.root, **HAND_LOG)
     with pytest.raises(ValueError, match="into itself"):
