@@ -12,6 +12,9 @@ from querywake.sources.layout import TableSpec, by_month_of_time
 from querywake.sources.warehouse import Warehouse
 from querywake.streaming.runner import start_job
 
+# Every state partition is saved after every batch. The windows are few and arrive pre-aggregated, so a handful suffice.
+STATE_PARTITIONS = 4
+
 WINDOWS = TableSpec(
     "zero_result_windows",
     schema_of(
@@ -33,4 +36,11 @@ def start(queries: DataFrame, warehouse: Warehouse, interval: str | None = None)
     def publish(changed: DataFrame, batch_id: int) -> None:
         warehouse.table(WINDOWS).upsert(changed)
 
-    return start_job("zero_result_monitor", zero_result_windows(queries), warehouse, publish, interval)
+    # A stream takes its number of state partitions from the session at the moment at which it starts.
+    settings, key = queries.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(key)
+    settings.set(key, STATE_PARTITIONS)
+    try:
+        return start_job("zero_result_monitor", zero_result_windows(queries), warehouse, publish, interval)
+    finally:
+        settings.set(key, usual)

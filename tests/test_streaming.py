@@ -24,7 +24,7 @@ from querywake.streaming import (
 )
 from querywake.streaming.replay import replay, split_by_arrival
 from querywake.streaming.runner import inbox_folder, read_inbox, start_job
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql, settings
 from tests.logs import at, frame, log_of, query, session, user
 
 # Per job: its module, the tables that it streams, and the table that holds its result.
@@ -91,6 +91,14 @@ def test_a_job_can_start_before_its_first_delivery_and_keep_running(spark, awkwa
     assert_same_rows(warehouse.table(zero_result_monitor.WINDOWS).read(), expected)
 
 
+def test_the_monitor_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, warehouse):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        replay(zero_result_monitor.start, {"queries": frame(spark, "queries", [query(1)])}, warehouse, parts=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    stores = Path(warehouse.progress_path("zero_result_monitor")).glob("state/0/[0-9]*")
+    assert len(list(stores)) == zero_result_monitor.STATE_PARTITIONS
+
+
 def test_streamed_searches_add_to_a_day_that_the_nightly_job_has_staged(spark, warehouse):
     log = log_of(spark, users=[user(1)], sessions=[session(1)], queries=[query(1), query(2)])
     rebuild_staging(log, warehouse)
