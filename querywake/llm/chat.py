@@ -112,7 +112,9 @@ def audit(records: DataFrame, chat_format: ChatFormat) -> DataFrame:
         while some := list(islice(digests, 10_000)):
             yield {name: [row[name] for row in some] for name in some[0]}
 
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = (
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
     return map_partitions(decoded.repartition("conv_id").sortWithinPartitions(*_RECORD), digest, schema)
 
 

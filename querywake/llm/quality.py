@@ -126,9 +126,8 @@ def _verdicts(docs: DataFrame, vocabulary_file: str, rules: QualityRules) -> Dat
         .when(F.col("chars_per_token") > limit("max_chars_per_token"), "many_chars_per_token")
         .when(F.col("token_entropy") < limit("min_token_entropy"), "low_token_entropy")
     )
-    banded = measured.withColumns(
-        {"base_failed": too_short | repetitive, "reason": reason, "length_class": F.floor(F.log2(F.col("n_tokens") + 1))}
-    )
+    banded = measured.withColumns({"base_failed": too_short | repetitive, "reason": reason})
+    banded = banded.withColumn("length_class", F.floor(F.log2(F.col("n_tokens") + 1)))
     fences = stored(_fences(banded.filter(F.col("reason").isNull()), rules))
     unusual = [F.when(F.col(name) < F.col(f"{name}_fence"), f"{name}_below_language") for name in _FENCED]
     judged = lookup(banded, fences, _PEERS, "left").withColumn("reason", F.coalesce("reason", *unusual))

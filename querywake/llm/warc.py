@@ -37,7 +37,7 @@ def write_archives(
     min_revisit_bytes: int = 100,
     file_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """Store a record per row of ``page_id``, ``url`` and ``html``; returns each ``file`` with its number of ``records``.
+    """Store a record per row of ``page_id``, ``url`` and ``html``; returns each ``file`` and its count of ``records``.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the least id is a response and the
     others are revisits that refer to it. Each file has its own dictionary, and is closed after about ``file_bytes``.
