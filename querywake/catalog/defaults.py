@@ -17,12 +17,18 @@ RUN_DATE = AS_OF.date()
 # When a job that is shown catching up had last run.
 PREVIOUS_RUN_AT = datetime(2025, 2, 26, tzinfo=UTC)
 
+# The first date that a nightly run on recent dates rebuilds.
+REBUILD_FROM = date(2025, 2, 26)
+
 # A past run date whose top queries are computed again, now that more rows have arrived.
 RERUN_DATE = date(2025, 2, 8)
 
 # The arrival time at which the feed's second batch begins.
 SECOND_BATCH_AT = datetime(2025, 2, 1, tzinfo=UTC)
 
+# The arrival time at which the delivery for the second of two nightly runs begins.
+SECOND_DELIVERY_AT = datetime(2025, 2, 15, tzinfo=UTC)
+
 # Models learn from the searches before the first, and forecasts begin on the second.
 TRAIN_UNTIL = datetime(2025, 2, 15, tzinfo=UTC)
 FORECAST_FROM = date(2025, 2, 22)

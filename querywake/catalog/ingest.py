@@ -14,7 +14,7 @@ from querywake.sources.inputs import read_tables
 
 def load_search_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Reload the five log tables, enforcing schemas and foreign keys, and count loaded and rejected rows."""
-    return load.load_log(read_tables(spark, source, verify=True), warehouse_at(spark, output))
+    return load.load_log(read_tables(spark, source), warehouse_at(spark, output))
 
 
 def table_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -24,7 +24,7 @@ def table_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def ingest_top_terms(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store an outside service's top terms, normalized, deduplicated and keyed."""
-    return terms.ingest_top_terms(read_tables(spark, source, verify=True).top_terms, warehouse_at(spark, output))
+    return terms.ingest_top_terms(read_tables(spark, source).top_terms, warehouse_at(spark, output))
 
 
 def append_feed_by_month(
@@ -53,6 +53,27 @@ def upsert_feed_into_queries(spark: SparkSession, source: str, output: str | Non
     )
 
 
+def merge_feed_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Merge the feed into the stored queries in three deliveries and a repeated one, and name each query's winner."""
+    tables, warehouse = read_tables(spark, source), warehouse_at(spark, output)
+    stored = warehouse.table(specs.QUERIES)
+    stored.create_if_absent(tables.queries)
+    for delivery in (0, 1, 2, 0):
+        feed.merge_feed(tables.query_feed.filter(F.pmod("event_id", F.lit(3)) == delivery), warehouse, delivery)
+    return (
+        stored.read()
+        .select("query_id", "session_id", "user_id", "submitted_at", "result_count", "response_time_ms")
+        .join(feed.read_winners(warehouse).select("query_id", "event_id"), "query_id", "left")
+    )
+
+
+def compact_raw_events(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Archive the raw feed with one batch per day of arrival, merge its small files, and describe each month."""
+    warehouse = warehouse_at(spark, output)
+    feed.archive_history(read_tables(spark, source).query_feed, warehouse)
+    return feed.compact_archive(warehouse)
+
+
 def write_queries_by_day(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the queries partitioned by day and clustered by text, and describe each partition."""
     warehouse = warehouse_at(spark, output)
@@ -61,8 +82,8 @@ def write_queries_by_day(spark: SparkSession, source: str, output: str | None =
 
 
 def bucket_search_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the log bucketed by id in a new catalog database, so that reports shuffle less, and count its rows."""
-    database = f"search_log_{uuid.uuid4().hex}"
+    """Store the log bucketed by id in a catalog database, so that reports shuffle less, and count its rows."""
+    database = f"search_log_{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {output}').hex}"
     return load.log_row_counts(buckets.bucket_log(read_tables(spark, source), warehouse_at(spark, output), database))
 
 

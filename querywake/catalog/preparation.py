@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from querywake.catalog.defaults import warehouse_at
 from querywake.operators import arrivals, feed, quality, sessions, statements, terms
-from querywake.plans import cleaning
+from querywake.plans import cleaning, statistics
 from querywake.sources.inputs import read_tables
 
 
@@ -65,6 +65,11 @@ def arrival_delays(spark: SparkSession, source: str) -> DataFrame:
     return arrivals.arrival_delays(read_tables(spark, source))
 
 
+def profile_log_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store statistics on every column of the four large log tables: nulls, distinct values, skew and text length."""
+    return statistics.refresh_statistics(read_tables(spark, source), warehouse_at(spark, output))
+
+
 def term_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each tracked term's popularity score, from its daily interest series."""
     tables = read_tables(spark, source)

@@ -23,8 +23,8 @@ def stream_feed_ingest(spark: SparkSession, source: str, output: str | None = No
     """Stream the raw feed into a table that holds the latest version of each query."""
     warehouse = warehouse_at(spark, output)
     replay(feed_ingest.start, {"query_feed": read_tables(spark, source).query_feed}, warehouse)
-    latest = warehouse.table(feed_ingest.LATEST_QUERIES).read()
-    return latest.select(
+    warehouse.batch_log(feed_ingest.LATEST_QUERIES).compact()
+    return feed_ingest.read_latest(warehouse).select(
         "query_id", "event_id", "session_id", "user_id", "query_text", "submitted_at", "received_at", "versions"
     )
 
@@ -32,7 +32,8 @@ def stream_feed_ingest(spark: SparkSession, source: str, output: str | None = No
 def stream_daily_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream the queries into the daily mart, correcting the days that get late rows."""
     log, warehouse = read_tables(spark, source), warehouse_at(spark, output)
-    replay(partial(daily_summary.start, log=log), {"queries": log.queries}, warehouse)
+    start = partial(daily_summary.start, log=log.replacing(queries=log.queries.limit(0)))
+    replay(start, {"queries": log.queries}, warehouse)
     return with_plain_types(warehouse.table(DAILY_SUMMARY).read()).select(
         "summary_date",
         "total_queries",
@@ -55,7 +56,8 @@ def stream_click_attribution(spark: SparkSession, source: str, output: str | Non
     """Match the click stream to the query stream, and say which searches were abandoned."""
     log, warehouse = read_tables(spark, source), warehouse_at(spark, output)
     replay(click_attribution.start, {"queries": log.queries, "click_events": log.click_events}, warehouse)
-    return warehouse.table(click_attribution.ATTRIBUTED_QUERIES).read()
+    warehouse.batch_log(click_attribution.ATTRIBUTED_QUERIES).compact()
+    return click_attribution.read_attributed(warehouse)
 
 
 def stream_user_visits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

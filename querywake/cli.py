@@ -19,8 +19,8 @@ from querywake.plans.adhoc import run_sql
 from querywake.plans.buckets import bucket_log
 from querywake.plans.build import build_and_test, check_log
 from querywake.plans.dashboard import export_dashboard, export_manifest
-from querywake.plans.feed import append_feed, merge_feed
-from querywake.plans.flow import run_flow
+from querywake.plans.feed import append_feed, compact_archive, merge_feed, restore_feed
+from querywake.plans.flow import run_flow, run_with_feed
 from querywake.plans.incremental import refresh_daily_summary
 from querywake.plans.load import import_log, load_log
 from querywake.plans.marts import backfill_top_queries, refresh_daily_ctr
@@ -28,7 +28,9 @@ from querywake.plans.nightly import nightly_inventory, run_nightly
 from querywake.plans.predictions import PREDICTORS, predict, train_model
 from querywake.plans.reports import store_reports
 from querywake.plans.serving import publish_marts
-from querywake.plans.terms import ingest_top_terms
+from querywake.plans.specs import FEED_WINNERS
+from querywake.plans.statistics import refresh_statistics
+from querywake.plans.terms import ingest_top_terms, score_downloads
 from querywake.session import build_session
 from querywake.sources.database import Database
 from querywake.sources.event_logs import read_statement_stats
@@ -59,6 +61,15 @@ _STREAMS = {
     "top-queries": (top_queries.start, ["queries"]),
 }
 
+# The tables that are stored as changes, and become plain tables when they are compacted.
+_CHANGE_TABLES = (
+    FEED_WINNERS,
+    feed_ingest.LATEST_QUERIES,
+    click_attribution.ATTRIBUTED_QUERIES,
+    user_visits.VISIT_CHANGES,
+    top_queries.TEXT_COUNTS,
+)
+
 _OPTIONS = {
     "--source": {"required": True, "help": "folder that holds the input tables as <table>.<format>"},
     "--format": {
@@ -73,6 +84,7 @@ _OPTIONS = {
     "--until": {"type": datetime.fromisoformat, "help": "take in only rows received before this time"},
     "--max-rejected": {"type": float, "help": "load nothing if a table would lose more than this share, such as 0.05"},
     "--batch-id": {"required": True, "help": "name of this delivery; a retry must use the same"},
+    "--downloads": {"required": True, "help": "folder of CSV files with a row per day and a column per term"},
     "--url": {"required": True, "help": f"JDBC address; the password is read from ${PASSWORD_VARIABLE}"},
     "--user": {"help": "database user"},
     "--connections": {"type": int, "default": Database.connections, "help": "parallel connections per table"},
@@ -172,6 +184,39 @@ def ingest_feed(call: Call) -> DataFrame:
     return merge_feed(events, call.warehouse, batch_id).groupBy("merge_action").count()
 
 
+@command("--warehouse")
+def reapply_feed(call: Call) -> None:
+    """Apply all merged feed events to the stored queries again, after a load has replaced those."""
+    restore_feed(call.warehouse)
+
+
+@command(*_FROM_SOURCE, "--warehouse", "--as-of", "--batch-id")
+def reload_with_feed(call: Call) -> DataFrame:
+    """Reload the log as it is, merge the source's feed delivery with all earlier ones, and update the marts."""
+    run_with_feed(call.source, call.source.query_feed, call.warehouse, call.as_of.date(), call.arguments.batch_id)
+    return nightly_inventory(call.warehouse)
+
+
+@command("--warehouse")
+def compact(call: Call) -> DataFrame:
+    """Merge the small files of the raw events and of the tables stored as changes; stop their writers first."""
+    for spec in _CHANGE_TABLES:
+        call.warehouse.batch_log(spec).compact()
+    return compact_archive(call.warehouse)
+
+
+@command(*_FROM_SOURCE, "--warehouse", "--downloads")
+def score_terms(call: Call) -> DataFrame:
+    """Score the tracked terms from an outside service's interest downloads."""
+    return score_downloads(call.arguments.downloads, call.source.tracked_terms, call.warehouse)
+
+
+@command(*_FROM_SOURCE, "--warehouse")
+def profile(call: Call) -> DataFrame:
+    """Refresh the stored statistics on every column of the four large log tables."""
+    return refresh_statistics(call.source, call.warehouse)
+
+
 @command(*_FROM_SOURCE, "--warehouse")
 def ingest_terms(call: Call) -> None:
     """Store an outside service's top terms."""

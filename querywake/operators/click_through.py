@@ -11,6 +11,7 @@ from querywake.functions.columns import ColumnOrName, first_match
 from querywake.functions.dates import micros_between, utc_date
 from querywake.functions.outcomes import found_results
 from querywake.operators.clicks import distinct_clicks, with_clicked
+from querywake.operators.generic.id_ranges import id_ranges
 from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.statistics import median_of_counts
 from querywake.operators.periods import last_days
@@ -34,8 +35,12 @@ def ctr_by_query(queries: DataFrame, clicks: DataFrame, min_queries: int = 2) ->
 def recent_ctr(
     queries: DataFrame, clicks: DataFrame, as_of: datetime, days: int = 30, until: datetime | None = None
 ) -> DataFrame:
-    """:func:`ctr_by_query` over the last ``days`` days, including texts that were searched only once."""
-    return ctr_by_query(last_days(queries, as_of, days, until), clicks, min_queries=1)
+    """:func:`ctr_by_query` over the last ``days`` days, including texts that were searched only once.
+
+    A click counts whenever it was made, so older clicks are passed over by their query ids, which are looked up now.
+    """
+    recent = last_days(queries, as_of, days, until)
+    return ctr_by_query(recent, clicks.filter(id_ranges(recent, "query_id")["query_id"]), min_queries=1)
 
 
 def daily_ctr(queries: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -73,8 +78,8 @@ def first_clicks(queries: DataFrame, results: DataFrame, clicks: DataFrame) -> D
 
     Only plausible clicks count: those on one of the query's own results, and not before the query.
     """
-    shown = results.filter(F.col("rank") >= 1).select("result_id", "query_id", "rank")
-    on_own_result = lookup(distinct_clicks(clicks), shown, ["result_id", "query_id"])
+    shown = results.filter(F.col("rank") >= 1).select("result_id", F.col("query_id").alias("shown_for"), "rank")
+    on_own_result = lookup(distinct_clicks(clicks), shown, "result_id").filter(F.equal_null("query_id", "shown_for"))
     return (
         lookup(on_own_result, queries.select("query_id", "submitted_at"), "query_id")
         .filter(F.col("clicked_at") >= F.col("submitted_at"))

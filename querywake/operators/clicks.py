@@ -16,10 +16,18 @@ from querywake.operators.generic.joins import lookup
 # How long after a search a click is still credited to it.
 ATTRIBUTION_WINDOW = timedelta(minutes=30)
 
+# Column metadata for the ids of clicks that are known to occur once each.
+_EACH_ONCE = "each_once"
+
 
 def distinct_clicks(clicks: DataFrame) -> DataFrame:
     """Each click once. Redeliveries are exact copies, so any of them can stand for the click."""
-    return clicks.dropDuplicates(["click_id"])
+    return clicks if clicks.schema["click_id"].metadata.get(_EACH_ONCE) else clicks.dropDuplicates(["click_id"])
+
+
+def known_distinct(clicks: DataFrame) -> DataFrame:
+    """Vouch that no click is repeated, which spares each report a shuffle. The result must not be added to."""
+    return clicks.withMetadata("click_id", {_EACH_ONCE: True})
 
 
 def clicks_per_query(clicks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ links takes twenty passes. Every pass is stored in the scratch folder.
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,9 +38,11 @@ def climb(links: DataFrame, **values: PathValue) -> DataFrame:
     state = flag_members(state, links.select(F.col("node").alias("ancestor")), "ancestor", "has_link", skewed=True)
     state = state.withColumn("at_top", ~F.col("has_link")).drop("has_link")
 
-    finished = state.limit(0)
+    finished, climbers = state.limit(0), ExitStack()
     while True:
-        by_arrival = materialize_split(state, "at_top")
+        # The nodes that were still climbing after the last pass are freed as soon as this one is stored.
+        with climbers.pop_all():
+            by_arrival = materialize_split(state, "at_top", climbers)
         everything = reduce(DataFrame.unionByName, by_arrival.values(), finished)
         # Either all nodes have arrived or none did in this pass. Distances have no gaps, so then none ever will.
         if len(by_arrival) < 2:

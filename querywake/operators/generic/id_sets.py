@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from querywake.functions.columns import ColumnOrName, is_true
-from querywake.operators.generic.joins import lookup
-
-# Column metadata for the id by which a table is bucketed. Its rows are in place already, and blocks would move them.
-BUCKET_KEY = "bucket_key"
-
-# The most masks, of two integers each, that are ever sent to every executor.
-MAX_BROADCAST_BLOCKS = 600_000
+from querywake.operators.generic.joins import BUCKET_KEY, lookup
 
 _BLOCK_SHIFT = 6
 _BLOCK_SIZE = 2**_BLOCK_SHIFT
@@ -59,21 +53,6 @@ def missing_ids(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     )
 
 
-def narrow(rows: DataFrame, wanted: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
-    """Keep all rows whose id ``key`` occurs in ``wanted``, and drop as many others as is possible without a shuffle.
-
-    That spares a join from shuffling a whole table for the sake of a small part. The wanted ids are counted now: up to
-    ``max_broadcast`` blocks are broadcast, and beyond that only their range is used, which lets the scan skip files.
-    """
-    block, bit = _block_and_bit(rows.schema[key])
-    blocks, least, greatest = wanted.agg(F.count_distinct(block), F.min(key), F.max(key)).first()
-    in_range = rows.filter(F.col(key).between(F.lit(least), F.lit(greatest)))
-    if blocks > max_broadcast:
-        return in_range
-    masks = F.broadcast(_masks(wanted, block, bit))
-    return in_range.join(masks, (block == F.col("_block")) & _is_set(bit), "left_semi")
-
-
 def _masks(rows: DataFrame, block: Column, bit: Column) -> DataFrame:
     return rows.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bits"))
 
@@ -83,7 +62,10 @@ def _is_set(bit: Column) -> Column:
 
 
 def _block_and_bit(key: StructField) -> tuple[Column, Column]:
-    """A key's block and its bit in that block's mask. A key that is not packed is a block of its own."""
+    """A key's block and its bit in that block's mask. A key that is not packed is a block of its own.
+
+    The rows of a bucketed table are in place already, and blocks would move them.
+    """
     value = F.col(key.name)
     if isinstance(key.dataType, IntegralType) and not key.metadata.get(BUCKET_KEY):
         return _packed(value)

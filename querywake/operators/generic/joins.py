@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Column metadata for the id by which a table is bucketed, and for the few of its values that many rows refer to.
+BUCKET_KEY = "bucket_key"
+HOT_KEYS = "hot_keys"
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to ``table``, which has one row per key.
@@ -13,8 +17,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     handling: Spark only splits a hot key if the join owns the shuffles on both sides and nothing after it
     relies on their layout, and a plain equi-join shares its shuffles with aggregates on the same key.
     ``querywake.session`` has the settings that the splitting needs on a large cluster.
+
+    A table that is bucketed by the key stays where it is, and its hot keys are spread explicitly.
     """
-    aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    keys = [on] if isinstance(on, str) else list(on)
+    if len(keys) == 1 and how in ("inner", "left") and table.schema[keys[0]].metadata.get(BUCKET_KEY) == keys[0]:
+        return _lookup_in_buckets(rows, table, keys[0], how)
+    aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
@@ -33,3 +42,22 @@ def merge(stored: DataFrame, updates: DataFrame, keys: Sequence[str], columns: S
     )
     inserted = updates.join(stored.select(*keys), keys, "left_anti")
     return revised.select(*stored.columns).unionByName(inserted)
+
+
+def _lookup_in_buckets(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Rows with a hot key get their match from a broadcast of just those keys, and go to a bucket picked by task."""
+    hot_keys = table.schema[key].metadata[HOT_KEYS]
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+
+    def entries(name: str, source: DataFrame) -> DataFrame:
+        return source.select(F.col(key).alias(f"{name}_key"), *(F.col(c).alias(f"{name}_{c}") for c in values))
+
+    values = [name for name in table.columns if name != key]
+    routed = rows.withColumn("_route", F.when(is_hot, F.spark_partition_id()).otherwise(F.col(key)))
+    joined = routed.join(entries("_cold", table), F.col("_route") == F.col("_cold_key"), "left").join(
+        F.broadcast(entries("_hot", table.filter(F.col(key).isin(hot_keys)))), F.col(key) == F.col("_hot_key"), "left"
+    )
+    found, *columns = (
+        F.when(is_hot, F.col(f"_hot_{name}")).otherwise(F.col(f"_cold_{name}")).alias(name) for name in ["key", *values]
+    )
+    return (joined.filter(found.isNotNull()) if how == "inner" else joined).select(*rows.columns, *columns)

@@ -12,18 +12,25 @@ from querywake.sources.scratch import materialize
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int, place: str = "place"
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
+    """The first few rows of each group, numbered from 1 to ``k`` in the column ``place``.
 
-    No task receives a whole group. Up to a configured ``k`` Spark trims each input partition to its own
-    best rows before the shuffle; beyond that, a salted first stage does the same.
+    No task receives a whole group, since Spark trims each input partition to its own best rows before the shuffle.
+    That still leaves ``k`` rows per input partition; for hundreds of rows per group use :func:`top_in_two_stages`.
     """
-    settings = rows.sparkSession.conf
-    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
-        rows = _first_rows(rows, [*group, salt], order, k, place).drop(place)
     return _first_rows(rows, group, order, k, place)
 
 
+def top_in_two_stages(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int, place: str = "place", heats: int = 256
+) -> DataFrame:
+    """:func:`top_per_group` for any ``k``: each group is first dealt into ``heats``, whose winners then meet.
+
+    The last stage gets at most ``heats * k`` rows of a group, however many tasks hold the input.
+    """
+    heat = F.pmod(F.xxhash64(*rows.columns), F.lit(heats))
+    return _first_rows(_first_rows(rows, [*group, heat], order, k, place).drop(place), group, order, k, place)
+
+
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per group: the first in ``order``."""
     return top_per_group(rows, group, order, 1, "_place").drop("_place")

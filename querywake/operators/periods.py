@@ -1,11 +1,12 @@
 """Selecting the queries of a period in a way that lets the scan skip the rest."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querywake.functions.dates import DAY, as_utc, instant
+from querywake.functions.dates import DAY, as_utc, instant, utc_date
 from querywake.schemas import DATE_PARTITION
 
 
@@ -29,6 +30,16 @@ def submitted_between(
     return queries
 
 
+def submitted_on(queries: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The queries submitted on one of ``dates``. In a warehouse, the dates far from all of them are not opened."""
+    if not dates:
+        return queries.limit(0)
+    if DATE_PARTITION in queries.columns:
+        near = {day + margin * DAY for day in dates for margin in (-1, 0, 1)}
+        queries = queries.filter(F.col(DATE_PARTITION).isin(sorted(near)))
+    return submitted_between(queries, min(dates), max(dates) + DAY).filter(utc_date("submitted_at").isin(sorted(dates)))
+
+
 def last_days(queries: DataFrame, as_of: datetime, days: int, until: datetime | None = None) -> DataFrame:
     """The queries that are at most ``days`` days older than ``as_of``.
 

@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 2_000
 _LATENCY_QUANTILES = {"approx_p50_ms": 0.5, "approx_p95_ms": 0.95, "approx_p99_ms": 0.99}
 
 # Sketches of the whole log are merged by this many tasks before one task merges what is left.
-_MERGE_TASKS = 256
+MERGE_TASKS = 256
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -80,7 +80,7 @@ def frequent_queries(queries: DataFrame, min_share: float = 0.002) -> DataFrame:
     head_size = math.ceil(2 / min_share)
     counters = F.lit(10 * head_size)
     partial = (
-        queries.withColumn("merger", F.spark_partition_id() % _MERGE_TASKS)
+        queries.withColumn("merger", F.spark_partition_id() % MERGE_TASKS)
         .groupBy("merger")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("query_text_normalized"), counters).alias("sketch"),

@@ -24,18 +24,6 @@ TOP_TERM_COLUMNS = ("market_id", "term", "week", "refresh_date", "rank", "score"
 TOP_TERM_KEYS = ("market_id", "term_normalized", "week")
 
 
-def unpivot_interest(wide: DataFrame, day: str = "day") -> DataFrame:
-    """Turn a download with one column per term into rows of ``term``, ``day`` and ``interest``."""
-    terms = [name for name in wide.columns if name != day]
-    # Terms may contain dots and backticks, so the columns are addressed by their position.
-    numbered = wide.toDF(*(day if name == day else f"_{place}" for place, name in enumerate(wide.columns)))
-    values = [F.col(name).cast("int") for name in numbered.columns if name != day]
-    by_term = F.map_from_arrays(F.lit(terms), F.array(*values))
-    return numbered.select(F.col(day).cast("date"), F.explode(by_term).alias("term", "interest")).select(
-        "term", F.col(day).alias("day"), "interest"
-    )
-
-
 def daily_interest(interest: DataFrame) -> DataFrame:
     """One ``interest`` per term and day with data: the mean of the day's readings."""
     return interest.dropna(subset=["interest"]).groupBy("term", "day").agg(F.avg("interest").alias("interest"))
@@ -43,14 +31,26 @@ def daily_interest(interest: DataFrame) -> DataFrame:
 
 def term_scores(terms: DataFrame, interest: DataFrame) -> DataFrame:
     """Score each tracked term by its mean interest, truncated to a whole number."""
+    return term_profiles(terms, interest).select("query_category", "term", "score")
+
+
+def term_profiles(terms: DataFrame, interest: DataFrame) -> DataFrame:
+    """Per tracked category and term: its readings as ``days_read``, its earliest ``peak_day``, and its ``score``."""
     mean = whole_divide(F.sum("interest"), F.count("*"))
-    scores = (
+    # One number that orders readings by falling interest and then by day, so that the aggregate stays a plain minimum.
+    day_number = F.unix_date("day").cast("long") + 2**31
+    peak = F.min(F.shiftleft(F.bitwise_not("interest").cast("long"), 32) + day_number)
+    per_term = (
         interest.dropna(subset=["interest"])
         .groupBy("term")
-        .agg(F.greatest(mean, F.lit(MIN_SCORE)).cast("int").alias("score"))
+        .agg(
+            F.count("*").alias("days_read"),
+            F.date_from_unix_date((peak.bitwiseAND(2**32 - 1) - 2**31).cast("int")).alias("peak_day"),
+            F.greatest(mean, F.lit(MIN_SCORE)).cast("int").alias("score"),
+        )
     )
     tracked = terms.select("query_category", "term").distinct()
-    return lookup(tracked, scores, "term", "left").fillna(DEFAULT_SCORE, ["score"])
+    return lookup(tracked, per_term, "term", "left").fillna({"days_read": 0, "score": DEFAULT_SCORE})
 
 
 def expand_by_score(scores: DataFrame, step: int = SCORE_PER_COPY) -> DataFrame:

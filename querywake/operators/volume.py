@@ -66,7 +66,7 @@ def volume_by_hour(queries: DataFrame) -> DataFrame:
     busy_hours = profile_groups(
         timed,
         cell,
-        totals={"total_queries": F.count("*")},
+        totals={"total_queries": F.lit(True)},
         distinct={"unique_users": "user_id"},
         quantile_of="response_time_ms",
         fraction=0.5,

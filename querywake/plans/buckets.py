@@ -1,20 +1,27 @@
 """A copy of the log that is bucketed by id, where a database would rely on primary-key indexes.
 
-Most reports join the queries or the results with their clicks, and shuffling those two tables is the bulk of
-their cost. From the bucketed copy only the rolled-up clicks move, so one shuffle here saves one in every report.
-Ids are unique, so the buckets come out even however skewed the log is.
+A table that is joined by its own id stays where it is, and only the rows that refer to it move. So one shuffle here
+saves one in every report. Ids are unique, so the buckets come out even however skewed the log is. The ids that many
+rows refer to are noted with each table, because Spark cannot split a hot key in a join with a bucketed table.
 """
 
 from functools import partial
 
+from pyspark.sql import functions as F
+
+from querywake.concurrency import run_together
 from querywake.operators.clicks import distinct_clicks
-from querywake.operators.generic.id_sets import BUCKET_KEY
-from querywake.plans.concurrency import run_together
+from querywake.operators.generic.joins import BUCKET_KEY, HOT_KEYS
+from querywake.operators.quality import LOG_FOREIGN_KEYS
 from querywake.schemas import LOG_SCHEMAS, id_column
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.inputs import Tables, catalog_tables
 from querywake.sources.warehouse import Warehouse
 
+# Per foreign key, this many of its most frequent values are noted. No other has more than a thousandth of its rows.
+HOT_KEYS_PER_REFERENCE = 1000
+_MIN_HOT_ROWS = 100
+
 
 def bucket_log(log: Tables, warehouse: Warehouse, database: str, buckets: int | None = None) -> Tables:
     """Store the five log tables, each click once, as bucketed tables of ``database`` and return them.
@@ -29,7 +36,7 @@ def bucket_log(log: Tables, warehouse: Warehouse, database: str, buckets: int |
 
     def store(name: str) -> None:
         key = id_column(name)
-        rows = log[name].withMetadata(key, {BUCKET_KEY: True})
+        rows = log[name].withMetadata(key, {BUCKET_KEY: key, HOT_KEYS: _hot_keys(log, name)})
         # Partitioning the rows like the buckets gives one file per bucket rather than one per task and bucket.
         writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=join_path(folder, name))
@@ -37,3 +44,11 @@ def bucket_log(log: Tables, warehouse: Warehouse, database: str, buckets: int |
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, folder])
     run_together(partial(store, name) for name in LOG_SCHEMAS)
     return catalog_tables(spark, database)
+
+
+def _hot_keys(log: Tables, table: str) -> list[int]:
+    hot = set()
+    for reference in (key for key in LOG_FOREIGN_KEYS if key.parent == table):
+        counts = log[reference.table].groupBy(reference.column).count().dropna().filter(F.col("count") >= _MIN_HOT_ROWS)
+        hot.update(value for value, _ in counts.orderBy(F.desc("count")).head(HOT_KEYS_PER_REFERENCE))
+    return sorted(hot)

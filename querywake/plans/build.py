@@ -6,12 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from querywake.concurrency import run_together
+from querywake.functions.dates import utc_date
 from querywake.operators import quality
 from querywake.operators.feed import apply_corrections
+from querywake.operators.generic.joins import lookup
+from querywake.operators.marts import daily_summary
 from querywake.operators.zero_results import zero_result_spikes
 from querywake.plans import cleaning, marts, specs
-from querywake.plans.concurrency import run_together
-from querywake.plans.incremental import refresh_daily_summary
 from querywake.schemas import PLATFORMS, SESSION_SOURCES
 from querywake.sources.inputs import Tables
 from querywake.sources.scratch import materialize
@@ -44,7 +46,8 @@ def build_and_test(source: Tables, warehouse: Warehouse, run_date: date) -> Data
     feed, sessions, clicks = views.values()
     queries = apply_corrections(source.queries, feed)
     cleaned = source.replacing(queries=queries, sessions=sessions, click_events=clicks)
-    refresh_daily_summary(cleaned, warehouse)
+    # A late session or result can change any date's cleaned rows, so the summary is as new as the views.
+    warehouse.table(specs.DAILY_SUMMARY).replace(daily_summary(marts.stage(cleaned)))
     marts.upsert_top_queries(marts.stage_last_week(cleaned, run_date), warehouse, run_date)
     stored_marts = {spec.name: warehouse.table(spec).read() for spec in MARTS}
 
@@ -54,11 +57,13 @@ def build_and_test(source: Tables, warehouse: Warehouse, run_date: date) -> Data
 
     summary = stored_marts[specs.DAILY_SUMMARY.name].withColumnRenamed("summary_date", "query_date")
     spikes = quality.table_counts({"zero_result_spikes": zero_result_spikes(summary)}, "name")
+    unreconciled = {f"{specs.DAILY_SUMMARY.name}.total_queries.matches_views": _unreconciled_dates(summary, cleaned)}
+    model_findings = _findings(quality.run_column_tests(Tables.of(**models), MODEL_TESTS))
     steps = {
         "view": (quality.table_counts(views, "name"), F.lit("built")),
         "mart": (quality.table_counts(stored_marts, "name"), F.lit("built")),
         "source_test": (_findings(quality.run_column_tests(source)), _verdict("warn")),
-        "model_test": (_findings(quality.run_column_tests(Tables.of(**models), MODEL_TESTS)), _verdict("fail")),
+        "model_test": (model_findings.union(quality.table_counts(unreconciled, "name")), _verdict("fail")),
         "spike_test": (spikes, _verdict("warn")),
     }
     outcomes = (
@@ -76,6 +81,14 @@ def check_log(log: Tables) -> DataFrame:
     return materialize(_findings(quality.run_column_tests(log)).union(_findings(references))).orderBy("name")
 
 
+def _unreconciled_dates(summary: DataFrame, cleaned: Tables) -> DataFrame:
+    """The dates on which the stored summary has another number of searches than the cleaned rows."""
+    searches = lookup(cleaned.queries, cleaned.sessions, "session_id", "left_semi")
+    searches = lookup(searches, cleaned.users, "user_id", "left_semi")
+    counted = searches.groupBy(utc_date("submitted_at").alias("query_date")).count()
+    return counted.join(summary, "query_date", "full").filter(~F.equal_null("count", "total_queries"))
+
+
 def _findings(tests: DataFrame) -> DataFrame:
     name = F.concat_ws(".", "table_name", "column_name", "rule")
     return tests.select(name.alias("name"), F.col("violations").alias("row_count"))

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from querywake.concurrency import run_together
 from querywake.operators import cleaning
 from querywake.operators.cleaning import rejected_rows, valid_rows
 from querywake.operators.feed import parse_numbers
 from querywake.plans import specs
-from querywake.plans.concurrency import run_together
 from querywake.sources.inputs import Tables
 from querywake.sources.layout import TableSpec
 from querywake.sources.scratch import materialize

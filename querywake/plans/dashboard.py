@@ -1,17 +1,20 @@
 """Exporting the dashboard's datasets as CSV files, and reading them back the way its page does."""
 
 from collections.abc import Callable, Collection
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querywake.concurrency import run_together
 from querywake.operators import dashboard
-from querywake.plans.concurrency import run_together
+from querywake.operators.clicks import distinct_clicks, known_distinct
 from querywake.sources.csv_files import read_csv, write_csv_file
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.inputs import Tables
+from querywake.sources.scratch import temporary_table
 
 DATASETS: dict[str, Callable[[Tables, datetime], DataFrame]] = {
     "top_queries": lambda log, _: dashboard.top_queries(log.queries, log.click_events),
@@ -23,6 +26,9 @@ DATASETS: dict[str, Callable[[Tables, datetime], DataFrame]] = {
     "kpis": lambda log, _: dashboard.kpis(log.queries, log.click_events),
 }
 
+# The datasets that need each click once. They share one pass that drops the copies.
+_COUNTING_CLICKS = {"top_queries", "position_bias", "kpis"}
+
 # Columns that hold what users and clients sent. They stay text even where every value looks like a number.
 _FREE_TEXT_COLUMNS = ("query_text_normalized", "query_category", "device_type")
 
@@ -35,9 +41,12 @@ def export_dashboard(
     log: Tables, folder: str, as_of: datetime, datasets: Collection[str] = tuple(DATASETS)
 ) -> None:
     """Write each dataset to its own file in ``folder``. A file is replaced only when the new one is whole."""
-    rows = {name: DATASETS[name](log, as_of) for name in datasets}
-    exports = (partial(write_csv_file, rows[name], join_path(folder, file_name(name))) for name in datasets)
-    run_together(exports)
+    with ExitStack() as scratch:
+        if len(_COUNTING_CLICKS.intersection(datasets)) > 1:
+            clicks = distinct_clicks(log.click_events.select("click_id", "query_id", "result_id", "dwell_time_ms"))
+            log = log.replacing(click_events=known_distinct(scratch.enter_context(temporary_table(clicks))))
+        rows = {name: DATASETS[name](log, as_of) for name in datasets}
+        run_together(partial(write_csv_file, rows[name], join_path(folder, file_name(name))) for name in datasets)
 
 
 def read_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Copies of the query log that are laid out for one kind of question, where a database would use an index."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ CSV_COLUMNS = ("query_id", "query_text", "query_category", "submitted_at", "is_r
 
 def write_queries_by_day(queries: DataFrame, warehouse: Warehouse) -> None:
     """Store the queries with one partition per date and files ordered by text, for lookups on either."""
-    warehouse.table(specs.QUERIES).replace_clustered(queries)
+    warehouse.table(replace(specs.QUERIES, clustered=True)).replace(queries)
 
 
 def query_partitions(warehouse: Warehouse) -> DataFrame:

@@ -1,82 +1,98 @@
 """Keeping the daily summary current by recomputing only the days that new rows belong to.
 
-Distinct counts and percentiles cannot be added up, so an affected day is recomputed in full. Progress is
-measured in arrival time, which makes a row that is weeks late as new as any other.
+Distinct counts and percentiles cannot be added up, so an affected day is recomputed in full. Progress is measured in
+arrival time, which makes a row that is weeks late as new as any other, and per table, so one may lag behind the other.
 """
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querywake.functions.dates import DAY, as_utc, instant, utc_date
-from querywake.operators.generic.id_sets import narrow
+from querywake.functions.dates import instant
+from querywake.operators.generic.id_ranges import narrow
 from querywake.operators.marts import daily_summary
-from querywake.operators.periods import submitted_between
+from querywake.operators.periods import submitted_on
 from querywake.plans import marts, specs
+from querywake.plans.stale_dates import mark_fresh, stale_dates
 from querywake.sources.filesystem import FileSystem
 from querywake.sources.inputs import Tables
 from querywake.sources.scratch import temporary_table
 from querywake.sources.warehouse import Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_WATCHED = ("queries", "click_events")
 
 
 def refresh_daily_summary(log: Tables, warehouse: Warehouse, until: datetime | None = None) -> list[date]:
     """Take in the queries and clicks received since the last run and before ``until``; return their dates.
 
-    By default all rows are taken in. While rows are still landing, pass an ``until`` that lies safely in the
-    past. The progress is saved last, so a run that fails is repeated by the next.
+    The dates that a feed merge has changed are recomputed too. By default all rows are taken in. While rows are still
+    landing, pass an ``until`` that lies safely in the past. The progress is saved last, so a run that fails is repeated
+    by the next.
     """
-    since = processed_until(warehouse)
-    until = as_utc(until) if until else _after_last_arrival(log)
-    if until is None or (since is not None and until <= since):
-        return []
-
-    log = log.received_before(until)
-    if since is None:
-        staged = marts.stage(log)
+    corrected = stale_dates(warehouse, specs.DAILY_SUMMARY)
+    log = log.received_before(until) if until else log
+    marks = {name: processed_until(warehouse, name) for name in _WATCHED}
+    new_rows = {
+        name: log[name].filter(F.col("received_at") >= instant(mark)) if mark else log[name]
+        for name, mark in marks.items()
+    }
+    reached = _after_last_arrivals(new_rows)
+
+    if marks["queries"] is None:
+        with temporary_table(daily_summary(marts.stage(log))) as summary:
+            dates = _dates_in(summary, "summary_date")
+            warehouse.table(specs.DAILY_SUMMARY).upsert(summary, are_stored=True)
+        streamed = warehouse.batch_log(specs.STREAMED_QUERIES).partitions()
+        summarize_dates(log, warehouse, dates.intersection(map(date.fromisoformat, streamed)) | (corrected - dates))
     else:
-        staged = marts.stage_some(log, _submitted_on(log.queries, _affected_dates(log, since)))
-    with temporary_table(daily_summary(staged)) as summary:
-        warehouse.table(specs.DAILY_SUMMARY).upsert(summary)
-        dates = _dates_in(summary, "summary_date")
-    FileSystem(warehouse.spark).write_line(_progress_file(warehouse), until.isoformat())
-    return dates
+        dates = _affected_dates(log, *new_rows.values()) if reached else set()
+        summarize_dates(log, warehouse, dates | corrected)
 
+    for name, mark in reached.items():
+        FileSystem(warehouse.spark).write_line(_progress_file(warehouse, name), mark.isoformat())
+    mark_fresh(warehouse, specs.DAILY_SUMMARY, corrected)
+    return sorted(dates | corrected)
 
-def processed_until(warehouse: Warehouse) -> datetime | None:
-    """The arrival time before which all rows are in the summary; ``None`` before the first run."""
-    files, path = FileSystem(warehouse.spark), _progress_file(warehouse)
-    return datetime.fromisoformat(files.first_line(path)) if files.exists(path) else None
 
+def summarize_dates(log: Tables, warehouse: Warehouse, dates: Collection[date]) -> None:
+    """Compute the summary of ``dates`` afresh; a date that has lost all its searches loses its row.
 
-def _progress_file(warehouse: Warehouse) -> str:
-    return warehouse.progress_path(specs.DAILY_SUMMARY.name)
+    A date's searches are those of ``log``, plus any that so far have only come through the summary stream. The stream
+    and the incremental job both write through this function, so neither can overwrite a day with a part of it.
+    """
+    if not dates:
+        return
+    logged = submitted_on(log.queries, dates).select(*specs.QUERIES.schema.names)
+    streamed = warehouse.batch_log(specs.STREAMED_QUERIES).read(dates).dropDuplicates(["query_id"])
+    queries = logged.unionByName(streamed.join(logged, "query_id", "left_anti"))
+    marts.replace_dates(warehouse.table(specs.DAILY_SUMMARY), daily_summary(marts.stage_some(log, queries)), dates)
 
 
-def _after_last_arrival(log: Tables) -> datetime | None:
-    arrivals = log.queries.select("received_at").union(log.click_events.select("received_at"))
-    (micros,) = arrivals.agg(F.unix_micros(F.max("received_at"))).first()
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros + 1)
+def processed_until(warehouse: Warehouse, table: str) -> datetime | None:
+    """The arrival time before which all rows of ``table`` are in the summary; ``None`` before it has had any."""
+    files, path = FileSystem(warehouse.spark), _progress_file(warehouse, table)
+    return datetime.fromisoformat(files.first_line(path)) if files.exists(path) else None
 
 
-def _affected_dates(log: Tables, since: datetime) -> list[date]:
-    """The dates of the staged queries that are new or have a new click."""
-    is_new = F.col("received_at") >= instant(since)
-    new_clicks = log.click_events.filter(is_new)
-    older = narrow(log.queries.filter(~is_new), new_clicks, "query_id")
-    clicked_again = older.join(new_clicks.select("query_id").distinct(), "query_id")
-    affected = log.queries.filter(is_new).unionByName(clicked_again)
-    return _dates_in(marts.stage(log.replacing(queries=affected)), "query_date")
+def _progress_file(warehouse: Warehouse, table: str) -> str:
+    return warehouse.progress_path(f"{specs.DAILY_SUMMARY.name}.{table}")
 
 
-def _dates_in(rows: DataFrame, column: str) -> list[date]:
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+def _after_last_arrivals(tables: dict[str, DataFrame]) -> dict[str, datetime]:
+    arrivals = (rows.select(F.lit(name).alias("name"), "received_at") for name, rows in tables.items())
+    latest = reduce(DataFrame.union, arrivals).groupBy("name").agg(F.unix_micros(F.max("received_at"))).dropna()
+    return {name: _EPOCH + timedelta(microseconds=micros + 1) for name, micros in latest.collect()}
 
 
-def _submitted_on(queries: DataFrame, dates: list[date]) -> DataFrame:
-    if not dates:
-        return queries.limit(0)
-    # The plain range lets the scan skip data; the list of dates then decides.
-    return submitted_between(queries, dates[0], dates[-1] + DAY).filter(utc_date("submitted_at").isin(dates))
+def _affected_dates(log: Tables, new_queries: DataFrame, new_clicks: DataFrame) -> set[date]:
+    """The dates of the staged queries that are new or have a new click."""
+    affected = new_queries.unionByName(narrow(log.queries, new_clicks, "query_id"))
+    return _dates_in(marts.stage_some(log, affected), "query_date")
+
+
+def _dates_in(rows: DataFrame, column: str) -> set[date]:
+    return {day for (day,) in rows.select(column).distinct().collect()}

@@ -1,19 +1,22 @@
 """Storing the staging table and keeping the marts up to date."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from querywake.functions.dates import DAY
 from querywake.operators import marts
 from querywake.operators.cleaning import judge_required, rejected_rows, valid_rows
 from querywake.operators.click_through import daily_ctr
-from querywake.operators.generic.id_sets import narrow
-from querywake.operators.periods import submitted_between
+from querywake.operators.generic.id_ranges import id_ranges
+from querywake.operators.periods import submitted_between, submitted_on
 from querywake.operators.sketches import daily_user_sketches
 from querywake.plans import specs
 from querywake.sources.inputs import Tables
 from querywake.sources.scratch import temporary_table
+from querywake.sources.tables import Table
 from querywake.sources.warehouse import Warehouse
 
 
@@ -23,8 +26,12 @@ def stage(log: Tables) -> DataFrame:
 
 
 def stage_some(log: Tables, queries: DataFrame) -> DataFrame:
-    """The staging rows of a small part of the queries, such as one day or one batch."""
-    clicks, sessions = narrow(log.click_events, queries, "query_id"), narrow(log.sessions, queries, "session_id")
+    """The staging rows of a small part of the queries, such as one day or one batch.
+
+    Clicks and sessions are read only within the ranges of the ids that those queries have.
+    """
+    near = id_ranges(queries, "query_id", "session_id")
+    clicks, sessions = log.click_events.filter(near["query_id"]), log.sessions.filter(near["session_id"])
     return marts.stage_query_events(queries, sessions, log.users, clicks)
 
 
@@ -33,27 +40,55 @@ def stage_last_week(log: Tables, run_date: date) -> DataFrame:
     return stage_some(log, submitted_between(log.queries, run_date - marts.TOP_QUERIES_DAYS * DAY))
 
 
-def rebuild_staging(log: Tables, warehouse: Warehouse, since: date | None = None) -> DataFrame:
-    """Replace the staging table, or only its dates from ``since`` on, and return the whole table."""
+def rebuild_staging(
+    log: Tables, warehouse: Warehouse, since: date | None = None, earlier: Collection[date] = ()
+) -> DataFrame:
+    """Replace the staging table, or only its dates from ``since`` on and some ``earlier`` ones; return all of it."""
     table = warehouse.table(specs.STAGED_QUERIES)
     if since is None:
         table.replace(stage(log))
     else:
-        table.replace_partitions(stage_some(log, submitted_between(log.queries, since)))
+        earlier = [day for day in earlier if day < since]
+        queries = submitted_between(log.queries, since).unionByName(submitted_on(log.queries, earlier))
+        recent = [day for day in map(date.fromisoformat, table.partitions()) if day >= since]
+        table.replace_partitions(stage_some(log, queries), covering=[*earlier, *recent])
     return table.read()
 
 
-def upsert_daily_summary(staged: DataFrame, warehouse: Warehouse) -> None:
-    """Overwrite the summary of each date in ``staged``, which must hold those dates in full."""
-    warehouse.table(specs.DAILY_SUMMARY).upsert(marts.daily_summary(staged))
+def upsert_daily_summary(staged: DataFrame, warehouse: Warehouse, outdated: Collection[date] = ()) -> None:
+    """Overwrite the summary of each date in ``staged``, which must hold those dates in full.
+
+    The ``outdated`` dates are among them, and lose their row if they have no searches left.
+    """
+    with temporary_table(marts.daily_summary(staged)) as summary:
+        _upsert_dates(warehouse.table(specs.DAILY_SUMMARY), summary, outdated)
 
 
-def upsert_device_breakdown(staged: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert the device mart. Groups without a device or platform cannot be keys and are quarantined."""
+def upsert_device_breakdown(
+    staged: DataFrame, warehouse: Warehouse, outdated: Collection[date] = (), rebuilt: Column | None = None
+) -> None:
+    """Upsert the device mart, in which ``outdated`` dates keep no earlier group.
+
+    Groups without a device or platform cannot be keys and are quarantined. If ``staged`` is not the whole log,
+    ``rebuilt`` says which values of ``summary_date`` it covers, and the quarantined groups of other dates stay.
+    """
     spec = specs.DEVICE_BREAKDOWN
     with temporary_table(judge_required(marts.device_breakdown(staged), *spec.keys)) as groups:
-        warehouse.quarantine(spec.name, rejected_rows(groups))
-        warehouse.table(spec).upsert(valid_rows(groups))
+        warehouse.quarantine_part(spec.name, rejected_rows(groups), F.lit(True) if rebuilt is None else rebuilt)
+        _upsert_dates(warehouse.table(spec), valid_rows(groups), outdated)
+
+
+def replace_dates(mart: Table, rows: DataFrame, dates: Collection[date]) -> None:
+    """Make ``rows`` all that a daily mart holds for ``dates``."""
+    months = {day.replace(day=1) for day in dates}
+    others = mart.read(months).filter(~F.col("summary_date").isin(sorted(dates)))
+    mart.replace_partitions(others.unionByName(rows.to(mart.spec.schema)), covering=months)
+
+
+def _upsert_dates(mart: Table, stored_rows: DataFrame, outdated: Collection[date]) -> None:
+    mart.upsert(stored_rows, are_stored=True)
+    if outdated:
+        replace_dates(mart, stored_rows.filter(F.col("summary_date").isin(sorted(outdated))), outdated)
 
 
 def upsert_top_queries(staged: DataFrame, warehouse: Warehouse, run_date: date) -> None:

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from querywake.concurrency import run_together
 from querywake.operators.audience import cohort_retention
 from querywake.operators.click_through import ctr_by_query
 from querywake.operators.clicks import dwell_distribution
@@ -15,7 +16,6 @@ from querywake.operators.reformulations import reformulation_chains
 from querywake.operators.sessions import session_funnel
 from querywake.operators.volume import top_queries
 from querywake.operators.zero_results import zero_result_daily
-from querywake.plans.concurrency import run_together
 from querywake.schemas import LOG_SCHEMAS
 from querywake.session import named_step
 from querywake.sources.inputs import Tables

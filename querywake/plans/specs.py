@@ -7,10 +7,10 @@ month, which keeps an upsert small without scattering tiny files.
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from querywake import schemas
-from querywake.operators.feed import NUMBER_COLUMNS
+from querywake.operators.feed import NUMBER_COLUMNS, latest_events
 from querywake.operators.terms import TOP_TERM_KEYS
 from querywake.schemas import BINARY, BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
-from querywake.sources.layout import TableSpec, by_date, by_day_of_time, by_month_of_date, by_month_of_time
+from querywake.sources.layout import TableSpec, by_date, by_day_of_time, by_id_range, by_month_of_date, by_month_of_time
 
 RATE = DecimalType(5, 4)
 MILLISECONDS = DecimalType(12, 2)
@@ -23,15 +23,32 @@ QUERIES = TableSpec(
     sort_by=("query_text_normalized",),
 )
 
+# Reports match clicks to queries whenever they were made, so it is the query id that tells recent clicks from old.
+CLICK_EVENTS = TableSpec(
+    "click_events", schemas.CLICK_EVENTS, keys=("click_id",), sort_by=("query_id",), clustered=True
+)
+
 LOG_TABLES = {
-    name: QUERIES if name == QUERIES.name else TableSpec(name, schema, keys=(schemas.id_column(name),))
-    for name, schema in schemas.LOG_SCHEMAS.items()
-}
+    name: TableSpec(name, schema, keys=(schemas.id_column(name),)) for name, schema in schemas.LOG_SCHEMAS.items()
+} | {spec.name: spec for spec in (QUERIES, CLICK_EVENTS)}
+
+# The queries that have reached the summary through its stream.
+STREAMED_QUERIES = TableSpec("stream_queries", schemas.QUERIES, partitioning=QUERIES.partitioning)
 
 RAW_QUERY_EVENTS = TableSpec(
     "raw_query_events", schemas.QUERY_FEED, partitioning=by_month_of_time("submitted_at", "event_month")
 )
 
+# Each query's winning event among all that have been merged, stored as changes.
+FEED_WINNERS = TableSpec(
+    "feed_winners",
+    schemas.QUERY_FEED,
+    keys=("query_id",),
+    partitioning=by_id_range("query_id", "id_bucket"),
+    sort_by=("query_id",),
+    combine=latest_events,
+)
+
 CLEAN_QUERY_FEED = TableSpec(
     "stg_query_feed",
     StructType([StructField(f.name, INT) if f.name in NUMBER_COLUMNS else f for f in schemas.QUERY_FEED]),
@@ -140,6 +157,26 @@ MARKET_TERMS = TableSpec(
     partitioning=by_month_of_date("week", "week_month"),
 )
 
+TERM_SCORES = TableSpec(
+    "term_scores",
+    schema_of(query_category=STRING, term=STRING, days_read=LONG, peak_day=DATE, score=INT),
+    keys=("query_category", "term"),
+)
+
+COLUMN_STATISTICS = TableSpec(
+    "column_statistics",
+    schema_of(
+        table_name=STRING,
+        column_name=STRING,
+        row_count=LONG,
+        null_count=LONG,
+        approx_distinct=LONG,
+        approx_top_count=LONG,
+        avg_length=DOUBLE,
+    ),
+    keys=("table_name", "column_name"),
+)
+
 DAILY_USER_SKETCHES = TableSpec(
     "daily_user_sketches",
     schema_of(summary_date=DATE, total_queries=LONG, user_sketch=BINARY),
@@ -161,6 +198,7 @@ RUN_LOG = TableSpec(
         duration_ms=LONG,
         status=STRING,
         error_message=STRING,
+        run_date=DATE,
     ),
     keys=("run_id",),
 )

@@ -1,13 +1,14 @@
-"""Ingesting the top search terms that an outside service publishes per market."""
+"""Ingesting what outside services publish about search terms: the top terms per market, and interest over time."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from querywake.operators.cleaning import rejected_rows, valid_rows
-from querywake.operators.terms import current_top_terms, judge_top_terms
+from querywake.operators.terms import current_top_terms, judge_top_terms, term_profiles
 from querywake.plans.cleaning import publish
-from querywake.plans.specs import MARKET_TERMS
+from querywake.plans.specs import MARKET_TERMS, TERM_SCORES
+from querywake.sources.downloads import read_interest_downloads
 from querywake.sources.warehouse import Warehouse
 
 
@@ -21,3 +22,10 @@ def ingest_top_terms(
     judged = judge_top_terms(outside, column_map)
     publish(warehouse, MARKET_TERMS, current_top_terms(valid_rows(judged)), rejected_rows(judged))
     return warehouse.table(MARKET_TERMS).read()
+
+
+def score_downloads(downloads: str, tracked_terms: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store and return the tracked terms' scores, from the CSV files at ``downloads`` with their column per term."""
+    table = warehouse.table(TERM_SCORES)
+    table.replace(term_profiles(tracked_terms, read_interest_downloads(warehouse.spark, downloads)))
+    return table.read()

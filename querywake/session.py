@@ -2,11 +2,12 @@
 
 import logging
 import time
+import uuid
 import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +39,20 @@ def build_session(name: str = "querywake", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a new session, which has the settings of its old one, overridden by ``settings``."""
+    old, name = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    new = old.newSession()
+    for key, value in (old.conf.getAll | dict(settings)).items():
+        if new.conf.isModifiable(key):
+            new.conf.set(key, value)
+    rows.createGlobalTempView(name)
+    try:
+        return new.table(f"{old.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        old.catalog.dropGlobalTempView(name)
+
+
 def warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
     """Warn about a session whose settings would leave all rows of a hot join key to one task."""
     switches = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]

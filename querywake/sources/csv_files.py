@@ -5,8 +5,10 @@ empty field, and the empty text a quoted one.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,9 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file whose fields may hold line breaks cannot be split, so its size bounds the work of a reading task.
 ROWS_PER_FILE = 2_000_000
 
+_HEADER_BYTES = 1 << 16
+_WINDOWS_HEADER = re.compile(rb'(?:"[^"]*+"|[^"\r\n]++)*+\r\n')
+
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a table of any size as a folder of CSV files with headers, replacing older content."""
@@ -53,36 +58,47 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     text_columns: Collection[str] = (),
-    line_end: str = "\n",
+    keep_empty_texts: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder by its header, dropping records whose fields are all empty.
 
     Without a ``schema`` the types are inferred, except for ``text_columns``: a search for ``0042`` must
     not turn into a number. A missing file, a missing column and a malformed record are errors.
-    Pass ``line_end="\\r\\n"`` for files written on Windows.
+    With ``keep_empty_texts``, only records whose fields are all null are dropped.
+
+    Lines may end in LF or CRLF. Many tasks share a large file unless a field holds a line break; then each file is read
+    by one task, and all must have the same line end.
     """
     if not FileSystem(spark).exists(path):
         raise FileNotFoundError(f"There is no CSV file at {path}")
-    found = _reader(spark, line_end).option("inferSchema", schema is None).csv(path).schema
+    lines = _line_options(spark, path)
+    found = _reader(spark).options(**lines, inferSchema=schema is None).csv(path).schema
     if schema is None:
         schema = StructType([StructField(f.name, STRING) if f.name in text_columns else f for f in found])
     if missing := [name for name in schema.names if name not in found.names]:
         raise SchemaMismatch(f"The header of {path} lacks {', '.join(missing)}")
 
     in_file_order = StructType([schema[f.name] if f.name in schema.names else f for f in found])
-    rows = _reader(spark, line_end).schema(in_file_order).csv(path).select(*schema.names)
-    filled = [rows[f.name] != "" if f.dataType == STRING else rows[f.name].isNotNull() for f in schema]
+    rows = _reader(spark).options(**lines).schema(in_file_order).csv(path).select(*schema.names)
+    filled = [
+        rows[f.name] != "" if f.dataType == STRING and not keep_empty_texts else rows[f.name].isNotNull()
+        for f in schema
+    ]
     return rows.filter(F.array_contains(F.array(*filled), True))
 
 
-def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
+def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
+    """Look for a line that ends inside quotes. Also for one of spaces alone, which the splitting reader would skip."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    awkward = (quotes % 2 == 1) | F.col("value").rlike(r"\A[\x00- ]+\z")
+    found = spark.read.text(path).filter(awkward).select("_metadata.file_path").first()
+    if found is None:
+        return {}
+    on_windows = _WINDOWS_HEADER.match(FileSystem(spark).head(unquote(found.file_path), _HEADER_BYTES))
+    return {"multiLine": True, "lineSep": "\r\n" if on_windows else "\n"}
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     # The parser reports an unquoted empty field as the null marker. By default that marker is the empty
     # text, which would make quoted empty fields null too, so it is set to something no field holds.
-    return spark.read.options(
-        **_DIALECT,
-        lineSep=line_end,
-        multiLine=True,
-        nullValue=uuid.uuid4().hex,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    return spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")

@@ -38,12 +38,33 @@ class FileSystem:
         system, hadoop_path = self.resolve(folder)
         system.mkdirs(hadoop_path)
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries; none if the folder is absent."""
+    def names_in(self, folder: str, pattern: str | None = None) -> list[str]:
+        """The sorted names of a folder's entries, or of those that match a glob; none if the folder is absent."""
         system, hadoop_path = self.resolve(folder)
         if not system.exists(hadoop_path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
+        matching = [self._java("org.apache.hadoop.fs.GlobFilter")(pattern)] if pattern else []
+        return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path, *matching))
+
+    def version(self, path: str) -> tuple[str, int, int]:
+        """A value that changes when a file is rewritten, or when a folder gains or loses an entry."""
+        system, hadoop_path = self.resolve(path)
+        status = system.getFileStatus(hadoop_path)
+        return status.getPath().toString(), status.getModificationTime(), status.getLen()
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is free, or that only an empty folder has."""
+        system, hadoop_path = self.resolve(source)
+        if system.exists(self._path_class(target)):
+            self._rename_over(system, hadoop_path, self._path_class(target))
+        elif not system.rename(hadoop_path, self._path_class(target)):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    def head(self, path: str, size: int) -> bytes:
+        """Up to ``size`` bytes from the start of a file."""
+        system, hadoop_path = self.resolve(path)
+        with closing(system.open(hadoop_path)) as stream:
+            return bytes(stream.readNBytes(size))
 
     def first_line(self, path: str) -> str:
         system, hadoop_path = self.resolve(path)

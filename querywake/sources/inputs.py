@@ -13,12 +13,15 @@ from querywake.functions.dates import instant
 from querywake.schemas import DATE, DATE_PARTITION, INPUT_SCHEMAS, verify_schema
 from querywake.session import warn_if_hot_keys_stay_whole
 from querywake.sources.csv_files import read_csv
-from querywake.sources.filesystem import join_path
+from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.scratch import materialize
 
 _TEXT_FORMATS = ("json", "csv")
 FILE_FORMATS = ("parquet", "orc", *_TEXT_FORMATS)
 
+# Reading a schema takes a Spark job, so it is done once for each state of a table.
+_verified: set[tuple[str, int, int]] = set()
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The ``{name}`` table.")
@@ -89,10 +92,9 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet", verify: bool = False) -> Tables:
     """The tables stored in ``folder``, each as a file or folder called ``<table>.<file_format>``.
 
-    Spark fills a column that Parquet or ORC files lack with nulls, and finds a value of the wrong type only
-    when it gets there. With ``verify``, opening such a table fails instead. JSON and CSV store no types, so
-    verifying parses them once, into a scratch table that is also faster to scan. In JSON an absent field
-    simply means null.
+    Opening a table fails if a column is missing or, in Parquet and ORC, has another type; left to itself, Spark would
+    fill it with nulls. JSON and CSV store no types, so a bad value fails only the job that reaches it. With ``verify``
+    they are parsed at once, into a scratch table that is also faster to scan. In JSON an absent field means null.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
@@ -100,14 +102,18 @@ def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet",
 
     def open_typed(name: str) -> DataFrame:
         path, declared = table_path(folder, name, file_format), INPUT_SCHEMAS[name]
-        if verify:
+        rows = spark.read.load(path, file_format, declared)
+        version = FileSystem(spark).version(path)
+        # A partitioned table without rows has no file to take a schema from.
+        if version not in _verified and rows._jdf.inputFiles():
             verify_schema(name, spark.read.load(path, file_format).schema)
-        return _declared_columns(name, spark.read.load(path, file_format, declared))
+            _verified.add(version)
+        return _declared_columns(name, rows)
 
     def open_text(name: str) -> DataFrame:
         path, declared = table_path(folder, name, file_format), INPUT_SCHEMAS[name]
         if file_format == "csv":
-            rows = read_csv(spark, path, declared)
+            rows = read_csv(spark, path, declared, keep_empty_texts=True)
         else:
             rows = spark.read.options(mode="FAILFAST", timeZone="UTC").json(path, declared).to(declared)
         return materialize(rows) if verify else rows

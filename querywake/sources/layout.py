@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -29,13 +29,19 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. ``keys`` identify a row, and ``sort_by`` orders the rows within each file."""
+    """A stored table. ``keys`` identify a row, and ``sort_by`` orders the rows within each file.
+
+    If it is ``clustered``, its files also hold separate ranges of those columns, so that a lookup opens few of them.
+    A table that is stored as changes has a function to ``combine`` any of them into as few as have the same effect.
+    """
 
     name: str
     schema: StructType
     keys: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
+    clustered: bool = False
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
 
 def by_date(column: str) -> Partitioning:

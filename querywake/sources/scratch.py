@@ -1,14 +1,14 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts the lineage of a loop, survives the loss of any executor and tells the planner its
-true size. Every scratch folder has a fresh name, and these folders are all that the library ever removes.
+true size. Every scratch folder has a fresh name, so removing one touches nothing but what this run wrote.
 """
 
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = FileSystem(spark).resolve(folder)
-        system.cancelDeleteOnExit(path)
-        system.delete(path, True)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,15 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def materialize_split(rows: DataFrame, flag: str) -> dict[bool, DataFrame]:
+def materialize_split(rows: DataFrame, flag: str, unfinished: ExitStack) -> dict[bool, DataFrame]:
     """:func:`materialize`, as one table per value that the boolean column ``flag`` takes.
 
-    A loop learns from this whether any work is left, and the planner how much, without another job.
+    A loop learns from this whether any work is left, and the planner how much, without another job. The rows
+    whose flag is false last only until ``unfinished`` is closed.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.withColumn("_part", F.col(flag).cast("int")).write.partitionBy("_part").mode("append").parquet(folder)
     parts = {value: join_path(folder, f"_part={int(value)}") for value in (False, True)}
+    unfinished.callback(_remove, spark, parts[False])
     files, reader = FileSystem(spark), spark.read.schema(rows.schema)
     return {value: reader.parquet(path) for value, path in parts.items() if files.exists(path)}
 
@@ -67,6 +67,12 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = FileSystem(spark).resolve(own_folder)
+    system.cancelDeleteOnExit(path)
+    system.delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,27 +1,27 @@
 """Parquet tables that can be replaced, appended to and upserted.
 
-Upserts and batch appends use Spark's dynamic partition overwrite: new files are staged out of sight and
-swapped in after the last task has succeeded, so a failed job leaves the table as it was. The swap is not
-atomic across partitions, and a table must have one writer at a time.
+New files are written out of sight and swapped in after the last task has succeeded, so a failed job leaves the table as
+it was. Whole tables go through ``replacement``, and single partitions through Spark's dynamic partition overwrite. The
+swap is not atomic across partitions, and a table must have one writer at a time.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from querywake.functions.columns import any_null
-from querywake.operators.generic.joins import lookup, merge
-from querywake.schemas import STRING, SchemaMismatch
+from querywake.operators.generic.joins import merge
+from querywake.schemas import SchemaMismatch
 from querywake.session import named_step
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.inputs import table_path
 from querywake.sources.layout import TableSpec
+from querywake.sources.replacement import finish_replacement, replace_folder
 from querywake.sources.scratch import temporary_table
 
-BATCH_COLUMN = "batch_id"
-
 
 class KeyViolation(ValueError):
     """Rows that were about to be stored have a null or repeated key."""
@@ -35,26 +35,14 @@ def require_valid_keys(rows: DataFrame, keys: Sequence[str], table: str) -> None
         raise KeyViolation(f"Null or repeated key for {table}: {offender.asDict()}")
 
 
-def batch_name(batch_id: int | str) -> str:
-    """A batch id as text that is safe to use in a path."""
-    if not str(batch_id).replace("-", "").replace("_", "").isalnum():
-        raise ValueError(f"A batch id consists of letters, digits, '-' and '_', unlike {batch_id!r}")
-    return str(batch_id)
-
-
-def batch_folder(batch_id: int | str) -> str:
-    """The name of the folder that holds one batch."""
-    return f"{BATCH_COLUMN}={batch_name(batch_id)}"
-
-
 def store_result(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table ``name`` of a folder with ``rows``, in their own columns and order, and return it as stored."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    replace_folder(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class _ParquetTable:
+class ParquetTable:
     """What all stored tables share: the declared schema and the partition folders."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -65,15 +53,17 @@ class _ParquetTable:
 
     def exists(self) -> bool:
         """Whether a write has been committed. The hidden leftovers of one that failed do not count."""
-        if self._files.exists(join_path(self.path, "_SUCCESS")):
-            return True
-        return any(not name.startswith(("_", ".")) for name in self._files.names_in(self.path))
+        return self._files.exists(join_path(self.path, "_SUCCESS")) or bool(self._data_in(self.path))
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as text and in order."""
         prefix = f"{self.spec.partitioning.name}="
         return [name.removeprefix(prefix) for name in self._files.names_in(self.path) if name.startswith(prefix)]
 
+    def partitions_for(self, rows: DataFrame) -> list[str]:
+        """The values of the partitions that ``rows`` belong in, as text and in order."""
+        return sorted(str(value) for (value,) in rows.select(self.spec.partitioning.value()).distinct().collect())
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The declared columns of the whole table, or of some partitions without touching the others.
 
@@ -88,7 +78,10 @@ class _ParquetTable:
         return self._scan([self.path] if self._files.exists(self.path) else [])
 
     def _stored_among(self, partitions: Iterable[object]) -> list[str]:
-        return sorted(set(self.partitions()).intersection(map(str, partitions)))
+        return sorted(value for value in set(map(str, partitions)) if self._files.exists(self._partition_folder(value)))
+
+    def _data_in(self, folder: str) -> list[str]:
+        return [name for name in self._files.names_in(folder) if not name.startswith(("_", "."))]
 
     def _folder_fields(self) -> list[StructField]:
         partitioning = self.spec.partitioning
@@ -116,68 +109,80 @@ class _ParquetTable:
         partitioning = self.spec.partitioning
         return rows.withColumn(partitioning.name, partitioning.value()) if partitioning else rows
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into well-sized files; a large partition gets many tasks."""
-        partitioning = self.spec.partitioning
-        rows = self._with_partition(self._typed(rows))
-        return rows.hint("rebalance", partitioning.name) if partitioning else rows
-
-    def _write(self, rows: DataFrame, mode: str, keep_other_partitions: bool = False) -> None:
-        folders = [field.name for field in self._folder_fields()]
+        spec, rows = self.spec, self._with_partition(self._typed(rows))
+        partition = [spec.partitioning.name] if spec.partitioning else []
+        if spec.clustered:
+            # The keys end the order, so that a value with a large share of the rows is still spread over many tasks.
+            return rows.repartitionByRange(*partition, *spec.sort_by, *spec.keys)
+        return rows.hint("rebalance", *partition) if partition else rows
+
+    def _writer(self, rows: DataFrame, folders: Sequence[str] | None = None) -> DataFrameWriter:
+        folders = folders or [field.name for field in self._folder_fields()]
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        overwrite = "DYNAMIC" if keep_other_partitions else "STATIC"
+        return rows.write.partitionBy(*folders)
+
+    def _write_partitions(self, rows: DataFrame) -> None:
         with named_step(self.spark, f"Writing {self.spec.name}"):
-            rows.write.partitionBy(*folders).option("partitionOverwriteMode", overwrite).parquet(self.path, mode)
+            self._writer(rows).option("partitionOverwriteMode", "DYNAMIC").parquet(self.path, "overwrite")
 
 
-class Table(_ParquetTable):
+class Table(ParquetTable):
     """A table whose rows are identified by the keys of its spec."""
 
+    def recover(self) -> None:
+        """Complete an interrupted replacement. Every write begins with this, and only the writer may call it."""
+        finish_replacement(self.spark, self.path)
+
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or from ``rows``. An existing table is left alone."""
+        self.recover()
         if not self.exists():
-            self._write(self._scan([]) if rows is None else self._balanced(rows), "overwrite")
+            self.replace(self._scan([]) if rows is None else rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        self._write(self._balanced(rows), "overwrite")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in, and keep the others."""
-        self._write(self._balanced(rows), "overwrite", keep_other_partitions=True)
-
-    def replace_clustered(self, rows: DataFrame) -> None:
-        """:meth:`replace`, giving the files of a partition separate ranges of the sort columns.
-
-        A lookup then opens few files. The keys end the range order, so that a value with a large share of
-        the rows is still spread over many tasks.
-        """
-        order = [*(field.name for field in self._folder_fields()), *self.spec.sort_by, *self.spec.keys]
-        self._write(self._with_partition(self._typed(rows)).repartitionByRange(*order), "overwrite")
+        """Make ``rows`` the whole content of the table."""
+        with named_step(self.spark, f"Writing {self.spec.name}"):
+            replace_folder(self.spark, self.path, self._writer(self._arranged(rows)).parquet)
+
+    def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall in and of those ``covering`` names."""
+        self.recover()
+        folders = map(self._partition_folder, self._stored_among(covering))
+        before = {folder: self._data_in(folder) for folder in folders}
+        self._write_partitions(self._arranged(rows))
+        for folder, files in before.items():
+            # Spark names every file anew, so a partition that has kept its files got none of the rows.
+            if files and self._data_in(folder) == files:
+                replace_folder(self.spark, folder, self._files.make_folder)
 
     def append(self, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> None:
         """Add rows. Columns that they lack take their value from ``defaults``, or else null."""
+        self.recover()
         omitted = {name: value for name, value in (defaults or {}).items() if name not in rows.columns}
-        self._write(self._balanced(rows.withColumns(omitted).to(self.spec.schema)), "append")
+        with named_step(self.spark, f"Writing {self.spec.name}"):
+            self._writer(self._arranged(rows.withColumns(omitted).to(self.spec.schema))).parquet(self.path, "append")
 
-    def upsert(self, rows: DataFrame, update_columns: Collection[str] | None = None) -> None:
+    def upsert(self, rows: DataFrame, update_columns: Collection[str] | None = None, are_stored: bool = False) -> None:
         """Insert rows with new keys, update those with stored keys and keep all others.
 
         A stored row takes the new values of ``update_columns`` (by default all), nulls too. Only the
         partitions that hold an inserted or updated row are rewritten. Null or repeated keys raise
-        :class:`KeyViolation` before anything changes.
+        :class:`KeyViolation` before anything changes. The rows are read several times, so they go to scratch space
+        first, unless they ``are_stored`` already.
         """
+        self.recover()
         keys, changing = self.spec.keys, self._changing_columns(update_columns)
-        with named_step(self.spark, f"Upserting {self.spec.name}"), temporary_table(self._typed(rows)) as updates:
+        hold = nullcontext if are_stored else temporary_table
+        with named_step(self.spark, f"Upserting {self.spec.name}"), hold(self._typed(rows)) as updates:
             require_valid_keys(updates, keys, self.spec.name)
             if self.spec.partitioning is None:
-                with temporary_table(merge(self.read(), updates, keys, changing)) as merged:
-                    self._write(merged, "overwrite")
+                self.replace(merge(self.read(), updates, keys, changing))
             else:
                 touched = self._touched_partitions(updates)
-                merged = merge(self.read(touched), updates, keys, changing) if touched else updates
-                self._write(self._balanced(merged), "overwrite", keep_other_partitions=True)
+                self.replace_partitions(merge(self.read(touched), updates, keys, changing) if touched else updates)
 
     def _changing_columns(self, update_columns: Collection[str] | None) -> list[str]:
         spec = self.spec
@@ -202,37 +207,3 @@ class Table(_ParquetTable):
             matched = self.read_with_partitions().join(updates, keys, "left_semi")
             touched = touched.union(matched.select(partitioning.name))
         return self._stored_among(partition for (partition,) in touched.distinct().collect())
-
-
-class BatchLog(_ParquetTable):
-    """A partitioned table that grows by named batches, each of which is stored once.
-
-    A batch has a folder of its own in every partition that it reaches. Offering it again, after a crash or
-    by mistake, overwrites those folders instead of adding to them.
-    """
-
-    def append(self, rows: DataFrame, batch_id: int | str) -> None:
-        labelled = self._balanced(rows).withColumn(BATCH_COLUMN, F.lit(batch_name(batch_id)))
-        self._write(labelled, "overwrite", keep_other_partitions=True)
-
-    def partitions_of(self, batch_id: int | str) -> list[str]:
-        """The partitions in which a batch has rows."""
-        return [value for value in self.partitions() if self._files.exists(self._folder(value, batch_id))]
-
-    def read_batch(self, batch_id: int | str) -> DataFrame:
-        return self._read_folders(self._folder(value, batch_id) for value in self.partitions_of(batch_id))
-
-    def read_other_batches(self, batch_id: int | str) -> DataFrame:
-        """The table as it would be without a batch, with the partition columns that filters can prune on."""
-        return self.read_with_partitions().filter(F.col(BATCH_COLUMN) != batch_name(batch_id))
-
-    def history_of(self, batch_id: int | str, key: str) -> DataFrame:
-        """The rows of all batches that share a ``key`` with this one. The key must decide the partition."""
-        keys = self.read_batch(batch_id).select(key).distinct()
-        return lookup(self.read(self.partitions_of(batch_id)), keys, key, "left_semi")
-
-    def _folder(self, partition: str, batch_id: int | str) -> str:
-        return join_path(self._partition_folder(partition), batch_folder(batch_id))
-
-    def _folder_fields(self) -> list[StructField]:
-        return [*super()._folder_fields(), StructField(BATCH_COLUMN, STRING)]

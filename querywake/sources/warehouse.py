@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from querywake.sources.filesystem import join_path
+from querywake.sources.batch_log import BatchLog, batch_folder
+from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.inputs import Tables, read_tables, table_path
 from querywake.sources.layout import TableSpec
-from querywake.sources.tables import BatchLog, Table, batch_folder
+from querywake.sources.replacement import replace_folder
+from querywake.sources.tables import Table
 from querywake.sources.views import StoredView
 
 
@@ -47,7 +49,13 @@ class Warehouse:
         if batch_id is not None:
             path = join_path(path, batch_folder(batch_id))
         # Rejected rows are usually few and scattered, which would give a tiny file per task.
-        rejected.hint("rebalance").write.mode("overwrite").parquet(path)
+        replace_folder(self.spark, path, rejected.hint("rebalance").write.parquet)
+
+    def quarantine_part(self, name: str, rejected: DataFrame, rebuilt: Column) -> None:
+        """:meth:`quarantine` for a job that judged only the rows that meet ``rebuilt``. The others stay set aside."""
+        if FileSystem(self.spark).names_in(self._quarantine_path(name), "part-*"):
+            rejected = rejected.unionByName(self.quarantined(name).filter(~rebuilt))
+        self.quarantine(name, rejected)
 
     def quarantined(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._quarantine_path(name))

@@ -2,8 +2,10 @@
 
 Rows arrive up to weeks late and none may be dropped, which rules out watermarks. State that would grow
 without one is therefore kept in partitioned tables instead of on the executors: each batch is filed under
-its id in a batch log, and only the results that it touches are computed again. Every step can be
-repeated without effect, so the results do not depend on arrival order, batch boundaries or restarts.
+its id in a batch log, and only the results that it touches are computed again. Results that grow with the log are
+stored as changes, and batches are merged tier by tier, so the rows that a batch writes do not depend on how many came
+before it. Every step can be repeated without effect, so the results do not depend on arrival order, batch boundaries
+or restarts.
 
 Each job has a ``start`` function that takes streaming DataFrames from any source.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from querywake.operators.clicks import attribute_clicks
+from querywake.operators.generic.ranking import first_per_group
 from querywake.schemas import BOOLEAN, INT, LONG, TIMESTAMP, schema_of
 from querywake.sources.layout import TableSpec, by_id_range
 from querywake.sources.warehouse import Warehouse
@@ -19,8 +20,15 @@ EVENTS = TableSpec(
     "stream_search_events",
     schema_of(query_id=LONG, submitted_at=TIMESTAMP, result_count=INT, click_id=LONG, clicked_at=TIMESTAMP),
     partitioning=_BY_QUERY,
+    sort_by=("query_id",),
 )
 
+
+def _latest_attribution(changes: DataFrame) -> DataFrame:
+    """A query only ever gains clicks, so the row with the most is its latest."""
+    return first_per_group(changes, ["query_id"], [F.desc("click_count")])
+
+
 ATTRIBUTED_QUERIES = TableSpec(
     "attributed_queries",
     schema_of(
@@ -29,6 +37,7 @@ ATTRIBUTED_QUERIES = TableSpec(
     keys=("query_id",),
     partitioning=_BY_QUERY,
     sort_by=("query_id",),
+    combine=_latest_attribution,
 )
 
 
@@ -39,14 +48,17 @@ def start(
     return start_job("click_attribution", events, warehouse, partial(apply_batch, warehouse), interval)
 
 
+def read_attributed(warehouse: Warehouse) -> DataFrame:
+    """One row per query, as it stands."""
+    return warehouse.batch_log(ATTRIBUTED_QUERIES).read_combined()
+
+
 def apply_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
-    """File the batch, and attribute again the id ranges in which it has a query or a click.
-
-    Their files have to be rewritten in any case, and computing them afresh costs less than merging changes in.
-    """
-    log = warehouse.batch_log(EVENTS)
-    log.append(events.distinct(), batch_id)
-    history = log.read(log.partitions_of(batch_id))
-    is_click = F.col("click_id").isNotNull()
-    attributed = attribute_clicks(history.filter(~is_click), history.filter(is_click))
-    warehouse.table(ATTRIBUTED_QUERIES).replace_partitions(attributed)
+    """File the batch, and attribute again just the queries that it has a row for. A redelivered row counts once."""
+    log, results = warehouse.batch_log(EVENTS), warehouse.batch_log(ATTRIBUTED_QUERIES)
+    buckets = log.append(events.distinct(), batch_id)
+    history, is_click = log.history_of(batch_id, buckets, "query_id"), F.col("click_id").isNotNull()
+    queries = first_per_group(history.filter(~is_click), ["query_id"], ["submitted_at", "result_count"])
+    results.append(attribute_clicks(queries, history.filter(is_click)), batch_id, buckets)
+    for table in (log, results):
+        table.fold(buckets, sparing=batch_id)

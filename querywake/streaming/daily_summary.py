@@ -1,17 +1,16 @@
 """The daily summary mart, kept current from a stream of queries."""
 
-from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from querywake.plans import marts, specs
+from querywake.plans import specs
+from querywake.plans.incremental import summarize_dates
 from querywake.sources.inputs import Tables
 from querywake.sources.warehouse import Warehouse
 from querywake.streaming.runner import start_job
 
-STAGED_BATCHES = replace(specs.STAGED_QUERIES, name="stream_query_events")
-
 
 def start(queries: DataFrame, warehouse: Warehouse, log: Tables, interval: str | None = None) -> StreamingQuery:
     """Summarize ``queries``, with the users, sessions and clicks that ``log`` holds when each one arrives.
@@ -26,14 +25,11 @@ def start(queries: DataFrame, warehouse: Warehouse, log: Tables, interval: str |
 
 
 def apply_batch(warehouse: Warehouse, log: Tables, queries: DataFrame, batch_id: int) -> None:
-    """Stage and file the batch, then summarize again each whole day that it has searches of.
+    """File the batch, then summarize again each whole day that it has searches of.
 
-    A day includes what the nightly job has staged for it, if that job shares the warehouse. A search that both have
-    staged counts once, with the clicks that the nightly job found.
+    A day includes the searches that ``log`` has for it, and one that is both logged and streamed counts once.
     """
-    batches = warehouse.batch_log(STAGED_BATCHES)
-    batches.append(marts.stage_some(log, queries), batch_id)
-    days = batches.partitions_of(batch_id)
-    nightly = warehouse.table(specs.STAGED_QUERIES).read(days)
-    streamed = batches.read(days).join(nightly.select("query_id"), "query_id", "left_anti")
-    marts.upsert_daily_summary(nightly.unionByName(streamed), warehouse)
+    streamed = warehouse.batch_log(specs.STREAMED_QUERIES)
+    days = streamed.append(queries, batch_id)
+    summarize_dates(log, warehouse, [date.fromisoformat(day) for day in days])
+    streamed.fold(days, sparing=batch_id)

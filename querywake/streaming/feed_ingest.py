@@ -3,11 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from querywake.operators.cleaning import judge_required, rejected_rows, valid_rows
 from querywake.operators.feed import query_versions
+from querywake.operators.generic.ranking import first_per_group
 from querywake.schemas import LONG, QUERY_FEED, schema_of
 from querywake.sources.layout import TableSpec, by_id_range
 from querywake.sources.warehouse import Warehouse
@@ -16,7 +18,13 @@ from querywake.streaming.runner import start_job
 _BY_QUERY = by_id_range("query_id", "id_bucket")
 
 # All events are kept, so that a redelivery is recognized however late it comes.
-EVENTS = TableSpec("stream_feed_events", QUERY_FEED, partitioning=_BY_QUERY)
+EVENTS = TableSpec("stream_feed_events", QUERY_FEED, partitioning=_BY_QUERY, sort_by=("query_id",))
+
+
+def _latest_state(changes: DataFrame) -> DataFrame:
+    """A query only ever gains versions, so the row with the most is its latest."""
+    return first_per_group(changes, ["query_id"], [F.desc("versions")])
+
 
 LATEST_QUERIES = TableSpec(
     "latest_queries",
@@ -24,6 +32,7 @@ LATEST_QUERIES = TableSpec(
     keys=("query_id",),
     partitioning=_BY_QUERY,
     sort_by=("query_id",),
+    combine=_latest_state,
 )
 
 
@@ -31,10 +40,17 @@ def start(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) ->
     return start_job("feed_ingest", feed, warehouse, partial(apply_batch, warehouse), interval)
 
 
+def read_latest(warehouse: Warehouse) -> DataFrame:
+    """One row per query, as it stands."""
+    return warehouse.batch_log(LATEST_QUERIES).read_combined()
+
+
 def apply_batch(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
     """File the batch's events, and settle again the queries that they are about."""
     judged = judge_required(feed, "query_id")
     warehouse.quarantine(LATEST_QUERIES.name, rejected_rows(judged), batch_id)
-    events = warehouse.batch_log(EVENTS)
-    events.append(valid_rows(judged).distinct(), batch_id)
-    warehouse.table(LATEST_QUERIES).upsert(query_versions(events.history_of(batch_id, "query_id")))
+    events, latest = warehouse.batch_log(EVENTS), warehouse.batch_log(LATEST_QUERIES)
+    buckets = events.append(valid_rows(judged).distinct(), batch_id)
+    latest.append(query_versions(events.history_of(batch_id, buckets, "query_id")), batch_id, buckets)
+    for table in (events, latest):
+        table.fold(buckets, sparing=batch_id)

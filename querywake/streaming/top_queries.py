@@ -1,5 +1,6 @@
 """A live leaderboard of each day's most searched texts."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from querywake.functions.dates import utc_date
+from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.ranking import top_per_group
 from querywake.schemas import DATE, INT, LONG, STRING, schema_of
 from querywake.sources.layout import TableSpec, by_date, by_month_of_date
@@ -15,11 +17,19 @@ from querywake.streaming.runner import start_job
 
 PLACES = 10
 
+_ENTRY = ["query_date", "query_text_normalized"]
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_ENTRY).agg(F.sum("search_volume").alias("search_volume"))
+
+
 # Every text is counted, since one far outside today's top ten may still end up in it.
 TEXT_COUNTS = TableSpec(
     "stream_text_counts",
     schema_of(query_date=DATE, query_text_normalized=STRING, search_volume=LONG),
     partitioning=by_date("query_date"),
+    combine=_add_up,
 )
 
 LEADERBOARD = TableSpec(
@@ -36,16 +46,14 @@ def start(queries: DataFrame, warehouse: Warehouse, interval: str | None = None)
 
 
 def apply_batch(warehouse: Warehouse, queries: DataFrame, batch_id: int) -> None:
-    """File the batch's counts, and rank again the dates that it has searches of."""
-    text = "query_text_normalized"
-    counts = warehouse.batch_log(TEXT_COUNTS)
-    per_text = queries.groupBy(utc_date("submitted_at").alias("query_date"), text)
-    counts.append(per_text.agg(F.count("*").alias("search_volume")), batch_id)
-
-    totals = (
-        counts.read(counts.partitions_of(batch_id))
-        .groupBy("query_date", text)
-        .agg(F.sum("search_volume").alias("search_volume"))
-    )
-    leaders = top_per_group(totals, ["query_date"], [F.desc("search_volume"), text], PLACES)
-    warehouse.table(LEADERBOARD).upsert(leaders)
+    """File the batch's counts, and let its texts challenge the leaders of their dates. No other text can have risen."""
+    counts, board = warehouse.batch_log(TEXT_COUNTS), warehouse.table(LEADERBOARD)
+    searches = queries.withColumns({"query_date": utc_date("submitted_at"), "search_volume": F.lit(1)})
+    days = counts.append(_add_up(searches), batch_id, counts.partitions_for(searches))
+
+    challengers = _add_up(lookup(counts.read(days), counts.read_batch(batch_id, days), _ENTRY, "left_semi"))
+    dates = [date.fromisoformat(day) for day in days]
+    leaders = board.read({day.replace(day=1) for day in dates}).filter(F.col("query_date").isin(dates)).drop("place")
+    contenders = challengers.unionByName(leaders).groupBy(*_ENTRY).agg(F.max("search_volume").alias("search_volume"))
+    board.upsert(top_per_group(contenders, ["query_date"], [F.desc("search_volume"), "query_text_normalized"], PLACES))
+    counts.fold(days, sparing=batch_id)

@@ -1,8 +1,8 @@
 """Each user's visits, kept current from a stream of queries.
 
 A new query can extend a visit, and a late one can unite two. The visits are therefore stored as changes: a batch
-withdraws the visits that it outdates and adds those that take their place, and never rewrites an earlier batch's
-files. :func:`read_visits` nets the changes; a consumer can just as well follow them batch by batch.
+withdraws the visits that it outdates and adds those that take their place. Withdrawn visits vanish as batches are
+merged, :func:`read_visits` nets the rest, and compacting the table leaves exactly one row per visit.
 """
 
 from functools import partial
@@ -23,6 +23,13 @@ from querywake.streaming.runner import start_job
 
 _VISIT = schema_of(user_id=LONG, visit_start=TIMESTAMP, visit_end=TIMESTAMP, query_count=LONG, zero_result_queries=LONG)
 
+
+def _net(changes: DataFrame) -> DataFrame:
+    """Cancel the addition of a visit against its withdrawal."""
+    totals = changes.groupBy(*_VISIT.names).agg(F.sum("change").cast("int").alias("change"))
+    return totals.filter(F.col("change") != 0)
+
+
 # ``change`` is 1 for a visit that is added and -1 for one that is withdrawn. Partitioning by the end keeps a visit
 # that may still go on among the recent dates, however long ago it began.
 VISIT_CHANGES = TableSpec(
@@ -30,6 +37,7 @@ VISIT_CHANGES = TableSpec(
     StructType([*_VISIT, *schema_of(change=INT)]),
     partitioning=by_day_of_time("visit_end", "end_date"),
     sort_by=("user_id",),
+    combine=_net,
 )
 
 
@@ -48,18 +56,16 @@ def apply_batch(warehouse: Warehouse, queries: DataFrame, batch_id: int) -> None
     What an earlier attempt at this batch has filed is ignored and overwritten, so nothing is counted twice.
     """
     log = warehouse.batch_log(VISIT_CHANGES)
+    log.recover()
     with temporary_table(activity_spans(queries)) as spans:
         reach = F.min("visit_start") - VISIT_GAP
         (first_date,) = spans.agg(utc_date(reach)).first()
-        recent = log.read_other_batches(batch_id).filter(F.col("end_date") >= F.lit(first_date))
+        days = [day for day in log.partitions() if first_date and day >= str(first_date)]
+        recent = log.read_without(batch_id, days)
         per_user = spans.groupBy("user_id").agg(reach.alias("reach"))
         stored = _net(lookup(recent, per_user, "user_id").filter(F.col("visit_end") >= F.col("reach"))).drop("change")
 
         merged = merge_spans(spans.unionByName(stored))
         changes = merged.withColumn("change", F.lit(1)).unionByName(stored.withColumn("change", F.lit(-1)))
-        log.append(_net(changes), batch_id)
-
-
-def _net(changes: DataFrame) -> DataFrame:
-    """Cancel the addition of a visit against its withdrawal."""
-    return changes.groupBy(*_VISIT.names).agg(F.sum("change").alias("change")).filter(F.col("change") != 0)
+        log.append(_net(changes), batch_id, days)
+    log.fold(days, sparing=batch_id)

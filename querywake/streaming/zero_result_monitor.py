@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from querywake.operators.zero_results import zero_result_windows
 from querywake.schemas import DOUBLE, LONG, TIMESTAMP, schema_of
+from querywake.session import in_own_session
 from querywake.sources.layout import TableSpec, by_month_of_time
 from querywake.sources.warehouse import Warehouse
 from querywake.streaming.runner import start_job
@@ -36,11 +37,6 @@ def start(queries: DataFrame, warehouse: Warehouse, interval: str | None = None)
     def publish(changed: DataFrame, batch_id: int) -> None:
         warehouse.table(WINDOWS).upsert(changed)
 
-    # A stream takes its number of state partitions from the session at the moment at which it starts.
-    settings, key = queries.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(key)
-    settings.set(key, STATE_PARTITIONS)
-    try:
-        return start_job("zero_result_monitor", zero_result_windows(queries), warehouse, publish, interval)
-    finally:
-        settings.set(key, usual)
+    # A stream takes its number of state partitions from its session, whose settings other jobs must not feel.
+    apart = in_own_session(queries, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+    return start_job("zero_result_monitor", zero_result_windows(apart), warehouse, publish, interval)

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from querywake.operators.generic import graphs, id_sets, joins, ranking, series
+from querywake.operators.generic import graphs, id_ranges, id_sets, joins, ranking, series
 from querywake.operators.generic.statistics import median_of_counts
 from querywake.operators.periods import last_days
 from tests.compare import assert_same_rows, rows_of, settings, table_of
@@ -31,8 +31,8 @@ def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark):
 def test_top_per_group_with_and_without_salting(spark, trim_up_to):
     rows = spark.range(100).select("id", F.least(F.col("id") % 7, F.lit(1)).alias("group"))
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": trim_up_to}):
-        top = ranking.top_per_group(rows, ["group"], [F.desc("id")], 2)
-        assert_same_rows(top, [(98, 0, 1), (91, 0, 2), (99, 1, 1), (97, 1, 2)])
+        for top in (ranking.top_per_group, ranking.top_in_two_stages):
+            assert_same_rows(top(rows, ["group"], [F.desc("id")], 2), [(98, 0, 1), (91, 0, 2), (99, 1, 1), (97, 1, 2)])
 
 
 @pytest.mark.parametrize("slices", [1, 7, 40])
@@ -70,7 +70,7 @@ def test_id_sets_are_exact_at_the_edges_of_blocks_and_of_the_range(spark, key_ty
     for skewed in (False, True):
         flagged = id_sets.flag_members(rows, members, "key", "found", skewed).drop("key")
         assert_same_rows(flagged, [(value, value in present) for value in ids])
-    assert_same_rows(id_sets.narrow(rows, members, "key").select("id"), list(zip(set(present))))
+    assert_same_rows(id_ranges.narrow(rows, members, "key").select("id"), list(zip(set(present))))
     totals = id_sets.tally_ids(members, "key").groupBy().sum("id_rows", "distinct_ids")
     assert rows_of(totals) == [(len(present), len(set(present)))]
 

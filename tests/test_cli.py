@@ -32,7 +32,10 @@ def test_run_builds_everything_and_later_jobs_work_on_its_warehouse(spark, sourc
     assert len(list(Path(warehouse.root, "dashboard").iterdir())) == 7
 
     assert main(["ingest-feed", *from_source, "--batch-id=first"], spark) == 0
-    for command in ("catch-up", "backfill", "refresh-ctr"):
+    assert main(["load", *from_source], spark) == 0
+    for command in ("compact", "reapply-feed"):
+        assert main([command, f"--warehouse={warehouse.root}"], spark) == 0
+    for command in ("catch-up", "backfill", "refresh-ctr", "profile"):
         assert main([command, *in_place], spark) == 0
     assert_same_rows(warehouse.table(specs.DAILY_SUMMARY).read().groupBy().sum("total_queries"), [(7,)])
     assert warehouse.view(specs.DAILY_CTR).read().count() == 5

@@ -1,9 +1,12 @@
 """The sketches against exact answers."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from querywake.catalog import estimates
+from querywake.catalog import estimates, preparation
 from querywake.operators import sketches
 from tests.compare import rows_of, run_sql
 from tests.logs import NOON
@@ -96,3 +99,18 @@ def test_a_daily_sketch_stays_small_however_many_users_there_are(spark):
     daily = sketches.daily_user_sketches(queries)
     assert len(daily.first().user_sketch) < 17_000
     assert all(close(row.approx_users, 1_000_000) for row in sketches.period_users(daily).collect())
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_column_statistics_are_exact_or_within_their_bounds(spark, request, tables):
+    folder = request.getfixturevalue(f"{tables}_folder")
+    statistics = rows_of(preparation.profile_log_columns(spark, folder))
+    assert len(statistics) == 34
+    for table, column, *counts, distinct, top_count, length in statistics:
+        cells = pq.read_table(f"{folder}/{table}.parquet", columns=[column])[column].to_pylist()
+        values = Counter(cell for cell in cells if cell is not None)
+        lengths = [len(cell) for cell in cells if isinstance(cell, str)]
+        assert counts == [len(cells), cells.count(None)]
+        assert distinct == pytest.approx(len(values), rel=0.05, abs=2)
+        assert top_count == pytest.approx(max(values.values(), default=0), abs=0.01 * len(cells))
+        assert length == (pytest.approx(sum(lengths) / len(lengths)) if lengths else None)

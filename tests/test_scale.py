@@ -5,26 +5,29 @@ import re
 import uuid
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from querywake import Tables, read_tables
+from querywake import Tables, Warehouse, read_tables
 from querywake.catalog import named_queries, sql_definitions
 from querywake.catalog.defaults import RUN_DATE
 from querywake.operators import feed, reformulations
-from querywake.operators.click_through import ctr_by_query
-from querywake.operators.generic.id_sets import flag_members, narrow
+from querywake.operators.cleaning import judge_clicks
+from querywake.operators.click_through import ctr_by_query, first_clicks
+from querywake.operators.generic.id_ranges import id_ranges, narrow
+from querywake.operators.generic.id_sets import flag_members
 from querywake.operators.generic.joins import lookup
 from querywake.operators.generic.ranking import number_in_order
 from querywake.operators.generic.shapes import with_plain_types
 from querywake.operators.positions import position_bias
-from querywake.plans import nightly, specs
+from querywake.plans import incremental, load, marts, nightly, specs
 from querywake.plans.buckets import bucket_log
-from querywake.schemas import DATE, LONG, schema_of
+from querywake.schemas import DATE, LONG, SESSIONS, USERS, schema_of
 from querywake.sources.layout import TableSpec, by_date
-from tests.compare import assert_matches_sql, data_files, executed_plan, plan_of, rows_of, settings
-from tests.logs import click, frame, query
+from tests.compare import assert_matches_sql, assert_same_rows, data_files, executed_plan, plan_of, rows_of, settings
+from tests.logs import NOON, at, click, frame, log_of, query, result, session, user
 
 QUERIES = named_queries()
 SQL = sql_definitions()
@@ -126,24 +129,92 @@ def test_a_hot_partition_is_written_by_many_tasks(skewed, warehouse):
     assert len(data_files(f"{table.path}/day=1970-01-01")) >= 5
 
 
-@pytest.mark.parametrize(("max_broadcast", "kept"), [(2, [200, 400]), (1, [200, 300, 400])])
-def test_query_ids_are_broadcast_only_while_they_are_few(spark, max_broadcast, kept):
-    clicks = frame(spark, "click_events", [click(number, 100 * number) for number in range(1, 6)])
-    narrowed = narrow(clicks, frame(spark, "queries", [query(200), query(400)]), "query_id", max_broadcast)
-    assert sorted(query_id for (query_id,) in rows_of(narrowed.select("query_id"))) == kept
-    assert ("Broadcast" in plan_of(narrowed)) == (max_broadcast == 2)
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_narrowing_is_exact_at_any_size_and_a_stray_id_does_not_widen_the_scan(spark, broadcast_up_to):
+    clicks = frame(spark, "click_events", [click(number, 1000 + number) for number in (1, 2, 3, 5000)])
+    wanted = frame(spark, "queries", [query(query_id) for query_id in (1001, 1003, 2**62, -(2**63))])
+    assert clicks.filter(id_ranges(wanted, "query_id")["query_id"]).count() <= 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+        assert_same_rows(narrow(clicks, wanted, "query_id").select("query_id"), [(1001,), (1003,)])
+
+
+def test_jobs_on_recent_days_do_not_read_the_old_clicks_of_a_loaded_warehouse(spark, warehouse):
+    times = [at("2024-06-01")] * 900 + [NOON] * 100
+    source = log_of(
+        spark,
+        users=[user(1)],
+        sessions=[session(1)],
+        queries=[query(number, submitted_at=time) for number, time in enumerate(times)],
+        search_results=[result(1, 1)],
+        click_events=[click(-number, number, clicked_at=time) for number, time in enumerate(times)],
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load.load_log(source, warehouse)
+    incremental.refresh_daily_summary(warehouse.as_source(), warehouse, until=NOON)
+
+    # The rows of the old files are deliberately destroyed. Their footers stay, so a scan can still skip them.
+    files = data_files(warehouse.table_path("click_events"))
+    old = [path for path in files if max(pq.read_table(path)["query_id"].to_pylist()) < 900]
+    for path in old:
+        content, kept = path.read_bytes(), pq.read_metadata(path).serialized_size + 8
+        path.with_name(f".{path.name}.crc").unlink()
+        path.write_bytes(content[:4] + bytes(len(content) - kept - 4) + content[-kept:])
+    assert len(old) >= len(files) - 2 > 0
+
+    assert incremental.refresh_daily_summary(warehouse.as_source(), warehouse) == [NOON.date()]
+    assert rows_of(QUERIES["recent_ctr"](spark, warehouse.root)) == [("red shoes", 100, 100, 100.0)]
+    assert rows_of(QUERIES["top_queries_mart"](spark, warehouse.root).select("search_volume", "ctr")) == [(100, 1.0)]
+
+
+@pytest.fixture(scope="module")
+def bucketed(spark, awkward_folder, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("bucketed")))
+    return bucket_log(read_tables(spark, awkward_folder), warehouse, f"log_{uuid.uuid4().hex}")
 
 
 @pytest.mark.parametrize(("report", "table"), [(position_bias, "search_results"), (ctr_by_query, "queries")])
-def test_bucketed_log_gives_the_same_report_with_fewer_shuffles(spark, awkward_folder, warehouse, report, table):
+def test_bucketed_log_gives_the_same_report_with_fewer_shuffles(spark, awkward_folder, bucketed, report, table):
     plain = read_tables(spark, awkward_folder)
-    bucketed = bucket_log(plain, warehouse, f"log_{uuid.uuid4().hex}")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         before, after = (report(log[table], log.click_events) for log in (plain, bucketed))
         assert plan_of(after).count("hashpartitioning") < plan_of(before).count("hashpartitioning")
         assert_matches_sql(with_plain_types(after), awkward_folder, SQL[report.__name__])
 
 
+@pytest.mark.parametrize(
+    ("join", "tables"),
+    [
+        (marts.stage, ["queries", "sessions", "users"]),
+        (lambda log: first_clicks(log.queries, log.search_results, log.click_events), ["queries", "search_results"]),
+        (lambda log: judge_clicks(log.click_events, log.queries, log.search_results), ["queries", "search_results"]),
+    ],
+    ids=["staging", "first_clicks", "cleaning"],
+)
+def test_lookups_leave_bucketed_tables_in_place(spark, awkward_folder, bucketed, join, tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(join(bucketed), "simple")
+        assert all(re.search(rf"\.{table}\[.*Bucketed: true", plan) for table in tables)
+        assert "coalesce(" not in "".join(re.findall("Exchange .*", plan))
+        assert_same_rows(join(bucketed).drop("copies"), join(read_tables(spark, awkward_folder)).drop("copies"))
+
+
+def test_a_hot_key_is_spread_over_the_buckets_of_the_table_that_it_refers_to(spark, skewed, warehouse):
+    users = spark.range(SKEWED_ROWS).toDF("user_id").to(USERS)
+    log = log_of(spark).replacing(users=users, sessions=skewed.toDF("session_id", "user_id").to(SESSIONS))
+    bucketed = bucket_log(log, warehouse, f"log_{uuid.uuid4().hex}")
+    joined = lookup(log.sessions, bucketed.users, "user_id")
+    assert joined.count() == SKEWED_ROWS
+    assert largest_share_of_a_task(joined) < 0.1
+
+
+def test_bucketing_again_leaves_no_further_database(spark, empty_folder):
+    counts = []
+    for _ in range(2):
+        QUERIES["bucket_search_log"](spark, empty_folder)
+        counts.append(spark.sql("SHOW DATABASES").count())
+    assert counts[0] == counts[1]
+
+
 @pytest.fixture
 def unreliable_log(spark, awkward_folder):
     """The awkward log, read by tasks that all fail once before they succeed."""
@@ -167,5 +238,5 @@ def test_retried_tasks_change_no_result(unreliable_log, awkward_folder, warehous
         "reformulation_chains": reformulations.reformulation_chains(unreliable_log.queries),
         "link_reformulations": feed.link_reformulations(feed.placeable_queries(unreliable_log.query_feed)),
     }
-    for name, result in results.items():
-        assert_matches_sql(with_plain_types(result), awkward_folder, SQL[name])
+    for name, rows in results.items():
+        assert_matches_sql(with_plain_types(rows), awkward_folder, SQL[name])

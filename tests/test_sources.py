@@ -1,5 +1,6 @@
 """Reading input tables from files and from a database, and CSV in both directions."""
 
+import csv
 import json
 import random
 import uuid
@@ -11,6 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from querywake import Tables, read_tables
+from querywake.catalog import behaviour
 from querywake.plans import marts
 from querywake.plans.load import import_log
 from querywake.plans.serving import publish_marts
@@ -19,8 +21,8 @@ from querywake.schemas import INT, LOG_SCHEMAS, STRING, SchemaMismatch, schema_o
 from querywake.sources.csv_files import read_csv, write_csv, write_csv_file
 from querywake.sources.database import Database, database_snapshot, share_snapshot
 from querywake.sources.event_logs import read_statement_stats
-from tests.compare import assert_same_rows, rows_of, table_of
-from tests.logs import HAND_LOG, arrow_table, frame, log_of, user
+from tests.compare import assert_same_rows, rows_of, settings, table_of
+from tests.logs import HAND_LOG, arrow_table, frame, log_of, user, write_log
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
@@ -39,7 +41,16 @@ def test_verifying_names_missing_and_mistyped_columns(spark, tmp_path):
     users = arrow_table("users", [user(1)]).drop_columns(["country_code"])
     pq.write_table(users.set_column(0, "user_id", [["one"]]), tmp_path / "users.parquet")
     with pytest.raises(SchemaMismatch, match="user_id is string, not bigint; country_code is missing"):
-        read_tables(spark, str(tmp_path), verify=True).snapshot("users")
+        read_tables(spark, str(tmp_path)).snapshot("users")
+
+
+def test_a_report_fails_once_a_column_of_its_table_is_renamed(spark, tmp_path):
+    folder = write_log(tmp_path, **HAND_LOG)
+    assert behaviour.zero_result_daily(spark, folder).count() == 3
+    renamed = arrow_table("queries", HAND_LOG["queries"]).rename_columns({"result_count": "hits"})
+    pq.write_table(renamed, tmp_path / "queries.parquet")
+    with pytest.raises(SchemaMismatch, match="result_count is missing"):
+        behaviour.zero_result_daily(spark, folder)
 
 
 def test_opened_tables_do_not_see_later_files(spark, tmp_path):
@@ -51,14 +62,20 @@ def test_opened_tables_do_not_see_later_files(spark, tmp_path):
     assert (snapshot.users.count(), tables.reopened().users.count()) == (1, 2)
 
 
-def test_csv_round_trip_keeps_any_text(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_csv_round_trip_keeps_any_text(spark, tmp_path, line_end, line_breaks):
     # Deliberately corrupted texts, made of everything that means something to a CSV parser.
     chance = random.Random(0)
-    pieces = ['"', ",", "\\", "\r", "\n", " ", "\t", "\0", "#", "'", "a", "null", "😀", "\N{BYTE ORDER MARK}"]
+    pieces = ['"', ",", "\\", *line_breaks, " ", "\t", "\0", "#", "'", "a", "null", "😀", "\N{BYTE ORDER MARK}"]
     texts = [None, "", "x" * 200_000, *("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(5000))]
     rows = [(text, number, texts[-number]) for number, text in enumerate(texts)]
     table = table_of(spark, "first string, n int, last string", rows)
-    write_csv(table, str(tmp_path / "texts"), rows_per_file=500)
+    if line_end == "\n":
+        write_csv(table, str(tmp_path / "texts"), rows_per_file=500)
+    else:
+        records = [",".join("" if v is None else '"' + str(v).replace('"', '""') + '"' for v in row) for row in rows]
+        (tmp_path / "texts").write_bytes(line_end.join(["first,n,last", *records, ""]).encode())
     assert_same_rows(read_csv(spark, str(tmp_path / "texts"), table.schema), rows)
 
 
@@ -75,10 +92,20 @@ def test_csv_file_quotes_only_where_needed_and_replaces_the_old_one(spark, tmp_p
 def test_csv_reader_infers_types_and_drops_empty_records(spark, tmp_path, line_end):
     path = tmp_path / "report.csv"
     path.write_bytes(line_end.join(["text,n,rate", "0042,1,0.5", ",,", '"",,', "", "7,,"]).encode())
-    rows = read_csv(spark, str(path), text_columns=["text"], line_end=line_end)
+    rows = read_csv(spark, str(path), text_columns=["text"])
     assert rows_of(rows) == [("0042", 1, 0.5), ("7", None, None)]
 
 
+def test_a_large_windows_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(f'term, "{number}"', "informational") for number in range(2000)]
+    with open(tmp_path / "tracked_terms.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("term", "query_category"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        terms = read_tables(spark, str(tmp_path), "csv").tracked_terms
+        assert terms.rdd.getNumPartitions() > 4
+        assert_same_rows(terms, rows)
+
+
 def test_csv_reader_finds_declared_columns_by_their_header(spark, tmp_path):
     path = tmp_path / "report.csv"
     path.write_text("extra,n,text\nx,1,007\n")

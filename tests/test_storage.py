@@ -10,10 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from querywake.schemas import DATE, INT, STRING, SchemaMismatch, schema_of
-from querywake.sources import scratch
+from querywake.sources import scratch, tables
 from querywake.sources.filesystem import FileSystem
 from querywake.sources.layout import TableSpec, by_date
-from querywake.sources.tables import KeyViolation
+from querywake.sources.tables import KeyViolation, store_result
 from tests.compare import assert_same_rows, data_files, settings, table_of
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -81,6 +81,45 @@ def test_failed_upsert_changes_nothing(warehouse, things):
     assert_same_rows(table.read(), STORED)
 
 
+@pytest.mark.parametrize("spec", [FLAT, BY_DAY])
+def test_a_write_that_fails_leaves_the_old_rows_and_no_draft(warehouse, things, monkeypatch, spec):
+    table = warehouse.table(spec)
+    table.replace(things(*STORED))
+    monkeypatch.setattr(tables, "merge", lambda stored, *_: failing(stored))
+    for write in (lambda: table.replace(failing(things(*STORED))), lambda: table.upsert(things(*STORED), ["size"])):
+        with pytest.raises(SparkRuntimeException):
+            write()
+        assert_same_rows(table.read(), STORED)
+    assert not list(Path(warehouse.root).glob(".*/**/*.parquet"))
+
+
+def test_a_report_that_fails_leaves_the_old_one(spark, tmp_path, things):
+    store_result(things(*STORED), str(tmp_path), "report")
+    with pytest.raises(SparkRuntimeException):
+        store_result(failing(things(*STORED)), str(tmp_path), "report")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report.parquet"), STORED)
+
+
+def test_the_next_writer_completes_an_interrupted_swap(warehouse, things, monkeypatch):
+    def die(*_):
+        raise OSError("made to fail")
+
+    table = warehouse.table(FLAT)
+    table.replace(things(STORED[0]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(FileSystem, "_rename_over", die)
+        table.upsert(things(STORED[1]))
+    table.upsert(things(STORED[2]))
+    assert_same_rows(table.read(), STORED)
+
+
+def test_a_covered_partition_without_new_rows_is_emptied(warehouse, things):
+    table = warehouse.table(BY_DAY)
+    table.replace(things(*STORED))
+    table.replace_partitions(things(STORED[0]), covering=[MONDAY, TUESDAY])
+    assert_same_rows(table.read(), STORED[:1])
+
+
 @pytest.mark.parametrize("spec", [FLAT, BY_DAY])
 def test_create_if_absent_leaves_an_existing_table(warehouse, things, spec):
     table = warehouse.table(spec)

@@ -14,6 +14,7 @@ from querywake.catalog import sql_definitions
 from querywake.operators.generic.shapes import with_plain_types
 from querywake.plans.marts import rebuild_staging
 from querywake.plans.specs import DAILY_SUMMARY
+from querywake.sources import batch_log
 from querywake.streaming import (
     click_attribution,
     daily_summary,
@@ -24,8 +25,8 @@ from querywake.streaming import (
 )
 from querywake.streaming.replay import replay, split_by_arrival
 from querywake.streaming.runner import inbox_folder, read_inbox, start_job
-from tests.compare import assert_same_rows, rows_of, run_sql, settings
-from tests.logs import at, frame, log_of, query, session, user
+from tests.compare import assert_same_rows, data_files, rows_of, run_sql, settings
+from tests.logs import NOON, at, click, event, frame, log_of, query, session, user
 
 # Per job: its module, the tables that it streams, and the table that holds its result.
 JOBS = {
@@ -75,7 +76,7 @@ def test_result_survives_any_arrival_order_and_a_replayed_batch(spark, awkward_f
     catch_up()
 
     expected = run_sql(awkward_folder, sql_definitions()[name])
-    stored = user_visits.read_visits(warehouse) if job is user_visits else warehouse.table(spec).read()
+    stored = warehouse.batch_log(spec).read_combined() if spec.combine else warehouse.table(spec).read()
     assert_same_rows(with_plain_types(stored).select(*expected.column_names), expected)
 
 
@@ -91,7 +92,12 @@ def test_a_job_can_start_before_its_first_delivery_and_keep_running(spark, awkwa
     assert_same_rows(warehouse.table(zero_result_monitor.WINDOWS).read(), expected)
 
 
-def test_the_monitor_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, warehouse):
+def test_the_monitor_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, warehouse, monkeypatch):
+    def start_and_look(*arguments):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        return start_job(*arguments)
+
+    monkeypatch.setattr(zero_result_monitor, "start_job", start_and_look)
     with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         replay(zero_result_monitor.start, {"queries": frame(spark, "queries", [query(1)])}, warehouse, parts=1)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
@@ -106,6 +112,55 @@ def test_streamed_searches_add_to_a_day_that_the_nightly_job_has_staged(spark, w
     assert rows_of(warehouse.table(DAILY_SUMMARY).read().select("total_queries")) == [(3,)]
 
 
+def search_events(spark, queries, clicks):
+    queries, clicks = frame(spark, "queries", queries), frame(spark, "click_events", clicks)
+    return queries.unionByName(clicks, allowMissingColumns=True).select(*click_attribution.EVENTS.schema.names)
+
+
+def test_a_redelivered_query_and_click_count_once(spark, warehouse):
+    for batch_id in range(2):
+        click_attribution.apply_batch(warehouse, search_events(spark, [query(1)], [click(1, 1)]), batch_id)
+    assert rows_of(click_attribution.read_attributed(warehouse)) == [(1, NOON, 1, NOON, False)]
+
+
+# Per job: what its batch number n holds, and a column of its result with the values that six batches give.
+SMALL_BATCHES = {
+    "stream_click_attribution": (
+        lambda spark, n: search_events(spark, [query(n)], [click(n, 0)]),
+        ("click_count", [6, 0, 0, 0, 0, 0]),
+    ),
+    "stream_feed_ingest": (
+        lambda spark, n: frame(spark, "query_feed", [event(n, n), event(100 + n, 0)]),
+        ("versions", [7, 1, 1, 1, 1, 1]),
+    ),
+    "stream_user_visits": (
+        lambda spark, n: frame(spark, "queries", [query(n, user_id=n), query(100 + n, user_id=0)]),
+        ("query_count", [7, 1, 1, 1, 1, 1]),
+    ),
+    "stream_top_queries": (
+        lambda spark, n: frame(spark, "queries", [query(n, f"text {n % 2}"), query(100 + n, "text 0")]),
+        ("search_volume", [9, 3]),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", SMALL_BATCHES)
+def test_folders_and_rows_written_stop_growing_and_a_batch_can_be_replayed(spark, warehouse, monkeypatch, name):
+    monkeypatch.setattr(batch_log, "FOLD_WIDTH", 2)
+    (job, _, spec), (batch, (column, expected)) = JOBS[name], SMALL_BATCHES[name]
+    rows_written = {}
+    for batch_id in (0, 1, 2, 3, 4, 4, 5):
+        before = set(data_files(warehouse.root))
+        job.apply_batch(warehouse, batch(spark, batch_id), batch_id)
+        written = set(data_files(warehouse.root)) - before
+        rows_written[batch_id] = sum(pq.read_metadata(path).num_rows for path in written)
+        assert all(len(list(partition.glob("batch_id=*"))) <= 3 for partition in Path(warehouse.root).glob("*/*=*"))
+    # Every other batch merges folders. Those between write no more late than early.
+    assert rows_written[5] == rows_written[3] == rows_written[1]
+    stored = warehouse.batch_log(spec).read_combined() if spec.combine else warehouse.table(spec).read()
+    assert_same_rows(stored.select(column), list(zip(expected)))
+
+
 def test_a_late_query_unites_two_visits_across_midnight(spark, warehouse):
     def minutes(count):
         return at("2025-01-31 23:30") + timedelta(minutes=count)

@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from querywake import read_tables
 from querywake.catalog import ingest
 from querywake.operators import terms
-from querywake.plans.terms import ingest_top_terms
-from tests.compare import assert_same_rows, rows_of, run_sql, table_of
+from querywake.plans.terms import ingest_top_terms, score_downloads
+from querywake.sources.downloads import read_interest_downloads
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.logs import frame
 
 DAY = date(2025, 1, 5)
@@ -25,9 +27,26 @@ def test_scores_are_truncated_floored_and_defaulted(spark):
     )
 
 
-def test_a_wide_download_becomes_one_row_per_term_and_day(spark):
-    wide = table_of(spark, "`node.js` int, date date, `red shoes` long", [(3, DAY, None)])
-    assert_same_rows(terms.unpivot_interest(wide, "date"), [("node.js", DAY, 3), ("red shoes", DAY, None)])
+def test_downloads_are_read_by_their_own_headers_and_line_ends(spark, tmp_path, warehouse):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    header = b'date,node.js,"say ""hi"",\r\nthere"\n'
+    (downloads / "a.csv").write_bytes(header + b'2025-01-06,9,\n2025-01-05,9,\n2025-01-07,2,\n')
+    (downloads / "b.csv").write_bytes(b"day, Tea,tea\r\n2025-01-05,1,100\r\n,,\r\n")
+    expected = {
+        "node.js": (3, DAY, 6),
+        'say "hi",\r\nthere': (0, None, 50),
+        " Tea": (1, DAY, 5),
+        "tea": (1, DAY, 100),
+    }
+    assert_same_rows(read_interest_downloads(spark, str(downloads)).select("term").distinct(), list(zip(expected)))
+    tracked = frame(spark, "tracked_terms", [{"term": term, "query_category": "any"} for term in [*expected, "tea"]])
+    scores = score_downloads(str(downloads), tracked, warehouse)
+    assert_same_rows(scores, [("any", term, *figures) for term, figures in expected.items()])
+
+    (downloads / "c.csv").write_bytes(b"day,a,b\n2025-01-05,1\n")
+    with pytest.raises(SparkRuntimeException, match="c.csv is not as wide"):
+        score_downloads(str(downloads), tracked, warehouse)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
