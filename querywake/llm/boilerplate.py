@@ -58,8 +58,13 @@ def _clean(docs: DataFrame, site: str, max_share: float, min_pages: int) -> Data
 
     pages = lookup(docs.select(*page, F.struct("*").alias("row")), doomed, _PAGE, "left")
     pages = pages.withColumn("lines", _lines("row.text"))
-    kept_places = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "doomed")
-    kept = F.array_join(F.transform(kept_places, lambda place: F.get("lines", place)), "\n")
+
+    def without_doomed(lines: Column) -> Column:
+        kept_places = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "doomed")
+        return F.array_join(F.transform(kept_places, lambda place: F.get(lines, place)), "\n")
+
+    # As the argument of a function the lines are split once, even where a later filter gets this expression inlined.
+    kept = F.transform(F.array("lines"), without_doomed)[0]
     return pages.select(
         "row",
         F.when(F.col("doomed").isNull(), F.col("row.text")).otherwise(kept).alias("text"),

@@ -37,6 +37,8 @@ def test_odd_and_very_long_texts_match_the_sql(spark):
     texts = [*ODD_TEXTS * 3, many_lines, f"{many_lines}\nend", f"start\n{many_lines[:200_000]}"]
     docs = documents(spark, list(enumerate(texts)))
     assert_same_rows(boilerplate_report(docs), run_sql(SQL, documents=docs.select("doc_id", "text", "source")))
+    ending = remove_boilerplate(docs).filter("text LIKE '%line 39999_end'")
+    assert rows_of(ending.select("doc_id")) == [(len(texts) - 2,)]
     assert rows_of(remove_boilerplate(documents(spark, []))) == []
 
 
