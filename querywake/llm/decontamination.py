@@ -168,15 +168,26 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 
 def _item_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[Items]:
-    """The items that are long enough, normalized. Only one block of them is fetched at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = -(-total // matching.block_chars)
-    for number in range(count):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).distinct().collect()
-        normalized = ((item_id, normalize(text)) for item_id, text in rows)
-        if block := [(item_id, text) for item_id, text in normalized if len(text) >= matching.min_chars]:
-            yield block
+    """The items that are long enough, normalized, in blocks of at most ``block_chars`` or of a single longer item.
+
+    They are fetched in parts of about that size, and each block is searched for before the next is put together.
+    """
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.dropna(subset="text")
+    parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // matching.block_chars)
+    block, size = [], 0
+    for part in range(parts):
+        in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part
+        for item_id, raw_text in items.filter(in_part).distinct().collect():
+            if len(text := normalize(raw_text)) < matching.min_chars:
+                continue
+            if block and size + len(text) > matching.block_chars:
+                yield block
+                block, size = [], 0
+            block.append((item_id, text))
+            size += len(text)
+    if block:
+        yield block
 
 
 def _search(slices: Slices, items: Broadcast, error_percent: int) -> Iterator[Columns]:
