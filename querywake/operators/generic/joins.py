@@ -45,15 +45,16 @@ def merge(stored: DataFrame, updates: DataFrame, keys: Sequence[str], columns: S
 
 
 def _lookup_in_buckets(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-    """Rows with a hot key get their match from a broadcast of just those keys, and go to a bucket picked by task."""
-    hot_keys = table.schema[key].metadata[HOT_KEYS]
+    """Rows with a hot key get their match from a broadcast of just those keys, and are scattered over the buckets."""
+    hot_keys, values = table.schema[key].metadata[HOT_KEYS], [name for name in table.columns if name != key]
     is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
 
     def entries(name: str, source: DataFrame) -> DataFrame:
         return source.select(F.col(key).alias(f"{name}_key"), *(F.col(c).alias(f"{name}_{c}") for c in values))
 
-    values = [name for name in table.columns if name != key]
-    routed = rows.withColumn("_route", F.when(is_hot, F.spark_partition_id()).otherwise(F.col(key)))
+    # A row's ids scatter it, and its task does so for exact copies. Both are the same when a task is run again.
+    scatter = F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind == "bigint"))
+    routed = rows.withColumn("_route", F.when(is_hot, scatter).otherwise(F.col(key)))
     joined = routed.join(entries("_cold", table), F.col("_route") == F.col("_cold_key"), "left").join(
         F.broadcast(entries("_hot", table.filter(F.col(key).isin(hot_keys)))), F.col(key) == F.col("_hot_key"), "left"
     )

@@ -19,7 +19,7 @@ from querywake.sources.inputs import Tables, catalog_tables
 from querywake.sources.warehouse import Warehouse
 
 # Per foreign key, this many of its most frequent values are noted. No other has more than a thousandth of its rows.
-HOT_KEYS_PER_REFERENCE = 1000
+HOT_VALUES_PER_KEY = 1000
 _MIN_HOT_ROWS = 100
 
 
@@ -48,7 +48,7 @@ def bucket_log(log: Tables, warehouse: Warehouse, database: str, buckets: int |
 
 def _hot_keys(log: Tables, table: str) -> list[int]:
     hot = set()
-    for reference in (key for key in LOG_FOREIGN_KEYS if key.parent == table):
-        counts = log[reference.table].groupBy(reference.column).count().dropna().filter(F.col("count") >= _MIN_HOT_ROWS)
-        hot.update(value for value, _ in counts.orderBy(F.desc("count")).head(HOT_KEYS_PER_REFERENCE))
+    for key in (key for key in LOG_FOREIGN_KEYS if key.parent == table):
+        counts = log[key.table].groupBy(key.column).count().dropna().filter(F.col("count") >= _MIN_HOT_ROWS)
+        hot.update(value for value, _ in counts.orderBy(F.desc("count")).head(HOT_VALUES_PER_KEY))
     return sorted(hot)

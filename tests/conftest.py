@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.enabled": "false",
+            # Keeps the plans of finished queries from filling the heap.
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
