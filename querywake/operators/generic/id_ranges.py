@@ -11,6 +11,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from querywake.operators.generic.joins import lookup
 
@@ -34,8 +35,10 @@ def id_ranges(wanted: DataFrame, *keys: str) -> dict[str, Column]:
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Exactly the rows whose integer ``key`` occurs in ``wanted``, without reading the files that hold none of them."""
-    return lookup(rows.filter(id_ranges(wanted, key)[key]), wanted.select(key).distinct(), key, "left_semi")
+    """Exactly the rows whose ``key`` occurs in ``wanted``. If it is an integer, the scan skips what it can."""
+    if isinstance(rows.schema[key].dataType, IntegralType):
+        rows = rows.filter(id_ranges(wanted, key)[key])
+    return lookup(rows, wanted.select(key).dropna().distinct(), key, "left_semi")
 
 
 def _covering(key: str, spans: Sequence[tuple[int, int]]) -> Column:
