@@ -66,13 +66,15 @@ def _unique_windows(texts: DataFrame, min_bytes: int, max_bucket: int) -> DataFr
         found = stored(_contexts(pieces, min_bytes, anchor_bytes))
         unique.append(found.filter(F.col("anchor").isNull()).select(*_PIECE, "stop"))
         contexts = found.filter(F.col("anchor").isNotNull()).drop("stop")
+        if anchor_bytes == min_bytes:
+            # A bucket now holds copies of one window, so merging them is all that is left to do.
+            buckets.append(_merge_equal(contexts))
+            break
         crowded = stored(contexts.groupBy("anchor").count().filter(F.col("count") > max_bucket).select("anchor"))
         buckets.append(lookup(contexts, crowded, "anchor", "left_anti"))
         if crowded.isEmpty():
             break
         pieces = stored(_merge_equal(lookup(contexts, crowded, "anchor", "left_semi")))
-    else:
-        buckets.append(pieces)
 
     def sort_buckets(slices: Slices) -> Iterator[Columns]:
         blocks = whole_groups(slices, lambda rows: run_starts(rows["anchor"].to_numpy()))
@@ -102,11 +104,10 @@ def _contexts(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame
 
             for shared in np.array_split(np.flatnonzero(~lone), 1 + (len(lone) >> 14)):
                 row, start, windows = runs.row[shared], runs.start[shared], runs.windows[shared]
-                yield _placed(rows, row, start, start + windows) | {
-                    "anchor": runs.anchor[shared],
-                    "data": cut_out(data.values, data.bounds[row] + start, windows + min_bytes - 1).to_binary(),
-                    "copied": rows["copied"].take(row),
-                }
+                covered = cut_out(data.values, data.bounds[row] + start, windows + min_bytes - 1).to_binary()
+                distinct, first, copied = _distinct_contexts(covered, rows["copied"].take(row))
+                place = _placed(rows, row[first], start[first], (start + windows)[first])
+                yield place | {"anchor": runs.anchor[shared][first], "data": distinct, "copied": copied}
 
     lone_anchors = (
         map_slices(pieces, list_anchors, "doc_id long, version long, start long, anchor long, occurrences int")
@@ -125,11 +126,17 @@ def _merge_equal(contexts: DataFrame) -> DataFrame:
     return contexts.groupBy("anchor", "data").agg(copied.alias("copied"), *(F.min(name).alias(name) for name in _PIECE))
 
 
+def _distinct_contexts(data: pa.Array, copied: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """:func:`_merge_equal` within a task: the distinct contexts, the first row of each, and whether it has a copy."""
+    numbers, distinct = number_distinct(data)
+    first_row = np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))
+    return distinct, first_row, np.bincount(numbers, 1 + copied.to_numpy(zero_copy_only=False)) > 1
+
+
 def _sort_block(rows: pa.RecordBatch, min_bytes: int) -> Columns:
     """The unique windows of some whole buckets."""
-    numbers, distinct = number_distinct(rows["data"])
-    first_row = np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))
-    single = np.bincount(numbers, 1 + rows["copied"].to_numpy(zero_copy_only=False)) == 1
+    distinct, first_row, copied = _distinct_contexts(rows["data"], rows["copied"])
+    single = ~copied
     # A bucket in which every context has a copy holds no unique window.
     bucket = np.cumsum(run_starts(rows["anchor"].to_numpy()))[first_row]
     wanted = np.flatnonzero(np.bincount(bucket, single)[bucket])
