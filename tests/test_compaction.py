@@ -88,3 +88,7 @@ def test_the_compacted_archive_holds_every_raw_event_as_before(spark, awkward_fo
     events = read_tables(spark, awkward_folder).query_feed
     feed.archive_history(events, warehouse)
     assert_same_rows(warehouse.batch_log(specs.RAW_QUERY_EVENTS).read(), events.dropna(subset="submitted_at"))
+
+
+def test_an_empty_archive_has_nothing_to_compact(spark, empty_folder, warehouse):
+    assert rows_of(feed.compact_archive(warehouse)) == rows_of(ingest.compact_raw_events(spark, empty_folder)) == []
