@@ -6,7 +6,7 @@ is an empty one, null and repeated ids pass through, and columns other than thos
 
 import json
 import re
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from querywake.llm.arrays import Ragged
 from querywake.llm.automaton import TokenAutomaton
+from querywake.llm.residents import resident
 from querywake.llm.tasks import Columns, map_slices
 from querywake.llm.vocabularies import ENCODER_SLICE_BYTES, TOKEN_ID, WordEncoder, split_between_words, stays_whole
 
@@ -105,7 +106,7 @@ class ByteCodec:
         return ids
 
 
-@lru_cache(maxsize=1)
+@resident
 def load_codec(tokenizer_file: str) -> ByteCodec:
     """The codec of a file, kept for the worker's later tasks."""
     return ByteCodec(tokenizer_file)

@@ -13,7 +13,7 @@ no rows.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querywake.llm.arrays import Ragged, number_distinct, run_starts
+from querywake.llm.residents import resident
 from querywake.llm.tasks import Columns, map_slices, stored
 from querywake.llm.vocabularies import ENCODER_SLICE_BYTES, TOKEN_ID, WordEncoder
 from querywake.llm.words import number_windows, split_words, window_starts
@@ -196,7 +197,7 @@ def _entropy(ids: np.ndarray) -> float:
     return float((counts * np.log2(len(ids) / counts)).sum() / len(ids))
 
 
-@lru_cache(maxsize=1)
+@resident
 def _load_vocabulary(file: str) -> tuple[WordEncoder, np.ndarray]:
     """An encoder, and for each id whether it stands for a raw byte."""
     model = sentencepiece.SentencePieceProcessor(model_file=file)

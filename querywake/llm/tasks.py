@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from querywake.llm.arrays import portions
 from querywake.llm.files import create_file
+from querywake.llm.residents import one_task
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.scratch import materialize, scratch_folder
 
@@ -42,8 +43,9 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Slices) -> Slices:
-        for columns in work(part for batch in batches for part in _slices(batch, slice_bytes)):
-            yield to_batch(columns, arrow_schema)
+        with one_task():
+            for columns in work(part for batch in batches for part in _slices(batch, slice_bytes)):
+                yield to_batch(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 

@@ -9,7 +9,7 @@ where the last one ends (u32); and the codes.
 import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from querywake.llm import dac
 from querywake.llm.arrays import Ragged, bounds_of, portions
 from querywake.llm.files import claim_folder, create_file, open_file
+from querywake.llm.residents import resident
 from querywake.llm.tasks import Columns, Slices, map_partitions, map_slices, stored, text_version
 from querywake.llm.vocabularies import ENCODER_SLICE_BYTES, TOKEN_ID, WordEncoder, split_between_words, stays_whole
 from querywake.operators.generic.joins import lookup
@@ -168,7 +169,7 @@ def _file_contents(slices: Slices, tokenizer_file: str, end_id: int, limit: int)
         yield pa.concat_arrays(doc_ids), Ragged(np.concatenate(values), bounds_of(np.concatenate(lengths)))
 
 
-@lru_cache(maxsize=1)
+@resident
 def _load_encoder(tokenizer_file: str) -> tuple[WordEncoder, list[str]]:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
