@@ -15,7 +15,7 @@ from querywake.operators.generic.id_ranges import narrow
 from querywake.schemas import STRING
 from querywake.session import named_step
 from querywake.sources.filesystem import join_path
-from querywake.sources.replacement import WAITING_SUFFIX, draft_beside, finish_replacement, waiting_path
+from querywake.sources.replacement import MEMBERS_FILE, WAITING_SUFFIX, draft_beside, finish_replacement, waiting_path
 from querywake.sources.tables import ParquetTable
 
 BATCH_COLUMN = "batch_id"
@@ -26,7 +26,6 @@ ROWS_PER_FILE = 4_000_000
 
 # A merged folder is named for its tier, with dots, which no batch id has. It lists the batches that went into it.
 _MERGED = re.compile(r"merged\.(\d+)\.\w+")
-_MEMBERS_FILE = "_batches"
 
 
 def batch_name(batch_id: int | str) -> str:
@@ -152,7 +151,7 @@ class BatchLog(ParquetTable):
         def take_over(draft: str, value: str) -> None:
             batches, replacement = chosen[value], join_path(draft, uuid.uuid4().hex)
             written = join_path(draft, f"{self.spec.partitioning.name}={value}")
-            self._files.write_line(join_path(written, _MEMBERS_FILE), " ".join(self._members(value, batches)))
+            self._files.write_line(join_path(written, MEMBERS_FILE), " ".join(self._members(value, batches)))
             merged = f"{BATCH_COLUMN}=merged.{max(map(_tier, batches)) + 1}.{uuid.uuid4().hex}"
             self._files.make_folder(replacement)
             self._files.rename(written, join_path(replacement, merged))
@@ -168,14 +167,14 @@ class BatchLog(ParquetTable):
         folder = self._partition_folder(partition)
         waiting, absorbed = waiting_path(folder), set()
         for name in self._files.names_in(waiting, f"{BATCH_COLUMN}=merged.*"):
-            absorbed.update(self._files.first_line(join_path(waiting, name, _MEMBERS_FILE)).split())
+            absorbed.update(self._files.first_line(join_path(waiting, name, MEMBERS_FILE)).split())
         for batch in set(self._batches_in(partition)) - absorbed:
             self._files.rename(self._folder(partition, batch), join_path(waiting, f"{BATCH_COLUMN}={batch}"))
         finish_replacement(self.spark, folder)
 
     def _members(self, partition: str, batches: Sequence[str]) -> list[str]:
         """The names of ``batches``, and of all that have gone into them."""
-        lists = (join_path(self._folder(partition, batch), _MEMBERS_FILE) for batch in batches if _tier(batch))
+        lists = (join_path(self._folder(partition, batch), MEMBERS_FILE) for batch in batches if _tier(batch))
         return [*batches, *(name for path in lists for name in self._files.first_line(path).split())]
 
     def _merged_in(self, partition: str) -> list[str]:

@@ -46,6 +46,17 @@ class FileSystem:
         matching = [self._java("org.apache.hadoop.fs.GlobFilter")(pattern)] if pattern else []
         return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path, *matching))
 
+    def names_below(self, folder: str) -> Iterator[str]:
+        """The names of the files at any depth of a folder, listed only as far as they are asked for."""
+        system, hadoop_path = self.resolve(folder)
+        unvisited = [hadoop_path]
+        while unvisited:
+            for status in system.listStatus(unvisited.pop()):
+                if status.isDirectory():
+                    unvisited.append(status.getPath())
+                else:
+                    yield status.getPath().getName()
+
     def version(self, path: str) -> tuple[str, int, int]:
         """A value that changes when a file is rewritten, or when a folder gains or loses an entry."""
         system, hadoop_path = self.resolve(path)
@@ -53,11 +64,9 @@ class FileSystem:
         return status.getPath().toString(), status.getModificationTime(), status.getLen()
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is free, or that only an empty folder has."""
+        """Give a file or folder a name that is free."""
         system, hadoop_path = self.resolve(source)
-        if system.exists(self._path_class(target)):
-            self._rename_over(system, hadoop_path, self._path_class(target))
-        elif not system.rename(hadoop_path, self._path_class(target)):
+        if self.exists(target) or not system.rename(hadoop_path, self._path_class(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
     def head(self, path: str, size: int) -> bytes:

@@ -1,20 +1,40 @@
-"""Overwriting a Parquet folder only once what replaces it is complete.
+"""Replacing a Parquet folder only once its new content is complete, and without destroying what it held.
 
 Spark's overwrite empties a folder before the first task runs, so a job that fails leaves nothing. Here the new content
-is written beside the folder first, under a hidden name. A failure while writing leaves the old content as it was, and
-if the application dies during the short swap, the next writer completes it.
+is written beside the folder first, under a hidden name, and two renames swap it in. A failure while writing leaves the
+old content as it was, and if the application dies during the swap, the next writer completes it.
+
+The old content stays in the hidden sibling ``.replaced``, so neither a bad input nor a mistyped path loses data. It is
+for the warehouse's owner to expire. Only a version that this very application wrote is removed.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from querywake.sources.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 WAITING_SUFFIX = ".replacement"
+REPLACED_FOLDER = ".replaced"
+
+# Written along with a folder's data files: Spark's mark of a finished job, and the list of a merged folder's batches.
+SUCCESS_FILE = "_SUCCESS"
+MEMBERS_FILE = "_batches"
+
+# The data files of this application begin with this name, which no other has.
+_OWN_PREFIX = f"part-{uuid.uuid4().hex}"
+
+
+def signed_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose files can be told from those of any other application."""
+    return rows.write.option("mapreduce.output.basename", _OWN_PREFIX)
 
 
 def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
@@ -32,12 +52,19 @@ def finish_replacement(spark: SparkSession, folder: str) -> None:
     files, waiting = FileSystem(spark), waiting_path(folder)
     if not files.exists(waiting):
         return
-    if files.names_in(folder):
-        # The overwrite that was put off. A partitioned table without rows has no files, so the folder is left empty.
-        no_rows = spark.range(0, 0, numPartitions=1).selectExpr("id", "id AS part").write.partitionBy("part")
-        options = {"partitionOverwriteMode": "STATIC", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        no_rows.options(**options).parquet(folder, "overwrite")
+    if not files.exists(folder):
+        files.rename(waiting, folder)
+        return
+
+    old = _replaced_path(folder)
+    files.make_folder(posixpath.dirname(old))
+    files.rename(folder, old)
     files.rename(waiting, folder)
+    if _is_own_work(files, old):
+        system, path = files.resolve(old)
+        system.delete(path, True)
+    else:
+        logger.info("The former content of %s is kept in %s", folder, old)
 
 
 def waiting_path(folder: str) -> str:
@@ -56,6 +83,19 @@ def draft_beside(spark: SparkSession, folder: str) -> Iterator[str]:
         system.delete(path, True)
 
 
+def _is_own_work(files: FileSystem, folder: str) -> bool:
+    """Whether there are data files below ``folder``, and this application wrote every one of them."""
+    names = (name for name in files.names_below(folder) if name not in (SUCCESS_FILE, MEMBERS_FILE))
+    are_own = (name.startswith(_OWN_PREFIX) for name in names)
+    return next(are_own, False) and all(are_own)
+
+
+def _replaced_path(folder: str) -> str:
+    parent, name = posixpath.split(folder.rstrip("/"))
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}Z-{uuid.uuid4().hex[:8]}"
+    return posixpath.join(parent, REPLACED_FOLDER, f"{stamp}-{name.replace('=', '-')}")
+
+
 def _hidden_sibling(folder: str, suffix: str) -> str:
     parent, name = posixpath.split(folder.rstrip("/"))
     return posixpath.join(parent, f".{name}{suffix}")

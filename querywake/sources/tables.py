@@ -19,7 +19,7 @@ from querywake.session import named_step
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.inputs import table_path
 from querywake.sources.layout import TableSpec
-from querywake.sources.replacement import finish_replacement, replace_folder
+from querywake.sources.replacement import SUCCESS_FILE, finish_replacement, replace_folder, signed_writer
 from querywake.sources.scratch import temporary_table
 
 
@@ -38,7 +38,7 @@ def require_valid_keys(rows: DataFrame, keys: Sequence[str], table: str) -> None
 def store_result(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table ``name`` of a folder with ``rows``, in their own columns and order, and return it as stored."""
     path = table_path(folder, name)
-    replace_folder(rows.sparkSession, path, rows.write.parquet)
+    replace_folder(rows.sparkSession, path, signed_writer(rows).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -53,7 +53,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether a write has been committed. The hidden leftovers of one that failed do not count."""
-        return self._files.exists(join_path(self.path, "_SUCCESS")) or bool(self._data_in(self.path))
+        return self._files.exists(join_path(self.path, SUCCESS_FILE)) or bool(self._data_in(self.path))
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as text and in order."""
@@ -122,7 +122,7 @@ class ParquetTable:
         folders = folders or [field.name for field in self._folder_fields()]
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        return rows.write.partitionBy(*folders)
+        return signed_writer(rows).partitionBy(*folders)
 
     def _write_partitions(self, rows: DataFrame) -> None:
         with named_step(self.spark, f"Writing {self.spec.name}"):

@@ -8,7 +8,7 @@ from querywake.sources.batch_log import BatchLog, batch_folder
 from querywake.sources.filesystem import FileSystem, join_path
 from querywake.sources.inputs import Tables, read_tables, table_path
 from querywake.sources.layout import TableSpec
-from querywake.sources.replacement import replace_folder
+from querywake.sources.replacement import replace_folder, signed_writer
 from querywake.sources.tables import Table
 from querywake.sources.views import StoredView
 
@@ -49,7 +49,7 @@ class Warehouse:
         if batch_id is not None:
             path = join_path(path, batch_folder(batch_id))
         # Rejected rows are usually few and scattered, which would give a tiny file per task.
-        replace_folder(self.spark, path, rejected.hint("rebalance").write.parquet)
+        replace_folder(self.spark, path, signed_writer(rejected.hint("rebalance")).parquet)
 
     def quarantine_part(self, name: str, rejected: DataFrame, rebuilt: Column) -> None:
         """:meth:`quarantine` for a job that judged only the rows that meet ``rebuilt``. The others stay set aside."""

@@ -11,7 +11,7 @@ from querywake import read_tables
 from querywake.catalog import ingest
 from querywake.plans import feed, specs
 from querywake.schemas import DATE, INT, schema_of
-from querywake.sources import batch_log
+from querywake.sources import batch_log, replacement
 from querywake.sources.filesystem import FileSystem
 from querywake.sources.layout import TableSpec, by_date
 from tests.compare import assert_same_rows, data_files, rows_of, run_sql, table_of
@@ -49,7 +49,14 @@ def test_compaction_rewrites_only_what_needs_it_and_batches_are_still_stored_onc
     assert_same_rows(log.read(), [*ROWS, (4, MONDAY)])
 
 
-@pytest.mark.parametrize("fatal_rename", [0, 1, 2])
+def test_batches_of_an_earlier_application_are_kept_out_of_sight(spark, log, monkeypatch):
+    monkeypatch.setattr(replacement, "_OWN_PREFIX", "part-next-application")
+    assert log.compact() == [str(MONDAY)] and log.compact() == []
+    assert len(data_files(Path(log.path, replacement.REPLACED_FOLDER))) == 2
+    assert_same_rows(spark.read.parquet(log.path).select("id", "day"), ROWS)
+
+
+@pytest.mark.parametrize("fatal_rename", [0, 1, 2, 3])
 def test_a_compaction_that_dies_at_any_step_loses_no_row(log, things, monkeypatch, fatal_rename):
     rename, calls = FileSystem.rename, iter(range(9))
 

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from querywake.schemas import DATE, INT, STRING, SchemaMismatch, schema_of
-from querywake.sources import scratch, tables
+from querywake.sources import replacement, scratch, tables
 from querywake.sources.filesystem import FileSystem
 from querywake.sources.layout import TableSpec, by_date
 from querywake.sources.tables import KeyViolation, store_result
@@ -100,19 +100,48 @@ def test_a_report_that_fails_leaves_the_old_one(spark, tmp_path, things):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report.parquet"), STORED)
 
 
-def test_the_next_writer_completes_an_interrupted_swap(warehouse, things, monkeypatch):
-    def die(*_):
-        raise OSError("made to fail")
+@pytest.mark.parametrize("fatal_end", [0, 1], ids=["moving the old out", "moving the new in"])
+def test_the_next_writer_completes_an_interrupted_swap(warehouse, things, monkeypatch, fatal_end):
+    table, rename = warehouse.table(FLAT), FileSystem.rename
+
+    def unreliable(files, *ends):
+        if ends[fatal_end] == table.path:
+            raise OSError("made to fail")
+        rename(files, *ends)
 
-    table = warehouse.table(FLAT)
     table.replace(things(STORED[0]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-        patch.setattr(FileSystem, "_rename_over", die)
+        patch.setattr(FileSystem, "rename", unreliable)
         table.upsert(things(STORED[1]))
     table.upsert(things(STORED[2]))
     assert_same_rows(table.read(), STORED)
 
 
+@pytest.mark.parametrize("spec", [FLAT, BY_DAY])
+def test_a_version_from_an_earlier_application_is_kept_and_its_own_is_not(spark, warehouse, things, monkeypatch, spec):
+    table = warehouse.table(spec)
+    table.replace(things(*STORED))
+    monkeypatch.setattr(replacement, "_OWN_PREFIX", "part-next-application")
+    for row in STORED[:2]:
+        table.replace(things(row))
+        assert_same_rows(table.read(), [row])
+    (kept,) = Path(warehouse.root, replacement.REPLACED_FOLDER).iterdir()
+    assert_same_rows(spark.read.parquet(str(kept)).to(spec.schema), STORED)
+
+
+@pytest.mark.parametrize("place", ["things.parquet", "things.parquet/notes.txt", "things.parquet/.hidden/_notes"])
+def test_replacing_never_destroys_a_file_that_someone_else_put_there(warehouse, things, place):
+    table, stranger = warehouse.table(FLAT), Path(warehouse.root, place)
+    if stranger != Path(table.path):
+        table.replace(things(*STORED))
+    stranger.parent.mkdir(parents=True, exist_ok=True)
+    stranger.write_bytes(b"precious")
+    table.replace(things(STORED[0]))
+    assert_same_rows(table.read(), STORED[:1])
+    kept = Path(warehouse.root, replacement.REPLACED_FOLDER).rglob("*")
+    assert b"precious" in [path.read_bytes() for path in kept if path.is_file()]
+
+
 def test_a_covered_partition_without_new_rows_is_emptied(warehouse, things):
     table = warehouse.table(BY_DAY)
     table.replace(things(*STORED))
