@@ -1,17 +1,19 @@
 """Quality rules based on tokenizer fertility: how hard a public vocabulary has to work to spell a document.
 
 Symbol spam, tables, identifiers and mangled encodings need more tokens per character than prose, fall back to raw
-bytes, or use few distinct tokens. A document is held to two sets of bands:
+bytes, or use few distinct tokens. A document is held to three sets of bands:
 
 - fixed, wide bands for its script, which need no other documents;
-- lower fences learned from all documents of the same language, script and length, wherever there are enough of them.
+- fixed floors for its length, where its language or script has been calibrated, which need none either;
+- lower fences learned from the documents of the same language, script and length. Where those are too few, the nearest
+  length with enough of them stands in, then the whole language, then the script.
 
 Words are runs of anything but ASCII white space, and each is encoded on its own. A null text has no words, and fails.
 A null language is a language like any other. Every row is judged, whether its id is null or repeated, and no rows give
 no rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -50,6 +52,27 @@ SCRIPT_BANDS = {
     "other": Band(0.3, 8.0, 1.0),
 }
 
+
+@dataclass(frozen=True)
+class Floor:
+    """The least that prose has: under 63 tokens, then for each doubling. The last value holds from there on."""
+
+    chars_per_token: Sequence[float] = (0.0,)
+    token_entropy: Sequence[float] = (0.0,)
+
+
+# By script and language; no language stands for all of a script's. Calibrated on the sample corpus with piece_bpe_32k:
+# characters per token follow each language's fences there, and the entropy is 0.1 bits below that of any text labelled
+# good. Samples under 127 tokens are few, so their floors leave more room.
+FLOORS = {
+    ("latin", None): Floor(token_entropy=(4.25, 4.75, 5.45, 5.82, 6.07, 6.31, 6.44, 6.52)),
+    ("latin", "de"): Floor(chars_per_token=(2.1, 2.2, 2.27, 2.38, 2.41)),
+    ("latin", "en"): Floor(chars_per_token=(2.1, 2.2, 2.28, 2.35, 2.42)),
+    ("latin", "es"): Floor(chars_per_token=(1.8, 1.9, 2.02, 2.08, 2.1)),
+    ("latin", "fr"): Floor(chars_per_token=(1.8, 1.9, 1.91, 2.1, 2.15, 2.17)),
+}
+_FIRST_FLOOR_CLASS = 5
+
 # The bytes with which each script's letters begin in UTF-8. A document has the script of most of its letters.
 _SCRIPT_LEADS = {
     "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)],
@@ -75,7 +98,8 @@ class QualityRules:
 
     The base rules need ``min_words`` words, of which at most ``max_repeat_percent`` lie in three-word windows that the
     text has twice. A fence lies ``fence_width`` interquartile ranges below the lower quartile of a document's peers,
-    and at least ``min_fence_margin`` of that quartile. It takes ``min_peers`` that pass the other rules.
+    and at least ``min_fence_margin`` of that quartile. A group with fewer than ``min_peers`` that pass the other rules
+    takes the fences of a wider one. The ``floors`` hold whatever the fences are.
     """
 
     min_words: int = 50
@@ -84,6 +108,7 @@ class QualityRules:
     fence_width: float = 3.0
     min_fence_margin: float = 0.08
     min_peers: int = 30
+    floors: Mapping[tuple[str, str | None], Floor] = field(default_factory=FLOORS.copy)
 
 
 DEFAULT_RULES = QualityRules()
@@ -130,21 +155,74 @@ def _verdicts(docs: DataFrame, vocabulary_file: str, rules: QualityRules) -> Dat
     banded = measured.withColumns({"base_failed": too_short | repetitive, "reason": reason})
     banded = banded.withColumn("length_class", F.floor(F.log2(F.col("n_tokens") + 1)))
     fences = stored(_fences(banded.filter(F.col("reason").isNull()), rules))
-    unusual = [F.when(F.col(name) < F.col(f"{name}_fence"), f"{name}_below_language") for name in _FENCED]
+    banded = banded.withColumn("reason", F.coalesce("reason", *_below_floors(rules)))
+    unusual = [_below(name, F.col(f"{name}_fence")) for name in _FENCED]
     judged = lookup(banded, fences, _PEERS, "left").withColumn("reason", F.coalesce("reason", *unusual))
     return judged.withColumn("kept", F.col("reason").isNull())
 
 
+def _below(name: str, limit: Column) -> Column:
+    return F.when(F.col(name) < limit, f"{name}_below_language")
+
+
+def _below_floors(rules: QualityRules) -> list[Column]:
+    def floor(script: str, lang: str | None, values: Sequence[float]) -> Column:
+        applies = (F.col("script") == script) & (F.lit(True) if lang is None else F.col("lang") == lang)
+        place = F.least(F.greatest(F.col("length_class") - _FIRST_FLOOR_CLASS, F.lit(0)), F.lit(len(values) - 1))
+        return F.when(applies, F.get(F.lit([float(value) for value in values]), place.cast("int")))
+
+    return [_below(name, floor(*key, getattr(least, name))) for name in _FENCED for key, least in rules.floors.items()]
+
+
 def _fences(peers: DataFrame, rules: QualityRules) -> DataFrame:
-    """Quartiles are exact for values rounded to three places, so their state is a histogram of bounded size."""
+    """The fences of every language, script and length among ``peers``, from the closest group that is large enough.
 
-    def fence(name: str) -> Column:
-        quartiles = F.percentile(F.round(name, 3), [0.25, 0.75])
-        margin = F.greatest(rules.fence_width * (quartiles[1] - quartiles[0]), rules.min_fence_margin * quartiles[0])
-        return (quartiles[0] - margin).alias(f"{name}_fence")
+    The whole script is the last resort, however few documents it has.
+    """
+    groups = stored(_quartiles(peers))
+    classes = groups.filter(~F.col("all_langs") & ~F.col("all_lengths")).select(*_PEERS)
+    usable = (F.col("peers") >= rules.min_peers) | (F.col("all_langs") & F.col("all_lengths"))
+    lenders = groups.filter(usable).drop("length_class")
+
+    def offers(source: DataFrame, keys: list[str]) -> DataFrame:
+        group = F.struct("all_langs", "all_lengths", "usual_class", *_FENCED)
+        by_key = source.groupBy(*keys).agg(F.collect_list(group).alias("groups"))
+        return lookup(classes, by_key, keys).select(*_PEERS, F.inline("groups"))
+
+    # Half a text has up to one bit less entropy, and twice the variance in its characters per token.
+    halvings = F.greatest(F.col("usual_class") - F.col("length_class"), F.lit(0))
+
+    def margin(quartiles: Column) -> Column:
+        return F.greatest(rules.fence_width * (quartiles[1] - quartiles[0]), rules.min_fence_margin * quartiles[0])
+
+    chars, entropy = F.col("chars_per_token"), F.col("token_entropy")
+    # Languages differ too much in their characters per token for one to be held to those of the others.
+    chars_fence = F.when(~F.col("all_langs"), chars[0] - margin(chars) * F.pow(F.lit(2), halvings / 2))
+    offer = F.struct(
+        "all_langs",
+        "all_lengths",
+        F.abs(F.col("usual_class") - F.col("length_class")).alias("distance"),
+        "usual_class",
+        chars_fence.alias("chars_per_token_fence"),
+        (entropy[0] - margin(entropy) - halvings).alias("token_entropy_fence"),
+    )
+    of_language = offers(lenders.filter(~F.col("all_langs")), ["lang", "script"])
+    offered = of_language.unionByName(offers(lenders.filter("all_langs"), ["script"]))
+    chosen = offered.groupBy(*_PEERS).agg(F.min(offer).alias("closest"))
+    return chosen.select(*_PEERS, *(f"closest.{name}_fence" for name in _FENCED))
 
-    fences = peers.groupBy(*_PEERS).agg(F.count("*").alias("peers"), *map(fence, _FENCED))
-    return fences.filter(F.col("peers") >= rules.min_peers).drop("peers")
+
+def _quartiles(peers: DataFrame) -> DataFrame:
+    """Quartiles are exact for values rounded to three places, so their state is a histogram of bounded size."""
+    values = peers.select(*_PEERS, *_FENCED, F.col("length_class").alias("own_class"))
+    groups = values.groupingSets([_PEERS, ["lang", "script"], ["script", "length_class"], ["script"]], *_PEERS)
+    return groups.agg(
+        (F.grouping("lang") == 1).alias("all_langs"),
+        (F.grouping("length_class") == 1).alias("all_lengths"),
+        F.count("*").alias("peers"),
+        F.median("own_class").alias("usual_class"),
+        *(F.percentile(F.round(name, 3), [0.25, 0.75]).alias(name) for name in _FENCED),
+    )
 
 
 def _version() -> Column:

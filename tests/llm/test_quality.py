@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import sentencepiece
 
@@ -38,6 +39,17 @@ def without_verdicts(judged):
     return judged.drop("kept", "reason", "script")
 
 
+def symbol_spam(text):
+    # Deliberately corrupted text, made up for the tests.
+    chance = random.Random(0)
+    return " ".join(word + 3 * chance.choice("#*$%&") for word in text.split())
+
+
+def rejected_ids(spark, rows):
+    judged = judge_quality(documents(spark, rows), FILE)
+    return {doc_id for doc_id, kept in rows_of(judged.select("doc_id", "kept")) if not kept}
+
+
 def test_measures_of_odd_rows(spark):
     texts = [*ODD_TEXTS, "a a a a", "a b", "a b a", "b a b", "x\nx\n x\n\n\nx\r\nx", "#*$%&|<>@", prose(0, 700_000)]
     rows = [*enumerate(texts), (None, "one two"), (1, ""), (1, "other")]
@@ -70,16 +82,47 @@ def test_each_rule_and_its_boundary(spark):
     assert_same_rows(judge_quality(docs, FILE).select("doc_id", "kept", "reason"), expected)
 
 
-def test_a_text_is_unusual_only_among_enough_peers_of_its_language_and_length(spark):
+def test_spam_goes_whether_its_language_is_common_rare_or_null(spark):
+    # Deliberately corrupted text, made up for the test.
     spam = " ".join(f"{word}#$%" for word in prose(0, 70).split())
     peers = [(seed, prose(seed, 130), "xx") for seed in range(1, 41)]
-    staying = [*peers, peers[0], (None, prose(50, 130), "xx"), (None, spam, "yy"), (None, spam, None)]
-    docs = documents(spark, [*staying, (None, spam, "xx"), (1, "too short", "xx")])
+    staying = [*peers, peers[0], *((None, prose(50, 130), lang) for lang in ("xx", "yy", None))]
+    docs = documents(spark, [*staying, *((None, spam, lang) for lang in ("xx", "yy", None)), (1, "too short", "xx")])
     kept = keep_quality(docs, FILE)
     assert kept.columns == docs.columns
     assert_same_rows(kept, documents(spark, staying))
 
 
+def test_a_very_long_spam_text_goes_though_alone_in_its_language(spark):
+    spam = symbol_spam(prose(0, 5_000))
+    assert rejected_ids(spark, [(1, spam, "en"), (2, spam, "yy"), (3, spam, None)]) == {1, 2, 3}
+
+
+def test_the_spam_of_a_200_row_table_goes(spark):
+    rows = [(seed, prose(seed, 100 << seed % 5), ("en", "de")[seed % 2]) for seed in range(200)]
+    spam = [(seed, symbol_spam(text), lang) for seed, text, lang in rows[:10]]
+    assert rejected_ids(spark, [*spam, *rows[10:]]) == set(range(10))
+
+
+def test_the_smallest_sample_loses_its_spam_and_tables_and_nothing_else(spark, sample_folder):
+    judged = queries.document_quality(spark, str(Path(sample_folder).with_name("sf0.001"))).filter("NOT base_failed")
+    verdicts = judged.selectExpr("n_symbols > 0.3 * n_words AS junk", "kept").distinct()
+    assert_same_rows(verdicts, [(True, False), (False, True)])
+
+
+def test_without_floors_fences_come_from_the_nearest_length_the_language_or_the_script(spark):
+    def cyrillic(seed, words):
+        return prose(seed, words).translate(str.maketrans("bakelimonurésthvz", "бакелимонурястхвз"))
+
+    # Deliberately corrupted text, made up for the test.
+    spam = " ".join(f"{word}#$%" for word in cyrillic(0, 3_000).split())
+    one_length = [(seed, cyrillic(seed, 800), "ru") for seed in range(40)]
+    many_lengths = [(seed, cyrillic(seed, 400 << seed % 3), "bg") for seed in range(40, 76)]
+    lone = [(80, cyrillic(80, 50), "ru"), (81, cyrillic(81, 9_000), "ru"), (82, cyrillic(82, 50), "uk")]
+    junk = [(90, spam, "ru"), (91, spam, "bg"), (92, spam, "uk")]
+    assert rejected_ids(spark, [*one_length, *many_lengths, *lone, *junk]) == {90, 91, 92}
+
+
 def test_query_equals_plain_python(spark, sample_folder):
     expected = [measures(*row) for row in sample_rows(sample_folder, "documents", "doc_id", "text")]
     assert_same_rows(without_verdicts(queries.document_quality(spark, sample_folder)), expected)
