@@ -8,6 +8,9 @@ bytes, or use few distinct tokens. A document is held to three sets of bands:
 - lower fences learned from the documents of the same language, script and length. Where those are too few, the nearest
   length with enough of them stands in, then the whole language, then the script.
 
+Exact and near copies are merged before a fence is learned, and texts below a floor take no part in it, so that junk
+does not become the norm by being frequent.
+
 Words are runs of anything but ASCII white space, and each is encoded on its own. A null text has no words, and fails.
 A null language is a language like any other. Every row is judged, whether its id is null or repeated, and no rows give
 no rows.
@@ -90,6 +93,9 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _FERTILITY = ["chars_per_token", "fallback_share", "token_entropy"]
 _FENCED = ["chars_per_token", "token_entropy"]
 _PEERS = ["lang", "script", "length_class"]
+# Odd multipliers, each of which puts the hashes of a text's passages in another order.
+_MIN_HASHES = {"min_hash_1": 0x9E3779B97F4A7C15, "min_hash_2": 0xBF58476D1CE4E5B9, "min_hash_3": 0x94D049BB133111EB}
+_MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass(frozen=True)
@@ -133,7 +139,8 @@ def keep_quality(docs: DataFrame, vocabulary_file: str, rules: QualityRules = DE
 
 
 def _verdicts(docs: DataFrame, vocabulary_file: str, rules: QualityRules) -> DataFrame:
-    numbers = [f"{name} long" for name in [*_COUNTS, "n_tokens"]] + [f"{name} double" for name in _FERTILITY]
+    numbers = [f"{name} long" for name in [*_COUNTS, "n_tokens", *_MIN_HASHES]]
+    numbers += [f"{name} double" for name in _FERTILITY]
     schema = ", ".join(["doc_id long, version long, lang string, script string", *numbers])
     texts, measure = docs.select("doc_id", _version(), "lang", "text"), partial(_measure, file=vocabulary_file)
     measured = stored(map_slices(texts, measure, schema, ENCODER_SLICE_BYTES))
@@ -154,8 +161,8 @@ def _verdicts(docs: DataFrame, vocabulary_file: str, rules: QualityRules) -> Dat
     )
     banded = measured.withColumns({"base_failed": too_short | repetitive, "reason": reason})
     banded = banded.withColumn("length_class", F.floor(F.log2(F.col("n_tokens") + 1)))
-    fences = stored(_fences(banded.filter(F.col("reason").isNull()), rules))
     banded = banded.withColumn("reason", F.coalesce("reason", *_below_floors(rules)))
+    fences = stored(_fences(_without_copies(banded.filter(F.col("reason").isNull())), rules))
     unusual = [_below(name, F.col(f"{name}_fence")) for name in _FENCED]
     judged = lookup(banded, fences, _PEERS, "left").withColumn("reason", F.coalesce("reason", *unusual))
     return judged.withColumn("kept", F.col("reason").isNull())
@@ -174,6 +181,19 @@ def _below_floors(rules: QualityRules) -> list[Column]:
     return [_below(name, floor(*key, getattr(least, name))) for name in _FENCED for key, least in rules.floors.items()]
 
 
+def _without_copies(peers: DataFrame) -> DataFrame:
+    """Of the texts that have about the same length and share a MinHash, the one with the least ``version``.
+
+    Exact copies share every MinHash. A near copy escapes each only with the share of its passages that were edited.
+    """
+    similar_length = F.floor(16 * F.log2(F.col("n_tokens") + 1))
+    text = F.struct("version", "n_tokens", *_FENCED, *_MIN_HASHES)
+    for name in _MIN_HASHES:
+        families = peers.groupBy(*_PEERS, similar_length, F.coalesce(name, "version"))
+        peers = families.agg(F.min(text).alias("first")).select(*_PEERS, "first.*")
+    return peers
+
+
 def _fences(peers: DataFrame, rules: QualityRules) -> DataFrame:
     """The fences of every language, script and length among ``peers``, from the closest group that is large enough.
 
@@ -250,9 +270,28 @@ def _measure(rows: pa.RecordBatch, file: str) -> Columns:
         "chars_per_token": (word_chars + words.lengths) * per_token,
         "fallback_share": tokens.keep(is_fallback[tokens.values]).lengths * per_token,
         "token_entropy": [_entropy(ids) for ids in tokens],
+        **_min_hashes(tokens),
     }
 
 
+def _min_hashes(tokens: Ragged) -> Columns:
+    """In each order, the least hash of a text's passages of 16 tokens. It is null for a shorter text."""
+    hashes = tokens.values.astype(np.uint64)
+    for half in (1, 2, 4, 8):
+        mixed = hashes[:-half] * _MIXER
+        hashes = (mixed ^ mixed >> np.uint64(32)) + hashes[half:]
+    starts = window_starts(tokens, 16)
+    hashes, has_passages = hashes[starts.values], starts.lengths > 0
+    firsts = starts.bounds[:-1][has_passages]
+
+    def least(multiplier: int) -> pa.Array:
+        values = np.zeros(len(has_passages), np.int64)
+        values[has_passages] = np.minimum.reduceat((hashes * np.uint64(multiplier)).view(np.int64), firsts)
+        return pa.array(values, mask=~has_passages)
+
+    return {name: least(multiplier) for name, multiplier in _MIN_HASHES.items()}
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

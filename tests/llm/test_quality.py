@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pytest
 import sentencepiece
 
 from querywake.llm import queries
@@ -123,6 +124,18 @@ def test_without_floors_fences_come_from_the_nearest_length_the_language_or_the_
     assert rejected_ids(spark, [*one_length, *many_lengths, *lone, *junk]) == {90, 91, 92}
 
 
+@pytest.mark.parametrize(("lang", "ending"), [("xx", ""), ("xx", " {}"), ("en", " {}")])
+def test_a_hot_group_of_junk_copies_shelters_neither_itself_nor_other_junk(spark, lang, ending):
+    def with_numbers(seed):
+        # Deliberately corrupted text, made up for the test. The script's floor lets it pass.
+        return f"{prose(seed, 200)} {' '.join(map(str, random.Random(seed).sample(range(10_000, 99_999), 25)))}"
+
+    sound = [(seed, prose(seed, 260), lang) for seed in range(60)]
+    hot = symbol_spam(prose(100, 170)) if ending else with_numbers(100)
+    junk = [(99, with_numbers(99), lang), *((place, hot + ending.format(place), lang) for place in range(100, 200))]
+    assert rejected_ids(spark, [*sound, *junk]) == set(range(99, 200))
+
+
 def test_query_equals_plain_python(spark, sample_folder):
     expected = [measures(*row) for row in sample_rows(sample_folder, "documents", "doc_id", "text")]
     assert_same_rows(without_verdicts(queries.document_quality(spark, sample_folder)), expected)
