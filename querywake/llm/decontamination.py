@@ -3,16 +3,18 @@
 An item that may have ``k`` edits is cut into ``k + 1`` pieces, one of which every match leaves intact. One Aho-Corasick
 pass finds all pieces. Each hit is verified with Myers' distance (see ``edit_distance``): first for the few pieces
 around it, since some such group must have fewer edits than pieces, and then for the whole item. No match is missed.
+Short items must occur without edits, and as whole words where their script sets words apart.
 
-Texts and items are compared case-folded, with each run of white space as one space. Null texts and null items match
-nothing. Every row is judged, whether its id is null or repeated; items that share an id count as one. Without items all
-documents are clean, and no rows give no rows.
+Texts and items are compared case-folded, with each run of white space as one space. Null texts and null or blank
+items match nothing. Every row is judged, whether its id is null or repeated; items that share an id count as one.
+Without items all documents are clean, and no rows give no rows.
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, islice
 
 import ahocorasick
@@ -34,14 +36,20 @@ _PIECES_PER_GROUP = 4
 _HITS_AT_ONCE = 1 << 14
 # The check of a group takes characters modulo this, which can only let more hits through to the full check.
 _CHARACTER_CLASSES = 128
+# How the Unicode names of characters begin in the scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = (
+    *("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI "),
+    *("THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN", "TAI ", "NEW TAI LUE", "JAVANESE", "BALINESE"),
+)
 
 
 @dataclass(frozen=True)
 class Matching:
     """An item matches with up to ``error_percent`` edits per hundred of its characters, rounded down.
 
-    Items shorter than ``min_chars`` are not looked for, because they occur by chance. The corpus is read once for each
-    ``block_chars`` characters of items, which bounds what is broadcast and does not affect the result.
+    Items shorter than ``min_chars`` match only without edits and not inside a word, where they occur by chance. The
+    corpus is read once for each ``block_chars`` characters of items, which bounds what is broadcast and does not affect
+    the result.
     """
 
     error_percent: int = 10
@@ -155,20 +163,41 @@ class PieceIndex:
         return substring_distances(lengths, columns) <= budgets
 
 
+class PhraseIndex:
+    """Some normalized items, ready to be searched for without edits and as whole words."""
+
+    def __init__(self, items: Sequence[str]) -> None:
+        self._places = defaultdict(list)
+        self._automaton = ahocorasick.Automaton()
+        for place, item in enumerate(items):
+            self._places[item].append(place)
+            self._automaton.add_word(item, item)
+        self._automaton.make_automaton()
+
+    def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
+        """Like :meth:`PieceIndex.search`; the distance is always 0."""
+        for row, text in enumerate(texts):
+            found = set()
+            for last, item in self._automaton.iter(text):
+                if not (item in found or _inside_word(text, last + 1 - len(item)) or _inside_word(text, last + 1)):
+                    found.add(item)
+                    yield from ((row, place, 0) for place in self._places[item])
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", text_version(), F.col("text").cast("binary"))
     matches = spark.range(0).selectExpr(*(f"id AS {name}" for name in [*_DOCUMENT, "item_id"]), "0 AS distance")
     for block in _item_blocks(benchmark, matching):
         items = spark.sparkContext.broadcast(block)
-        search = partial(_search, items=items, error_percent=matching.error_percent)
+        search = partial(_search, items=items, matching=matching)
         matches = matches.unionByName(stored(map_partitions(texts, search, _MATCH_SCHEMA)))
         items.unpersist()
     return matches
 
 
 def _item_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[Items]:
-    """The items that are long enough, normalized, in blocks of at most ``block_chars`` or of a single longer item.
+    """The items that are not blank, normalized, in blocks of at most ``block_chars`` or of a single longer item.
 
     They are fetched in parts of about that size, and each block is searched for before the next is put together.
     """
@@ -179,7 +208,7 @@ def _item_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[Items]:
     for part in range(parts):
         in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part
         for item_id, raw_text in items.filter(in_part).distinct().collect():
-            if len(text := normalize(raw_text)) < matching.min_chars:
+            if not (text := normalize(raw_text)):
                 continue
             if block and size + len(text) > matching.block_chars:
                 yield block
@@ -190,15 +219,33 @@ def _item_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[Items]:
         yield block
 
 
-def _search(slices: Slices, items: Broadcast, error_percent: int) -> Iterator[Columns]:
-    item_ids, patterns = zip(*items.value, strict=True)
-    index = None
+def _search(slices: Slices, items: Broadcast, matching: Matching) -> Iterator[Columns]:
+    indexes = None
     for rows in slices:
-        index = index or PieceIndex(patterns, error_percent)
+        indexes = indexes or list(_indexes(items.value, matching))
         texts = [normalize(text.decode(errors="replace")) for text in as_objects(rows["text"].fill_null(b""))]
-        row, item, distance = np.array(list(index.search(texts)), np.int64).reshape(-1, 3).T
-        found = {"item_id": [item_ids[place] for place in item], "distance": distance}
-        yield {name: rows[name].take(row) for name in _DOCUMENT} | found
+        for members, index in indexes:
+            row, item, distance = np.array(list(index.search(texts)), np.int64).reshape(-1, 3).T
+            found = {"item_id": [members[place][0] for place in item], "distance": distance}
+            yield {name: rows[name].take(row) for name in _DOCUMENT} | found
+
+
+def _indexes(items: Items, matching: Matching) -> Iterator[tuple[Items, PieceIndex | PhraseIndex]]:
+    if long := [item for item in items if len(item[1]) >= matching.min_chars]:
+        yield long, PieceIndex([text for _, text in long], matching.error_percent)
+    if short := [item for item in items if len(item[1]) < matching.min_chars]:
+        yield short, PhraseIndex([text for _, text in short])
+
+
+def _inside_word(text: str, cut: int) -> bool:
+    return 0 < cut < len(text) and _joins_word(text[cut - 1]) and _joins_word(text[cut])
+
+
+@lru_cache(maxsize=1 << 14)
+def _joins_word(character: str) -> bool:
+    """Whether this is a letter, mark or digit of a script that sets its words apart."""
+    name = unicodedata.name(character, "")
+    return unicodedata.category(character)[0] in "LMN" and not name.startswith((*_UNSPACED_SCRIPTS, "VARIATION"))
 
 
 def _classes(text: str) -> np.ndarray:

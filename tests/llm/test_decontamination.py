@@ -75,12 +75,37 @@ def test_budget_case_spacing_ties_and_odd_rows(spark):
         (None, ITEM, 0),
     ]
     clean = [(1, with_errors(6)), (3, ITEM[:25]), (4, ITEM[25:]), (None, "x"), *enumerate(ODD_TEXTS, start=10)]
-    docs = documents(spark, [*(leak[:2] for leak in leaks), *clean])
-    flags = [(doc_id, True, 2, 1, distance) for doc_id, _, distance in leaks]
+    short_leak = (10 + ODD_TEXTS.index("two words"), "two words")
+    clean.remove(short_leak)
+    docs = documents(spark, [*(leak[:2] for leak in leaks), short_leak, *clean])
+    flags = [*((doc_id, True, 2, 1, distance) for doc_id, _, distance in leaks), (short_leak[0], True, 1, 5, 0)]
     assert_same_rows(flag_contaminated(docs, items), [*flags, *((doc_id, False, 0, None, None) for doc_id, _ in clean)])
     assert_same_rows(drop_contaminated(docs, items), documents(spark, clean))
 
 
+@pytest.mark.parametrize("long_items", [[], [(9, ITEM)]])
+def test_short_items_match_without_edits_and_as_whole_words(spark, long_items):
+    # Questions and texts made up for the test.
+    chinese = "请问流经沃尔津老城的那条河叫什么名字呢"
+    items = [(1, "Who built Vorzin?"), (2, chinese), (3, "cat"), (None, "CAT"), (4, " \n"), (5, "แมว"), (6, "42")]
+    cases = [
+        ("Quiz:WHO  built\nVorzin?Nobody knows.", [1]),
+        ("Who built Vorzim?", []),
+        (f"他说{chinese}我不知道", [2]),
+        ("concat cats cat\u0301 cat9 1420", []),
+        ("concatenate the (cat)", [3, None]),
+        ("cat", [3, None]),
+        ("我的cat有42岁", [3, None, 6]),
+        ("ฉันรักแมวมาก", [5]),
+        (f"{ITEM} 42", [6, *(item_id for item_id, _ in long_items)]),
+        (" ", []),
+        (None, []),
+    ]
+    docs = documents(spark, [(place, text) for place, (text, _) in enumerate(cases)])
+    expected = [(place, item_id, 0) for place, (_, found) in enumerate(cases) for item_id in found]
+    assert_same_rows(find_matches(docs, benchmark(spark, [*items, *long_items])), expected)
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark):
     items = [(seed or None, prose(seed, 12)) for seed in range(6)]
     docs = documents(spark, [(place, f"Before. {text} After.") for place, (_, text) in enumerate(items)])
